@@ -48,13 +48,16 @@ def alias_key(col) -> Column:
     return F.lower(trim_spaces(col))
 
 
-def overlap_key(col) -> Column:
+def overlap_key(col, blank_is_null: bool = True) -> Column:
     """Repository overlap key: drop a final '.git', then trailing '/', then lower-case.
 
-    The order matters: 'x.git/' keeps its '.git'. Blank or NULL gives NULL.
+    The order matters: 'x.git/' keeps its '.git'. Blank text gives NULL unless
+    ``blank_is_null`` is False; NULL gives NULL.
     """
     c = _c(col)
     k = F.lower(F.regexp_replace(F.regexp_replace(c, r"\.git$", ""), r"/+$", ""))
+    if not blank_is_null:
+        return k
     return F.when(c.isNull() | (F.length(F.btrim(c)) == 0), None).otherwise(k)
 
 

@@ -38,10 +38,17 @@ def normalize_heartbeat_epochs(heartbeats: DataFrame) -> DataFrame:
                     TM.epoch_instant("time").alias("ts")))
 
 
+def beat_gaps(heartbeats: DataFrame, timeout: float = DEFAULT_TIMEOUT,
+              bucket_seconds: int = 3600) -> DataFrame:
+    """Valid coding beats, one per id, each with its capped gap (all beat columns kept)."""
+    return capped_gaps(coding_beats(heartbeats), timeout=timeout, bucket_seconds=bucket_seconds)
+
+
 def heartbeat_gaps(heartbeats: DataFrame, timeout: float = DEFAULT_TIMEOUT,
                    bucket_seconds: int = 3600) -> DataFrame:
     """Per valid coding beat: seconds since the user's previous beat, capped at ``timeout``."""
-    return capped_gaps(coding_beats(heartbeats), timeout=timeout, bucket_seconds=bucket_seconds)
+    return (beat_gaps(heartbeats, timeout, bucket_seconds)
+            .select("id", "user_id", "ts", "project", "gap_seconds"))
 
 
 def first_emails(email_addresses: DataFrame) -> DataFrame:
@@ -72,7 +79,7 @@ def hourly_project_activity(heartbeats: DataFrame, email_addresses: DataFrame,
     whose gaps sum above 0 are kept. Languages, file base names and editors are
     distinct, sorted by code point and joined with ', '.
     """
-    gaps = heartbeat_gaps(heartbeats, timeout)
+    gaps = beat_gaps(heartbeats, timeout)
     hourly = (gaps
               .withColumn("activity_time", TM.local_hour_start("ts", zone))
               .withColumn("file", F.substring_index("entity", "/", -1))
@@ -92,7 +99,7 @@ def hourly_project_activity(heartbeats: DataFrame, email_addresses: DataFrame,
 def daily_coding_activity(heartbeats: DataFrame, email_addresses: DataFrame,
                           zone: str = TM.REPORT_ZONE, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """Coding hours and languages per user and local day; no cap; zero-hour days stay."""
-    gaps = heartbeat_gaps(heartbeats, timeout)
+    gaps = beat_gaps(heartbeats, timeout)
     daily = (gaps.withColumn("activity_date", TM.local_date("ts", zone))
              .groupBy("user_id", "activity_date")
              .agg(F.sum(F.col("gap_seconds").cast("decimal(20,6)")).alias("_secs"),
@@ -261,3 +268,99 @@ def program_hour_shares(logged_time: DataFrame) -> DataFrame:
     total = F.sum("hours").over(Window.partitionBy("activity_date"))
     return per.withColumn("share", F.when(total == 0, None)
                           .otherwise(F.col("hours").cast("double") / total.cast("double")))
+
+
+def normalize_emails(email_addresses: DataFrame) -> DataFrame:
+    """Each stored address with its person key (see ``text.normalize_email``)."""
+    return email_addresses.select("id", "user_id", "email",
+                                  T.normalize_email("email").alias("email_normalized"))
+
+
+def repo_keys(claims: DataFrame, host: str = "github.example.com") -> DataFrame:
+    """Distinct claimed repository URLs with their overlap key, owner/repo key and root check."""
+    urls = claims.select("code_url").where(F.col("code_url").isNotNull()).distinct()
+    return urls.select("code_url", T.overlap_key("code_url", blank_is_null=False).alias("overlap_key"),
+                       T.repo_key("code_url", host).alias("repo_key"),
+                       T.is_repo_root("code_url", host).alias("is_repo_root"))
+
+
+# ---------------------------------------------------------------- jobs over a folder of raw tables
+
+def _read(spark, root, name):
+    from ..sources.tables import read_table
+    return read_table(spark, root, name)
+
+
+def hourly_project_activity_job(spark, root: str) -> DataFrame:
+    return hourly_project_activity(_read(spark, root, "heartbeats"), _read(spark, root, "email_addresses"))
+
+
+def daily_coding_activity_job(spark, root: str) -> DataFrame:
+    return daily_coding_activity(_read(spark, root, "heartbeats"), _read(spark, root, "email_addresses"))
+
+
+def heartbeat_gaps_job(spark, root: str) -> DataFrame:
+    return heartbeat_gaps(_read(spark, root, "heartbeats"))
+
+
+def normalize_heartbeat_epochs_job(spark, root: str) -> DataFrame:
+    return normalize_heartbeat_epochs(_read(spark, root, "heartbeats"))
+
+
+def approx_daily_active_users_job(spark, root: str) -> DataFrame:
+    return approx_daily_active_users(_read(spark, root, "heartbeats"))
+
+
+def first_email_per_user_job(spark, root: str) -> DataFrame:
+    return first_emails(_read(spark, root, "email_addresses"))
+
+
+def normalize_emails_job(spark, root: str) -> DataFrame:
+    return normalize_emails(_read(spark, root, "email_addresses"))
+
+
+def consolidate_claims_job(spark, root: str) -> DataFrame:
+    return consolidate_claims(_read(spark, root, "program_claims"))
+
+
+def repo_keys_job(spark, root: str) -> DataFrame:
+    return repo_keys(_read(spark, root, "program_claims"))
+
+
+def claimed_activity_hours_job(spark, root: str) -> DataFrame:
+    hourly = hourly_project_activity_job(spark, root)
+    return claimed_activity_hours(hourly, _read(spark, root, "program_claims"), _read(spark, root, "programs"))
+
+
+def cap_logged_hours_job(spark, root: str) -> DataFrame:
+    return cap_logged_hours(_read(spark, root, "logged_time"))
+
+
+def spread_daily_totals_job(spark, root: str) -> DataFrame:
+    return spread_daily_totals(_read(spark, root, "logged_time"))
+
+
+def fractional_headcount_job(spark, root: str) -> DataFrame:
+    return fractional_headcount(_read(spark, root, "logged_time"))
+
+
+def daily_active_users_job(spark, root: str) -> DataFrame:
+    return daily_active_users(_read(spark, root, "logged_time"))
+
+
+def split_logged_credit_job(spark, root: str) -> DataFrame:
+    return split_logged_credit(_read(spark, root, "logged_time"))
+
+
+def program_hour_shares_job(spark, root: str) -> DataFrame:
+    return program_hour_shares(_read(spark, root, "logged_time"))
+
+
+def write_activity_tables(spark, root: str, target: str) -> dict[str, str]:
+    """Rebuild the hourly and daily activity tables under ``target``, replacing earlier ones."""
+    from ..sources.sinks import replace_table
+    out = {}
+    for name, job in (("hourly_project_activity", hourly_project_activity_job),
+                      ("daily_coding_activity", daily_coding_activity_job)):
+        out[name] = replace_table(job(spark, root), f"{target.rstrip('/')}/{name}")
+    return out
