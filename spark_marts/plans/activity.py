@@ -211,19 +211,21 @@ def fractional_headcount(logged_time: DataFrame, zone: str = TM.REPORT_ZONE) ->
     rows = (_logged(logged_time)
             .where(F.col("raw_hours_logged").isNotNull() & (F.col("raw_hours_logged") >= 0))
             .withColumn("activity_date", TM.local_date("activity_hour", zone))
-            .withColumn("_h", F.col("raw_hours_logged").cast("double")))
+            .withColumn("_hrs", F.col("raw_hours_logged").cast("double")))
     # The (person, day) window goes first: the (person, day, program) window then
     # reuses its partitioning, so the table is shuffled once.
     pd_ = Window.partitionBy("person", "activity_date")
     ppd = Window.partitionBy("person", "activity_date", "program_name")
-    rows = (rows.withColumn("_U", F.sum("_h").over(pd_))
-            .withColumn("_P", F.size(F.collect_set("program_name").over(pd_)))
-            .withColumn("_H", F.sum("_h").over(ppd))
-            .withColumn("_N", F.count(F.lit(1)).over(ppd)))
+    # Spark column names are case-insensitive, so the helper names differ in letters.
+    rows = (rows.withColumn("_person_hrs", F.sum("_hrs").over(pd_))
+            .withColumn("_programs", F.size(F.collect_set("program_name").over(pd_)))
+            .withColumn("_program_hrs", F.sum("_hrs").over(ppd))
+            .withColumn("_rows", F.count(F.lit(1)).over(ppd)))
     person = F.col("person").isNotNull()
-    dau = F.when(person, F.when(F.col("_H") > 0, F.col("_h") / F.col("_H")).otherwise(1.0 / F.col("_N")))
-    dedup = F.when(person, F.when(F.col("_U") > 0, F.col("_h") / F.col("_U"))
-                   .otherwise((1.0 / F.col("_P")) / F.col("_N")))
+    dau = F.when(person, F.when(F.col("_program_hrs") > 0, F.col("_hrs") / F.col("_program_hrs"))
+                 .otherwise(1.0 / F.col("_rows")))
+    dedup = F.when(person, F.when(F.col("_person_hrs") > 0, F.col("_hrs") / F.col("_person_hrs"))
+                   .otherwise((1.0 / F.col("_programs")) / F.col("_rows")))
     return rows.select("entry_id", "program_name", F.col("person").alias("user_email"), "activity_date",
                        dau.alias("dau"), dedup.alias("dau_deduped"))
 

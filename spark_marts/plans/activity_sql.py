@@ -120,7 +120,7 @@ WITH r AS (
   WHERE logging_method = 'hourly_log' AND raw_hours_logged > 0 AND norm_email(user_email) IS NOT NULL),
 t AS (SELECT *, sum(capped) OVER (PARTITION BY program_name, user_email, d) AS total FROM r)
 SELECT entry_id, program_name, user_email, activity_hour,
-       CAST(round(CASE WHEN total > 24 THEN capped * 24 / total ELSE capped END, 4) AS DECIMAL(18,4)) AS credited_hours
+       CAST(round(CASE WHEN total > 24 THEN capped * 24 / total ELSE capped END + 1e-9, 4) AS DECIMAL(18,4)) AS credited_hours
 FROM t
 """
 
@@ -128,7 +128,7 @@ SPREAD_DAILY_TOTALS_SQL = _NORM + """
 SELECT entry_id,
        (CAST(CAST(activity_hour AT TIME ZONE 'UTC' AS DATE) AS TIMESTAMP) + h * INTERVAL 1 HOUR) AS activity_hour,
        program_name, norm_email(user_email) AS user_email,
-       CAST(round(raw_hours_logged / 24, 6) AS DECIMAL(18,6)) AS hours
+       CAST(round(raw_hours_logged / 24 + 1e-10, 6) AS DECIMAL(18,6)) AS hours
 FROM logged_time, range(24) AS t(h)
 WHERE logging_method = 'daily_total' AND raw_hours_logged > 0
 """
