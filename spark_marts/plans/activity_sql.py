@@ -172,7 +172,7 @@ g AS (SELECT p, k, d, list_sort(list(DISTINCT program_name)) AS programs FROM r
 SELECT entry_id, program_name,
        CAST(CASE WHEN r.k IS NULL THEN 1 ELSE len(g.programs) END AS INTEGER) AS factor,
        CASE WHEN r.k IS NULL THEN [program_name] ELSE g.programs END AS programs,
-       CAST(round(raw_hours_logged / CASE WHEN r.k IS NULL THEN 1 ELSE len(g.programs) END, 4) AS DECIMAL(18,4)) AS credited_hours
+       CAST(round(raw_hours_logged / CASE WHEN r.k IS NULL THEN 1 ELSE len(g.programs) END + 1e-9, 4) AS DECIMAL(18,4)) AS credited_hours
 FROM r LEFT JOIN g ON r.p IS NOT DISTINCT FROM g.p AND r.k = g.k AND r.d = g.d
 """
 
@@ -193,7 +193,7 @@ p AS (
          regexp_extract(lower(trim(code_url)), '^(?:https?://)?(?:www\\.)?github\\.example\\.com/([^?#]*)', 1) AS path,
          regexp_matches(lower(trim(code_url)), '^(?:https?://)?(?:www\\.)?github\\.example\\.com(?:/|$)') AS on_host
   FROM u),
-s AS (SELECT *, list_filter(string_split(path, '/'), x -> x <> '') AS segs FROM p)
+s AS (SELECT *, list_filter(string_split(path, '/'), lambda x: x <> '') AS segs FROM p)
 SELECT code_url,
        lower(regexp_replace(regexp_replace(code_url, '\\.git$', ''), '/+$', '')) AS overlap_key,
        CASE WHEN on_host AND len(segs) >= 2 THEN segs[1] || '/' || regexp_replace(segs[2], '\\.git$', '') END AS repo_key,

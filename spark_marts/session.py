@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,24 @@ def build_session(app_name: str = "spark_marts", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and streaming checkpoints below it. The
-    setting must name storage every executor can reach; a missing setting is an
-    error rather than a silent fall-back to a machine-local folder.
+    Jobs write intermediate tables and streaming checkpoints below it. On a
+    cluster the setting must name storage every executor can reach, and a
+    missing setting is an error rather than a silent fall-back to a
+    machine-local folder. Only a ``local[...]`` session, where driver and
+    executors share one machine, gets a fresh private folder of its own.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+        path = tempfile.mkdtemp(prefix="spark-marts-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
