@@ -65,3 +65,42 @@ def share_of_total(df: DataFrame, parent_keys: Sequence[str], value: str, out: s
     total = F.sum(value).over(Window.partitionBy(*parent_keys))
     return df.withColumn(out, F.when(total == 0, None).otherwise(
         F.col(value).cast("double") / total.cast("double")))
+
+
+def global_position(df: DataFrame, order_col: str, out: str = "position", partitions: int | None = None) -> DataFrame:
+    """1-based rank of each row by a unique ``order_col`` over the whole table, without a one-task window.
+
+    Rows are range-partitioned on ``order_col``; each partition numbers its
+    rows, and adds the row count of all earlier partitions, taken from a
+    per-partition count table (one row per partition, broadcast).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
+    numbered = ranged.withColumn("_local", local)
+    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0))).select("_part", "_offset")
+    return (numbered.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_offset"))
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per key, the mean of the two middle values for an even count.
+
+    Rows are first counted per (key, value), so a key with billions of rows
+    but few distinct values costs as much as its distinct values; the
+    cumulative counts then locate the middle value(s). NULL values are ignored.
+    """
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    cum = counted.withColumn("_cum", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    total = cum.withColumn("_total", F.sum("_c").over(Window.partitionBy(*keys)))
+    lo = F.floor((F.col("_total") - 1) / 2)
+    hi = F.floor(F.col("_total") / 2)
+    return (total.groupBy(*keys)
+            .agg(F.min(F.when(F.col("_cum") > lo, F.col(value))).alias("_lo"),
+                 F.min(F.when(F.col("_cum") > hi, F.col(value))).alias("_hi"))
+            .select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias(out)))
