@@ -270,3 +270,18 @@ def replace_partitions(batch: DataFrame, path: str, partition_by: Sequence[str])
     """Overwrite only the partitions present in ``batch`` under ``path``; others stay untouched."""
     (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+
+
+def refresh_open_rows(source: DataFrame, stored: DataFrame, key: str, is_open: Column) -> DataFrame:
+    """The stored copy after re-fetching new rows and rows it still holds as open.
+
+    Fetched rows are the source rows with a key above the stored maximum plus
+    the source rows whose key is open in the stored copy; they replace their
+    stored versions by key, and every other stored row stays as it is.
+    """
+    mark = stored.agg(F.max(key).alias("m")).first()["m"]
+    newer = source if mark is None else source.where(F.col(key) > F.lit(mark))
+    still_open = stored.where(is_open).select(key)
+    fetched = newer.unionByName(source.join(still_open, key, "left_semi")).dropDuplicates([key])
+    kept = stored.select(*source.columns).join(fetched.select(key), key, "left_anti")
+    return kept.unionByName(fetched)

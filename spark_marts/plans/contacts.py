@@ -207,6 +207,22 @@ def signup_key(name: Column, override: Column) -> Column:
     return F.when(F.length(F.trim(override)) > 0, override).otherwise(T.lower_camel(name))
 
 
+def referral_keys(name: Column, override: Column) -> Column:
+    """Sorted distinct referral keys: the lower-cased override, the alphanumeric name, its acronym (3+ letters)."""
+    words = F.filter(F.split(name, r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    acronym = F.lower(F.array_join(F.transform(words, lambda w: F.substring(w, 1, 1)), ""))
+    candidates = F.array(F.when(F.length(F.trim(override)) > 0, F.lower(override)),
+                         F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", "")),
+                         F.when(F.length(acronym) >= 3, acronym))
+    return F.array_sort(F.array_distinct(F.filter(candidates, lambda k: k.isNotNull() & (k != ""))))
+
+
+def program_name_keys(programs: DataFrame) -> DataFrame:
+    return programs.select("program_id",
+                           signup_key(F.col("program_name"), F.col("signup_key_override")).alias("signup_key"),
+                           referral_keys(F.col("program_name"), F.col("referral_override")).alias("referral_keys"))
+
+
 def signup_counts(programs: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per program, contacts whose source starts with the program's sign-up key (case-sensitive).
 
@@ -395,6 +411,10 @@ def signup_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return signup_counts(read_table(spark, root, "programs"), _export(spark, root))
 
 
+def program_name_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    return program_name_keys(read_table(spark, root, "programs"))
+
+
 def compare_contact_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return compare_contact_keys(_export(spark, root), read_table(spark, root, "email_addresses"))
 

@@ -155,3 +155,22 @@ UNION ALL
 SELECT 'shared_email', NULL, email, CAST(count(DISTINCT user_id) AS BIGINT), NULL, NULL
 FROM acc GROUP BY email HAVING count(DISTINCT user_id) >= 2
 """
+
+PROGRAM_NAME_KEYS_SQL = """
+WITH w AS (
+  SELECT program_id, program_name, signup_key_override, referral_override,
+         list_filter(regexp_split_to_array(program_name, '[^\\p{L}\\p{N}]+'), lambda x: x <> '') AS words
+  FROM programs)
+SELECT program_id,
+       CASE WHEN length(trim(signup_key_override)) > 0 THEN signup_key_override ELSE
+         array_to_string(list_transform(words, lambda x, i: CASE WHEN i = 1 THEN lower(x)
+                                                ELSE upper(substr(x, 1, 1)) || lower(substr(x, 2)) END), '')
+       END AS signup_key,
+       list_sort(list_distinct(list_filter([
+         CASE WHEN length(trim(referral_override)) > 0 THEN lower(referral_override) END,
+         lower(regexp_replace(program_name, '[^\\p{L}\\p{N}]', '', 'g')),
+         CASE WHEN length(array_to_string(list_transform(words, lambda x: substr(x, 1, 1)), '')) >= 3
+              THEN lower(array_to_string(list_transform(words, lambda x: substr(x, 1, 1)), '')) END
+       ], lambda k: k IS NOT NULL AND k <> ''))) AS referral_keys
+FROM w
+"""
