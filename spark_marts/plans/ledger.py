@@ -188,6 +188,91 @@ def org_tree_roots(orgs: DataFrame, max_depth: int = 64) -> DataFrame:
     return out.select("root_id", "org_id", F.col("depth").cast("int").alias("depth"))
 
 
+# Host of the bank whose organisation pages programs link to.
+BANK_HOST = "bank.example.org"
+ROUND_TRIP_SHARE_PCT = 99
+
+
+def bank_slug(link, host: str = BANK_HOST) -> F.Column:
+    """Organisation slug from a bank link: the first path segment after the host, or a bare slug."""
+    c = F.col(link) if isinstance(link, str) else link
+    host_re = host.replace(".", r"\.")
+    seg = F.regexp_extract(c, rf"^(?:https://)?{host_re}/([^/?#]+)", 1)
+    bare = ~c.contains("/") & c.rlike(r"^[a-z0-9-]+$")
+    return F.when(seg != "", seg).when(bare, c)
+
+
+def _live_org_by_slug(orgs: DataFrame) -> DataFrame:
+    return (orgs.where(F.col("deleted_at").isNull() & F.col("slug").isNotNull())
+            .groupBy("slug").agg(F.min("id").alias("org_id")))
+
+
+def program_org_links(programs: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Per live org linked from programs: its slug and the sorted distinct program names."""
+    linked = programs.select("program_name", bank_slug("bank_link").alias("slug")).where(F.col("slug").isNotNull())
+    return (linked.join(_live_org_by_slug(orgs), "slug")
+            .groupBy("org_id", "slug")
+            .agg(F.array_sort(F.collect_set("program_name")).alias("programs"))
+            .select("org_id", "slug", "programs", F.size("programs").cast("int").alias("program_count")))
+
+
+def broken_program_links(programs: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Programs without a live org, with the reason: no link, unparsable link, org not found or deleted."""
+    slugs = (orgs.where(F.col("slug").isNotNull()).groupBy("slug")
+             .agg(F.max(F.col("deleted_at").isNull()).alias("_live")))
+    p = programs.select("program_id", "program_name", "bank_link", bank_slug("bank_link").alias("linked_slug"))
+    joined = p.join(slugs, p["linked_slug"] == slugs["slug"], "left")
+    gap = (F.when(F.col("bank_link").isNull() | (F.length(F.trim("bank_link")) == 0), "no_link")
+           .when(F.col("linked_slug").isNull(), "unparsable_link")
+           .when(F.col("_live").isNull(), "org_not_found")
+           .when(~F.col("_live"), "org_deleted"))
+    return (joined.select("program_id", "program_name", "bank_link", "linked_slug", gap.alias("gap_type"))
+            .where(F.col("gap_type").isNotNull()))
+
+
+def round_trip_partners(orgs: DataFrame, disbursements: DataFrame, trees: DataFrame,
+                        share_pct: int = ROUND_TRIP_SHARE_PCT) -> DataFrame:
+    """Outside orgs that sent back at least ``share_pct``% of what a program tree sent them.
+
+    Each deposited transfer is attributed to the tree of its sender (outflow)
+    and of its receiver (inflow) through equi-joins on the tree membership;
+    a transfer inside one tree is dropped by an anti join on (root, org).
+    """
+    member = trees.select("root_id", "org_id")
+    dep = (disbursements.where((F.col("aasm_state") == "deposited")
+                               & (F.col("source_event_id") != F.col("event_id")))
+           .select(F.col("source_event_id").alias("src"), F.col("event_id").alias("dst"), "amount"))
+    outflow = (dep.join(member.withColumnRenamed("org_id", "src"), "src")
+               .join(member.withColumnRenamed("org_id", "dst"), ["root_id", "dst"], "left_anti")
+               .groupBy("root_id", F.col("dst").alias("partner_id")).agg(F.sum("amount").alias("out_cents")))
+    inflow = (dep.join(member.withColumnRenamed("org_id", "dst"), "dst")
+              .join(member.withColumnRenamed("org_id", "src"), ["root_id", "src"], "left_anti")
+              .groupBy("root_id", F.col("src").alias("partner_id")).agg(F.sum("amount").alias("in_cents")))
+    partners = orgs.select(F.col("id").alias("partner_id"), F.col("slug").alias("partner_slug"))
+    both = (outflow.join(inflow, ["root_id", "partner_id"], "left")
+            .withColumn("in_cents", F.coalesce("in_cents", F.lit(0)))
+            .join(partners, "partner_id"))
+    return (both.where((F.col("out_cents") > 0) & (F.col("in_cents") * 100 >= F.col("out_cents") * share_pct))
+            .select("root_id", "partner_id", "partner_slug", F.col("out_cents").cast("bigint").alias("out_cents"),
+                    F.col("in_cents").cast("bigint").alias("in_cents")))
+
+
+def withhold_private_orgs(orgs: DataFrame, txns: DataFrame) -> DataFrame:
+    """Public orgs keep their transactions; each private org shows one row with its count and total."""
+    rows = (txns.where(F.col("event_id").isNotNull())
+            .join(orgs.select(F.col("id").alias("event_id"), "is_public"), "event_id")
+            .select(F.col("event_id").alias("org_id"), "id", "amount_cents", "memo",
+                    F.coalesce("is_public", F.lit(False)).alias("_public")))
+    detail = rows.where("_public").select("org_id", F.lit("detail").alias("kind"), F.col("id").alias("transaction_id"),
+                                          "amount_cents", "memo", F.lit(1).cast("bigint").alias("rows"))
+    withheld = (rows.where(~F.col("_public")).groupBy("org_id")
+                .agg(F.sum("amount_cents").alias("amount_cents"), F.count(F.lit(1)).alias("rows"))
+                .select("org_id", F.lit("withheld").alias("kind"), F.lit(None).cast("bigint").alias("transaction_id"),
+                        F.col("amount_cents").cast("bigint").alias("amount_cents"),
+                        F.lit(None).cast("string").alias("memo"), F.col("rows").cast("bigint").alias("rows")))
+    return detail.unionByName(withheld)
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 def transaction_references_job(spark: SparkSession, root: str) -> DataFrame:
@@ -231,3 +316,20 @@ def check_accounted_once_job(spark: SparkSession, root: str) -> DataFrame:
 
 def org_tree_roots_job(spark: SparkSession, root: str) -> DataFrame:
     return org_tree_roots(read_table(spark, root, "orgs"))
+
+
+def program_org_links_job(spark: SparkSession, root: str) -> DataFrame:
+    return program_org_links(read_table(spark, root, "programs"), read_table(spark, root, "orgs"))
+
+
+def broken_program_links_job(spark: SparkSession, root: str) -> DataFrame:
+    return broken_program_links(read_table(spark, root, "programs"), read_table(spark, root, "orgs"))
+
+
+def round_trip_partners_job(spark: SparkSession, root: str) -> DataFrame:
+    orgs = read_table(spark, root, "orgs")
+    return round_trip_partners(orgs, read_table(spark, root, "disbursements"), org_tree_roots(orgs))
+
+
+def withhold_private_orgs_job(spark: SparkSession, root: str) -> DataFrame:
+    return withhold_private_orgs(read_table(spark, root, "orgs"), read_table(spark, root, "bank_transactions"))

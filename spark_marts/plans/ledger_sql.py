@@ -94,3 +94,66 @@ walk(root_id, org_id, depth) AS (
   WHERE NOT c.is_root AND NOT c.gone AND w.depth < 64)
 SELECT root_id, org_id, CAST(depth AS INTEGER) AS depth FROM walk
 """
+
+_SLUG = """
+CREATE OR REPLACE MACRO bank_slug(t) AS CASE
+  WHEN regexp_extract(t, '^(?:https://)?bank\\.example\\.org/([^/?#]+)', 1) <> ''
+    THEN regexp_extract(t, '^(?:https://)?bank\\.example\\.org/([^/?#]+)', 1)
+  WHEN strpos(t, '/') = 0 AND regexp_full_match(t, '[a-z0-9-]+') THEN t END;
+"""
+
+PROGRAM_ORG_LINKS_SQL = _SLUG + """
+WITH live AS (SELECT slug, min(id) AS org_id FROM orgs WHERE deleted_at IS NULL AND slug IS NOT NULL GROUP BY slug),
+l AS (SELECT program_name, bank_slug(bank_link) AS slug FROM programs)
+SELECT live.org_id, live.slug, list_sort(list_distinct(list(l.program_name))) AS programs,
+       CAST(count(DISTINCT l.program_name) AS INTEGER) AS program_count
+FROM l JOIN live ON l.slug = live.slug GROUP BY live.org_id, live.slug
+"""
+
+BROKEN_PROGRAM_LINKS_SQL = _SLUG + """
+WITH s AS (SELECT slug, bool_or(deleted_at IS NULL) AS live FROM orgs WHERE slug IS NOT NULL GROUP BY slug),
+p AS (SELECT program_id, program_name, bank_link, bank_slug(bank_link) AS linked_slug FROM programs),
+g AS (
+  SELECT p.*, CASE WHEN bank_link IS NULL OR length(trim(bank_link)) = 0 THEN 'no_link'
+                   WHEN linked_slug IS NULL THEN 'unparsable_link'
+                   WHEN s.live IS NULL THEN 'org_not_found'
+                   WHEN NOT s.live THEN 'org_deleted' END AS gap_type
+  FROM p LEFT JOIN s ON s.slug = p.linked_slug)
+SELECT program_id, program_name, bank_link, linked_slug, gap_type FROM g WHERE gap_type IS NOT NULL
+"""
+
+ROUND_TRIP_PARTNERS_SQL = """
+WITH RECURSIVE n AS (
+  SELECT id, parent_id, category = 'program' AND deleted_at IS NULL AS is_root, deleted_at IS NOT NULL AS gone
+  FROM orgs),
+walk(root_id, org_id, depth) AS (
+  SELECT id, id, 0 FROM n WHERE is_root
+  UNION ALL
+  SELECT w.root_id, c.id, w.depth + 1
+  FROM walk w JOIN n c ON c.parent_id = w.org_id
+  WHERE NOT c.is_root AND NOT c.gone AND w.depth < 64),
+d AS (SELECT source_event_id AS src, event_id AS dst, amount FROM disbursements
+      WHERE aasm_state = 'deposited' AND source_event_id <> event_id),
+o AS (SELECT w.root_id, d.dst AS partner_id, sum(d.amount) AS out_cents
+      FROM d JOIN walk w ON w.org_id = d.src
+      WHERE NOT EXISTS (SELECT 1 FROM walk x WHERE x.root_id = w.root_id AND x.org_id = d.dst)
+      GROUP BY ALL),
+i AS (SELECT w.root_id, d.src AS partner_id, sum(d.amount) AS in_cents
+      FROM d JOIN walk w ON w.org_id = d.dst
+      WHERE NOT EXISTS (SELECT 1 FROM walk x WHERE x.root_id = w.root_id AND x.org_id = d.src)
+      GROUP BY ALL)
+SELECT o.root_id, o.partner_id, orgs.slug AS partner_slug, CAST(o.out_cents AS BIGINT) AS out_cents,
+       CAST(coalesce(i.in_cents, 0) AS BIGINT) AS in_cents
+FROM o LEFT JOIN i USING (root_id, partner_id) JOIN orgs ON orgs.id = o.partner_id
+WHERE o.out_cents > 0 AND coalesce(i.in_cents, 0) * 100 >= o.out_cents * 99
+"""
+
+WITHHOLD_PRIVATE_ORGS_SQL = """
+WITH r AS (
+  SELECT t.event_id AS org_id, t.id, t.amount_cents, t.memo, coalesce(o.is_public, false) AS pub
+  FROM bank_transactions t JOIN orgs o ON o.id = t.event_id)
+SELECT org_id, 'detail' AS kind, id AS transaction_id, amount_cents, memo, CAST(1 AS BIGINT) AS rows FROM r WHERE pub
+UNION ALL
+SELECT org_id, 'withheld', NULL, CAST(sum(amount_cents) AS BIGINT), NULL, CAST(count(*) AS BIGINT)
+FROM r WHERE NOT pub GROUP BY org_id
+"""
