@@ -42,3 +42,20 @@ SELECT source, latest_at, age_hours,
             WHEN age_hours > lag_h THEN 'lagging' ELSE 'fresh' END AS status
 FROM a
 """
+
+SERIES_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT program_name, CAST(activity_hour AT TIME ZONE 'UTC' AS DATE) AS d FROM logged_time),
+live AS (
+  SELECT program_name, CAST(start_at AT TIME ZONE 'UTC' AS DATE) AS first_day,
+         least(coalesce(CAST(end_at_exclusive AT TIME ZONE 'UTC' AS DATE), DATE '2026-09-01'), DATE '2026-09-01')
+           - INTERVAL 1 DAY AS last_day
+  FROM programs WHERE status = 'live'),
+expected AS (
+  SELECT program_name, CAST(unnest(generate_series(first_day, CAST(last_day AS DATE), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM live WHERE first_day <= CAST(last_day AS DATE))
+SELECT e.program_name, e.d AS activity_date, 'missing_day' AS kind
+FROM expected e LEFT JOIN days x ON x.program_name = e.program_name AND x.d = e.d WHERE x.d IS NULL
+UNION ALL
+SELECT x.program_name, x.d, 'after_end' FROM days x JOIN programs p ON p.program_name = x.program_name
+WHERE p.status = 'ended' AND x.d >= CAST(p.end_at_exclusive AT TIME ZONE 'UTC' AS DATE)
+"""
