@@ -285,3 +285,99 @@ def refresh_open_rows(source: DataFrame, stored: DataFrame, key: str, is_open: C
     fetched = newer.unionByName(source.join(still_open, key, "left_semi")).dropDuplicates([key])
     kept = stored.select(*source.columns).join(fetched.select(key), key, "left_anti")
     return kept.unionByName(fetched)
+
+
+# ------------------------------------------------------------ sync writers
+
+COLUMN_POLICIES = ("overwrite", "keep", "non_null")
+
+
+def upsert_columns(target: DataFrame, batch: DataFrame, keys: Sequence[str], policy: dict[str, str],
+                   order_col: str | None = None) -> DataFrame:
+    """Upsert with a merge policy per column: 'overwrite', 'keep' (the stored value) or 'non_null'.
+
+    The batch is reduced to one row per key first (greatest ``order_col``).
+    Columns not named in ``policy`` are overwritten. New keys take the batch
+    row; keys absent from the batch keep the stored row.
+    """
+    keys = list(keys)
+    if order_col is not None:
+        batch = latest_per_key(batch, keys, order_col)
+    values = [c for c in target.columns if c not in keys]
+    t = target.select(*keys, *[F.col(f"`{c}`").alias(f"_t_{c}") for c in values], F.lit(True).alias("_in_t"))
+    b = batch.select(*keys, *[F.col(f"`{c}`").alias(f"_b_{c}") for c in values], F.lit(True).alias("_in_b"))
+    j = t.join(b, keys, "full_outer")
+    out = []
+    for c in values:
+        tv, bv = F.col(f"_t_{c}"), F.col(f"_b_{c}")
+        rule = policy.get(c, "overwrite")
+        if rule not in COLUMN_POLICIES:
+            raise ValueError(f"unknown policy {rule!r} for column {c}")
+        merged = {"overwrite": bv, "keep": tv, "non_null": F.coalesce(bv, tv)}[rule]
+        out.append(F.when(F.col("_in_t").isNull(), bv).when(F.col("_in_b").isNull(), tv)
+                   .otherwise(merged).alias(c))
+    return j.select(*keys, *out).select(*target.columns)
+
+
+def sweep_stale(target: DataFrame, touched_col: str, run_started: Column, scope_cols: Sequence[str],
+                scope_status: DataFrame, complete: str = "complete") -> DataFrame:
+    """The target without rows this run did not touch, but only in scopes fetched completely.
+
+    ``scope_status`` holds one row per scope with a ``status`` column; a scope
+    missing from it, or with any other status, keeps all of its rows.
+    """
+    done = scope_status.where(F.col("status") == complete).select(*scope_cols).withColumn("_done", F.lit(True))
+    stale = F.col(touched_col).isNull() | (F.col(touched_col) < run_started)
+    return (target.join(done, list(scope_cols), "left")
+            .where(~(F.coalesce(F.col("_done"), F.lit(False)) & stale))
+            .drop("_done").select(*target.columns))
+
+
+def replace_children(stored: DataFrame, fetched: DataFrame, parent_status: DataFrame, parent_key: str,
+                     child_keys: Sequence[str], settled=("ok", "not_found", "empty")) -> DataFrame:
+    """Children after a fetch: settled parents lose their old children and take the fetched ones.
+
+    A parent whose fetch failed (or has no status) keeps its stored children;
+    fetched children are upserted by ``child_keys`` either way.
+    """
+    settled_parents = parent_status.where(F.col("status").isin(*settled)).select(parent_key)
+    kept = stored.join(settled_parents, parent_key, "left_anti")
+    kept = kept.join(fetched.select(*child_keys), list(child_keys), "left_anti")
+    return kept.unionByName(fetched.select(*stored.columns))
+
+
+def changed_since(source: DataFrame, target: DataFrame, keys: Sequence[str], stamp_col: str,
+                  hash_col: str = "row_hash") -> DataFrame:
+    """Source rows from the earliest change stamp among rows the target does not hold yet.
+
+    Unsynced rows are found on keys and fingerprint alone (a narrow anti
+    join). Their earliest stamp becomes a literal filter that reaches the
+    source scan; a NULL stamp among them means everything is read.
+    """
+    narrow = source.select(*keys, hash_col, stamp_col)
+    unsynced = narrow.join(target.select(*keys, hash_col), [*keys, hash_col], "left_anti")
+    stats = unsynced.agg(F.count(F.lit(1)).alias("n"), F.count(stamp_col).alias("stamped"),
+                         F.min(stamp_col).alias("since")).first()
+    if stats["n"] == 0:
+        return source.limit(0)
+    if stats["stamped"] < stats["n"]:
+        return source
+    return source.where(F.col(stamp_col) >= F.lit(stats["since"]))
+
+
+def backfill_columns(target: DataFrame, source: DataFrame, columns: Sequence[str],
+                     keys: Sequence[str] | None = None) -> DataFrame:
+    """Fill ``columns`` (new in the target) from the source by key, or by the fingerprint of shared columns.
+
+    The source side is pruned to the match columns and the filled columns
+    before the join, and reduced to one row per match.
+    """
+    shared = [c for c in target.columns if c in source.columns and c not in columns]
+    if keys:
+        on = list(keys)
+        src = source.select(*on, *columns).dropDuplicates(on)
+        tgt = target.drop(*[c for c in columns if c in target.columns])
+        return tgt.join(src, on, "left").select(*[c for c in target.columns if c not in columns], *columns)
+    src = source.select(row_hash(source, shared).alias("_h"), *columns).dropDuplicates(["_h"])
+    tgt = target.drop(*[c for c in columns if c in target.columns]).withColumn("_h", row_hash(target, shared))
+    return tgt.join(src, "_h", "left").drop("_h")

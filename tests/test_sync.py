@@ -139,3 +139,49 @@ def test_repair_duplicate_keys_matches_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = P.repair_duplicate_keys_job(spark, root)
     assert_same_as_sql(df, duck(root), sync_sql.REPAIR_DUPLICATE_KEYS_SQL)
+
+
+def test_upsert_columns_applies_each_policy(spark):
+    schema = "k int, a string, b string, c string, at int"
+    target = spark.createDataFrame([(1, "a1", "b1", "c1", 1), (2, "a2", "b2", "c2", 1)], schema)
+    batch = spark.createDataFrame([(1, "A1", None, None, 2), (1, "old", "x", "x", 0), (3, "A3", "B3", None, 2)], schema)
+    policy = {"a": "overwrite", "b": "non_null", "c": "keep"}
+    got = sorted(map(tuple, S.upsert_columns(target, batch, ["k"], policy, "at").collect()))
+    assert got == [(1, "A1", "b1", "c1", 2), (2, "a2", "b2", "c2", 1), (3, "A3", "B3", None, 2)]
+
+
+def test_sweep_stale_only_in_complete_scopes(spark):
+    rows = [("s1", 1, 5), ("s1", 2, 20), ("s2", 3, 5), ("s3", 4, None)]
+    target = spark.createDataFrame(rows, "scope string, id int, touched int")
+    status = spark.createDataFrame([("s1", "complete"), ("s2", "error"), ("s3", "complete")], "scope string, status string")
+    got = sorted(r["id"] for r in S.sweep_stale(target, "touched", F.lit(10), ["scope"], status).collect())
+    assert got == [2, 3]
+
+
+def test_replace_children_by_parent_status(spark):
+    schema = "parent int, pos int, v string"
+    stored = spark.createDataFrame([(1, 0, "old"), (1, 1, "old"), (2, 0, "old"), (3, 0, "old"), (4, 0, "old"),
+                                    (5, 0, "old")], schema)
+    fetched = spark.createDataFrame([(1, 0, "new")], schema)
+    status = spark.createDataFrame([(1, "ok"), (2, "not_found"), (3, "empty"), (4, "failed")], "parent int, status string")
+    got = sorted(map(tuple, S.replace_children(stored, fetched, status, "parent", ["parent", "pos"]).collect()))
+    assert got == [(1, 0, "new"), (4, 0, "old"), (5, 0, "old")]
+
+
+def test_changed_since_reads_from_earliest_unsynced_stamp(spark):
+    schema = "k int, row_hash string, at int"
+    source = spark.createDataFrame([(1, "h1", 1), (2, "h2", 5), (3, "h3", 9), (4, "h4", 7)], schema)
+    target = spark.createDataFrame([(1, "h1", 1), (2, "h2", 5), (3, "old", 2)], schema)
+    assert sorted(r["k"] for r in S.changed_since(source, target, ["k"], "at").collect()) == [3, 4]
+    unstamped = source.union(spark.createDataFrame([(5, "h5", None)], schema))
+    assert S.changed_since(unstamped, target, ["k"], "at").count() == 5
+    assert S.changed_since(target, target, ["k"], "at").count() == 0
+
+
+def test_backfill_columns_by_key_and_by_hash(spark):
+    source = spark.createDataFrame([(1, "x", 10), (2, "y", 20)], "k int, v string, extra int")
+    copy = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k int, v string").withColumn(
+        "extra", F.lit(None).cast("int"))
+    by_key = sorted(map(tuple, S.backfill_columns(copy, source, ["extra"], ["k"]).collect()))
+    by_hash = sorted(map(tuple, S.backfill_columns(copy, source, ["extra"]).select("k", "v", "extra").collect()))
+    assert by_key == by_hash == [(1, "x", 10), (2, "y", 20), (3, "z", None)]
