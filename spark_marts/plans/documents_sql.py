@@ -66,3 +66,15 @@ WITH m AS (
 SELECT record_id, synced_at, fields, (SELECT count(*) FROM m) AS total_matches
 FROM m ORDER BY synced_at, record_id, fields LIMIT 100
 """
+
+PRIVACY_REQUEST_ENVELOPE_SQL = """
+CREATE OR REPLACE MACRO jt(doc, name) AS CASE WHEN json_valid(doc) THEN json_type(doc, '$."' || name || '"') END;
+CREATE OR REPLACE MACRO js(doc, name) AS CASE WHEN json_valid(doc) THEN json_extract_string(doc, '$."' || name || '"') END;
+SELECT record_id, synced_at,
+       CASE WHEN jt(fields, 'Request Type') = 'VARCHAR' THEN js(fields, 'Request Type') END AS request_type,
+       CASE WHEN jt(fields, 'Email') = 'VARCHAR' THEN js(fields, 'Email') END AS email,
+       CASE WHEN jt(fields, 'Status') = 'VARCHAR' THEN js(fields, 'Status') END AS status,
+       CASE WHEN jt(fields, 'Received') = 'VARCHAR' THEN TRY_CAST(js(fields, 'Received') AS TIMESTAMPTZ) END AS received_at,
+       fields AS payload
+FROM base_records WHERE table_id = 'tblP4rIvAcYrQ7mE2s'
+"""
