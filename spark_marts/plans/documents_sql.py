@@ -78,3 +78,31 @@ SELECT record_id, synced_at,
        fields AS payload
 FROM base_records WHERE table_id = 'tblP4rIvAcYrQ7mE2s'
 """
+
+RESOLVE_FIELD_TYPES_SQL = """
+WITH e AS (
+  SELECT table_id, k AS field_name, json_extract(fields, '$."' || k || '"') AS v
+  FROM (SELECT table_id, fields, unnest(json_keys(fields)) AS k FROM base_records WHERE json_valid(fields)
+        AND json_type(fields) = 'OBJECT')
+), t AS (
+  SELECT table_id, field_name, v, json_type(v) AS kind,
+         CASE WHEN json_type(v) = 'ARRAY' THEN json_array_length(v) END AS n_items
+  FROM e
+), u AS (
+  SELECT table_id, field_name,
+         v IS NOT NULL AND kind <> 'NULL'
+           AND NOT (kind = 'OBJECT' AND (json_exists(v, '$.specialValue') OR json_exists(v, '$.error'))) AS use,
+         kind = 'ARRAY' AND n_items > 1 AS multi,
+         CASE WHEN kind = 'ARRAY' AND n_items = 1 THEN json_type(v, '$[0]') ELSE kind END AS k
+  FROM t
+)
+SELECT table_id, field_name,
+       CASE WHEN count(*) FILTER (WHERE use) = 0 THEN 'string'
+            WHEN bool_or(multi) FILTER (WHERE use) THEN 'array<string>'
+            WHEN count(*) FILTER (WHERE use AND k = 'BOOLEAN') = count(*) FILTER (WHERE use) THEN 'boolean'
+            WHEN count(*) FILTER (WHERE use AND k IN ('BIGINT', 'UBIGINT')) = count(*) FILTER (WHERE use) THEN 'bigint'
+            WHEN count(*) FILTER (WHERE use AND k IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) = count(*) FILTER (WHERE use)
+              THEN 'double'
+            ELSE 'string' END AS field_type
+FROM u GROUP BY table_id, field_name
+"""

@@ -62,3 +62,14 @@ def test_fields_are_read_only_when_their_json_type_fits(spark):
     assert out[0]["t"] is not None
     assert all(out[1][c] is None for c in "nstba")
     assert out[2]["n"] is None and out[3]["n"] is None
+
+
+def test_resolve_field_types_rules(spark):
+    # Made-up records of one logical table.
+    docs = ['{"b": true, "i": 1, "d": 1, "s": "x", "l": ["a"], "m": ["a", "b"], "e": {"error": 1}, "n": null}',
+            '{"b": false, "i": [2], "d": 1.5, "s": 3, "l": "b", "m": "c", "e": null, "n": null}',
+            '{"i": {"specialValue": "NaN"}, "d": 2}']
+    df = spark.createDataFrame([("t", d) for d in docs], "table_id string, fields string")
+    got = {r["field_name"]: r["field_type"] for r in D.resolve_field_types(df).collect()}
+    assert got == {"b": "boolean", "i": "bigint", "d": "double", "s": "string", "l": "string",
+                   "m": "array<string>", "e": "string", "n": "string"}
