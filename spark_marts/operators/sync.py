@@ -381,3 +381,28 @@ def backfill_columns(target: DataFrame, source: DataFrame, columns: Sequence[str
     src = source.select(row_hash(source, shared).alias("_h"), *columns).dropDuplicates(["_h"])
     tgt = target.drop(*[c for c in columns if c in target.columns]).withColumn("_h", row_hash(target, shared))
     return tgt.join(src, "_h", "left").drop("_h")
+
+
+def surrogate_key(columns: Sequence[str], length: int = 24) -> Column:
+    """Stable id for keyless rows: SHA-256 of the colon-joined fields (NULL as ''), cut to ``length``."""
+    text = F.concat_ws(":", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in columns])
+    return F.substring(F.sha2(text, 256), 1, length)
+
+
+def mirror_increment(source: DataFrame, mirror: DataFrame | None, ts_col: str, id_cols: Sequence[str],
+                     lookback_seconds: int, id_col: str = "log_id") -> DataFrame:
+    """New rows of a keyless log: those from ``lookback_seconds`` before the mirror's high-water mark on.
+
+    Each row gets a surrogate id from ``id_cols``; rows whose id the mirror
+    already holds, and repeats inside the window, are dropped. Re-reading a
+    window before the mark catches rows that landed late in the source.
+    """
+    keyed = source.withColumn(id_col, surrogate_key(id_cols))
+    if mirror is None:
+        return keyed.dropDuplicates([id_col])
+    mark = mirror.agg(F.max(ts_col).alias("m")).first()["m"]
+    if mark is None:
+        return keyed.dropDuplicates([id_col])
+    window = keyed.where(F.col(ts_col) > F.lit(mark) - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS"))
+    known = mirror.where(F.col(ts_col) > F.lit(mark) - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS"))
+    return window.dropDuplicates([id_col]).join(known.select(id_col), id_col, "left_anti")

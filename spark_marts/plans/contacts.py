@@ -282,6 +282,40 @@ def identity_coverage(email_addresses: DataFrame, sources: dict[str, tuple[DataF
                       F.col("matched").cast("bigint").alias("matched"), F.col("share").cast("double").alias("share"))
 
 
+# ------------------------------------------------------------ patches
+
+
+def merge_patches(patches: DataFrame, key: str = "email") -> DataFrame:
+    """Merge long-form patches (key, field, value, step) into one value per (key, field).
+
+    NULL values never count. Two different non-NULL values from any steps are
+    a conflict: the value is left NULL and ``conflict`` is true, with the
+    candidates listed so the conflict can be resolved by hand.
+    """
+    present = patches.where(F.col("value").isNotNull())
+    merged = present.groupBy(key, "field").agg(F.array_sort(F.collect_set("value")).alias("candidates"))
+    conflict = F.size("candidates") > 1
+    return merged.select(key, "field", F.when(~conflict, F.element_at("candidates", 1)).alias("value"),
+                         conflict.alias("conflict"), "candidates")
+
+
+def overlay_patch(base: DataFrame, patch: DataFrame, key: str = "email") -> DataFrame:
+    """Base rows with every non-NULL patch value replacing the base value of the same key and column."""
+    cols = [c for c in patch.columns if c != key and c in base.columns]
+    p = patch.select(key, *[F.col(c).alias(f"_p_{c}") for c in cols])
+    joined = base.join(p, key, "left")
+    return joined.select(*[F.coalesce(F.col(f"_p_{c}"), F.col(c)).alias(c) if c in cols else F.col(c)
+                           for c in base.columns])
+
+
+def patch_rows(wide: DataFrame, key: str, step: str) -> DataFrame:
+    """A wide patch (one column per field) as long-form (key, field, value, step) rows."""
+    fields = [c for c in wide.columns if c != key]
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value"))
+                                  for c in fields]))
+    return wide.select(key, stacked.alias("p")).select(key, "p.field", "p.value", F.lit(step).alias("step"))
+
+
 # ------------------------------------------------------ column types
 
 # Name tokens marking a column as an identifier, kept as text whatever it holds.

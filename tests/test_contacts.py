@@ -134,3 +134,21 @@ def test_contact_timeline_orders_history(spark):
     assert r["first_event_date"] == dt.date(2026, 1, 1)
     assert r["first_day_events"] == "signedUp, workshopAttended"
     assert r["history"] == "lastEmailOpened, summerShipApproved, signedUp, workshopAttended"
+
+
+def test_merge_patches_flags_conflicts(spark):
+    # Made-up patches from two enrichment steps.
+    rows = [("a@x.org", "city", "Oslo", "geo"), ("a@x.org", "city", "Oslo", "fix"),
+            ("a@x.org", "state", "NY", "geo"), ("a@x.org", "state", "ny", "fix"),
+            ("b@x.org", "city", None, "geo"), ("b@x.org", "city", "Rome", "fix"), ("c@x.org", "city", None, "geo")]
+    df = spark.createDataFrame(rows, "email string, field string, value string, step string")
+    got = {(r["email"], r["field"]): (r["value"], r["conflict"]) for r in C.merge_patches(df).collect()}
+    assert got == {("a@x.org", "city"): ("Oslo", False), ("a@x.org", "state"): (None, True),
+                   ("b@x.org", "city"): ("Rome", False)}
+
+
+def test_overlay_patch_keeps_base_where_patch_is_null(spark):
+    base = spark.createDataFrame([("a", "1", "x"), ("b", "2", "y")], "email string, p string, q string")
+    patch = spark.createDataFrame([("a", None, "X"), ("c", "9", "Z")], "email string, p string, q string")
+    got = sorted(map(tuple, C.overlay_patch(base, patch).collect()))
+    assert got == [("a", "1", "X"), ("b", "2", "y")]

@@ -185,3 +185,16 @@ def test_backfill_columns_by_key_and_by_hash(spark):
     by_key = sorted(map(tuple, S.backfill_columns(copy, source, ["extra"], ["k"]).collect()))
     by_hash = sorted(map(tuple, S.backfill_columns(copy, source, ["extra"]).select("k", "v", "extra").collect()))
     assert by_key == by_hash == [(1, "x", 10), (2, "y", 20), (3, "z", None)]
+
+
+def test_mirror_increment_rereads_the_window_before_the_mark(spark):
+    schema = "who string, what string, at timestamp"
+    t = dt.datetime(2026, 1, 1, 12, 0)
+    rows = [("u1", "a", t), ("u1", "a", t), ("u2", "b", t + dt.timedelta(minutes=5)),
+            ("u3", "late", t + dt.timedelta(minutes=9)), ("u4", "new", t + dt.timedelta(minutes=20))]
+    source = spark.createDataFrame(rows, schema)
+    first = S.mirror_increment(source.where("who in ('u1', 'u2')"), None, "at", ["who", "what"], 600)
+    assert first.count() == 2
+    more = S.mirror_increment(source, first, "at", ["who", "what"], 600)
+    assert sorted(r["who"] for r in more.collect()) == ["u3", "u4"]
+    assert len({r["log_id"] for r in first.unionByName(more).collect()}) == 4
