@@ -105,3 +105,40 @@ def lower_camel(col) -> Column:
         lambda w, i: F.when(i == 0, F.lower(w)).otherwise(
             F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))))
     return F.array_join(cased, "")
+
+
+# Named character references turned back into text by the Markdown conversion.
+HTML_ENTITIES = (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+                 ("&apos;", "'"), ("&copy;", "©"), ("&middot;", "·"), ("&mdash;", "—"),
+                 ("&ndash;", "–"), ("&hellip;", "…"), ("&amp;", "&"))
+
+
+def html_to_markdown(col) -> Column:
+    """Tidy Markdown text of an HTML page, built from regular-expression rewrites only.
+
+    Head, script, style and comments go; links become [text](target);
+    headings become '#' lines; list items become '- ' lines; paragraphs and
+    line breaks become blank lines and newlines; other tags are dropped;
+    common entities are decoded; invisible format characters are removed;
+    runs of blank lines collapse and the text is trimmed.
+    """
+    s = _c(col)
+    for pattern in (r"(?is)<head\b.*?</head>", r"(?is)<script\b.*?</script>", r"(?is)<style\b.*?</style>",
+                    r"(?s)<!--.*?-->"):
+        s = F.regexp_replace(s, pattern, "")
+    s = F.regexp_replace(s, r"(?is)<a\b[^>]*?href\s*=\s*\"([^\"]*)\"[^>]*>(.*?)</a>", "[$2]($1)")
+    s = F.regexp_replace(s, r"(?is)<a\b[^>]*?href\s*=\s*'([^']*)'[^>]*>(.*?)</a>", "[$2]($1)")
+    for level in range(1, 7):
+        s = F.regexp_replace(s, rf"(?is)<h{level}\b[^>]*>(.*?)</h{level}>", "\n\n" + "#" * level + " $1\n\n")
+    s = F.regexp_replace(s, r"(?is)<li\b[^>]*>", "\n- ")
+    s = F.regexp_replace(s, r"(?i)<br\s*/?>", "\n")
+    s = F.regexp_replace(s, r"(?i)</?(p|div|article|section|footer|header|nav|ul|ol|table|tr)\b[^>]*>", "\n\n")
+    s = F.regexp_replace(s, r"(?i)</t[dh]>", " ")
+    s = F.regexp_replace(s, r"(?s)<[^>]+>", "")
+    for entity, text in HTML_ENTITIES:
+        s = F.regexp_replace(s, entity, text)
+    s = F.regexp_replace(s, r"\p{Cf}", "")
+    s = F.regexp_replace(s, r"[ \t]+\n", "\n")
+    s = F.regexp_replace(s, r"\n[ \t]+", "\n")
+    s = F.regexp_replace(s, r"\n{3,}", "\n\n")
+    return F.regexp_replace(s, r"^\s+|\s+$", "")

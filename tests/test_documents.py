@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from spark_marts.functions import text as T
 from spark_marts.plans import documents as D
 
 # Made-up records: a NUL inside text, error and special-value objects, nested
@@ -73,3 +74,13 @@ def test_resolve_field_types_rules(spark):
     got = {r["field_name"]: r["field_type"] for r in D.resolve_field_types(df).collect()}
     assert got == {"b": "boolean", "i": "bigint", "d": "double", "s": "string", "l": "string",
                    "m": "array<string>", "e": "string", "n": "string"}
+
+
+def test_html_to_markdown(spark):
+    # A made-up page.
+    page = ('<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var x="</p>";</script></head>'
+            '<body><!-- ad --><nav><ul><li><a href="/a">A</a></li><li><a href=\'/b\'>B</a></li></ul></nav>'
+            '<h1>Title &amp; more</h1><p>One​ two<br>three</p><p>  </p><footer>&copy; site</footer></body></html>')
+    df = spark.createDataFrame([(1, page)], "page_id long, html string")
+    text = df.select(T.html_to_markdown("html").alias("m")).first()["m"]
+    assert text == "- [A](/a)\n- [B](/b)\n\n# Title & more\n\nOne two\nthree\n\n© site"
