@@ -10,13 +10,16 @@ path the caller gives) and returns what it did.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import sync as S
+from ..operators.lineage import cut_lineage
 from ..session import new_run_dir
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
@@ -71,6 +74,83 @@ def latest_versions(target: DataFrame, batch: DataFrame, keys: Sequence[str],
     return replace_table(S.upsert_latest(target, batch, keys, order_col), path)
 
 
+# ------------------------------------------------------------- lake sync
+
+# Key of each raw table in the lake copy; tables whose key may repeat are compared by content.
+LAKE_KEYS: dict[str, list[str] | None] = {
+    "heartbeats": None,
+    "email_addresses": ["id"],
+    "programs": ["program_id"],
+    "program_claims": None,
+    "logged_time": ["entry_id"],
+    "orgs": ["id"],
+    "bank_transactions": ["id"],
+    "pending_charges": ["id"],
+    "disbursements": ["id"],
+    "audience_export": ["email"],
+    "base_records": None,
+    "shop_orders": ["id"],
+}
+
+LAKE_REPORT_SCHEMA = ("table string, mode string, schema_changes int, inserted bigint, updated bigint, "
+                      "deleted bigint, change_pct double")
+
+
+def lake_copy(spark: SparkSession, lake_root: str, table: str) -> DataFrame | None:
+    """The newest version of a table in the lake, or None when the lake has none."""
+    path = f"{lake_root.rstrip('/')}/{table}"
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    # Versions may differ in schema, so the newest one is read from its own folder.
+    newest = versions.select(F.col("run").cast("string").alias("run")).agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{path}/run={newest}")
+
+
+def sync_table_to_lake(spark: SparkSession, source: DataFrame, lake_root: str, table: str,
+                       keys: Sequence[str] | None, run_id: str, full_reload_pct: float = 80.0) -> tuple:
+    """Bring one lake table into line with ``source``; write it as version ``run_id``; return its report row.
+
+    The stored copy is first aligned to the source schema (a retyped column
+    comes back NULL, so its rows read as updates). Keyed tables are diffed by
+    key and applied incrementally or reloaded in full; keyless tables keep
+    the copy's rows still present in the source and add the new ones.
+    """
+    copy = lake_copy(spark, lake_root, table)
+    out = f"{lake_root.rstrip('/')}/{table}/run={run_id}"
+    if copy is None:
+        replace_table(source, out)
+        n = source.count()
+        return (table, "full", len(source.columns), n, 0, 0, 100.0)
+    changes = S.schema_changes(source.schema, copy.schema)
+    aligned = S.align_to_schema(copy, source.schema)
+    if keys:
+        diff = S.diff_by_key(source, aligned, keys)
+        state, mode = S.apply_diff(source, aligned, keys, diff, full_reload_pct)
+        replace_table(state, out)
+        c = diff.counts
+        return (table, mode, len(changes), c.get("insert", 0), c.get("update", 0), c.get("delete", 0),
+                float(diff.change_pct))
+    delta = cut_lineage(S.diff_by_content(source, aligned), "lake-content-diff")
+    gone = delta.where(F.col("change") == "delete").drop("change")
+    new = delta.where(F.col("change") == "insert").drop("change")
+    kept = S.with_row_hash(aligned, "_h").join(S.with_row_hash(gone, "_h").select("_h"), "_h", "left_anti").drop("_h")
+    replace_table(kept.unionByName(new), out)
+    counts = {r["change"]: r["n"] for r in delta.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ins, dele = counts.get("insert", 0), counts.get("delete", 0)
+    total = max(source.count(), 1)
+    return (table, "incremental", len(changes), ins, 0, dele, round(100.0 * (ins + dele) / total, 2))
+
+
+def lake_sync(spark: SparkSession, sources: dict[str, DataFrame], lake_root: str,
+              keys: dict[str, list[str] | None] = LAKE_KEYS, run_id: str | None = None) -> DataFrame:
+    """Sync every source table into the lake as a new version; one report row per table."""
+    run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    rows = [sync_table_to_lake(spark, df, lake_root, name, keys.get(name), run_id) for name, df in sources.items()]
+    return spark.createDataFrame(rows, LAKE_REPORT_SCHEMA)
+
+
 # ------------------------------------------------------------------ jobs
 
 

@@ -198,3 +198,19 @@ def test_mirror_increment_rereads_the_window_before_the_mark(spark):
     more = S.mirror_increment(source, first, "at", ["who", "what"], 600)
     assert sorted(r["who"] for r in more.collect()) == ["u3", "u4"]
     assert len({r["log_id"] for r in first.unionByName(more).collect()}) == 4
+
+
+def test_lake_sync_brings_every_table_into_line(spark):
+    keyed_old = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (5, "e", "z")], "id bigint, name string, extra string")
+    keyed_new = spark.createDataFrame(SOURCE, SCHEMA)
+    loose_old = spark.createDataFrame([("p", 1), ("q", 2), ("q", 2)], "k string, v int")
+    loose_new = spark.createDataFrame([("p", 1), ("q", 2), ("q", 2), ("r", 3)], "k string, v int")
+    lake = new_run_dir(spark, "t-lake")
+    keys = {"keyed": ["id"], "loose": None}
+    P.lake_sync(spark, {"keyed": keyed_old, "loose": loose_old}, lake, keys, run_id="1")
+    report = {r["table"]: r for r in
+              P.lake_sync(spark, {"keyed": keyed_new, "loose": loose_new}, lake, keys, run_id="2").collect()}
+    assert report["keyed"]["schema_changes"] == 2 and report["loose"]["inserted"] == 1
+    keyed = P.lake_copy(spark, lake, "keyed")
+    assert sorted(map(tuple, keyed.collect()), key=str) == sorted(SOURCE, key=str)
+    assert sorted(map(tuple, P.lake_copy(spark, lake, "loose").collect())) == [("p", 1), ("q", 2), ("q", 2), ("r", 3)]
