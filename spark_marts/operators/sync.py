@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -406,3 +406,47 @@ def mirror_increment(source: DataFrame, mirror: DataFrame | None, ts_col: str, i
     window = keyed.where(F.col(ts_col) > F.lit(mark) - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS"))
     known = mirror.where(F.col(ts_col) > F.lit(mark) - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS"))
     return window.dropDuplicates([id_col]).join(known.select(id_col), id_col, "left_anti")
+
+
+def comparable_text(col: Column) -> Column:
+    """A value in the form used to compare with an outside copy.
+
+    A select object ({"name": ...}) becomes its name, a list becomes its
+    sorted items joined by ',', an ISO timestamp becomes UTC
+    'yyyy-MM-dd HH:mm:ss.SSSSSS' (a bare ISO date is its midnight), and other
+    text is trimmed; blank is NULL.
+    """
+    s = F.trim(col.cast("string"))
+    ts = s.try_cast("timestamp")
+    value = (F.when(s.isNull() | (s == ""), None)
+             .when(s.rlike(r"^\{.*\}$"), F.trim(F.get_json_object(s, "$.name")))
+             .when(s.rlike(r"^\[.*\]$"), F.array_join(F.array_sort(F.from_json(s, "array<string>")), ","))
+             .when(s.rlike(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}.*)?$") & ts.isNotNull(),
+                   F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+             .otherwise(s))
+    return F.when(value != "", value)
+
+
+def reverse_sync_plan(desired: DataFrame, existing: DataFrame, key: str, fields: Sequence[str],
+                      existing_id: str) -> DataFrame:
+    """Per key: 'create', 'update', 'skip' or 'delete' to make an outside copy match ``desired``.
+
+    Fields are compared in :func:`comparable_text` form, NULL equal to NULL.
+    When the outside copy holds a key more than once, the copy with the
+    smallest ``existing_id`` is the one compared and every other copy is
+    deleted.
+    """
+    w = F.row_number().over(Window.partitionBy(key).orderBy(F.col(existing_id).asc()))
+    ranked = existing.withColumn("_n", w)
+    extra = ranked.where(F.col("_n") > 1).select(key, existing_id, F.lit("delete").alias("action"))
+    first = ranked.where(F.col("_n") == 1)
+    d = desired.select(key, *[comparable_text(F.col(c)).alias(f"_d_{c}") for c in fields], F.lit(True).alias("_in_d"))
+    e = first.select(key, existing_id, *[comparable_text(F.col(c)).alias(f"_e_{c}") for c in fields],
+                     F.lit(True).alias("_in_e"))
+    same = F.lit(True)
+    for c in fields:
+        same = same & F.col(f"_d_{c}").eqNullSafe(F.col(f"_e_{c}"))
+    action = (F.when(F.col("_in_e").isNull(), "create").when(F.col("_in_d").isNull(), "delete")
+              .when(same, "skip").otherwise("update"))
+    planned = d.join(e, key, "full_outer").select(key, existing_id, action.alias("action"))
+    return planned.unionByName(extra)

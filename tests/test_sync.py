@@ -214,3 +214,18 @@ def test_lake_sync_brings_every_table_into_line(spark):
     keyed = P.lake_copy(spark, lake, "keyed")
     assert sorted(map(tuple, keyed.collect()), key=str) == sorted(SOURCE, key=str)
     assert sorted(map(tuple, P.lake_copy(spark, lake, "loose").collect())) == [("p", 1), ("q", 2), ("q", 2), ("r", 3)]
+
+
+def test_reverse_sync_plan_normalises_before_comparing(spark):
+    desired = spark.createDataFrame(
+        [("a", "Team", "2026-01-02", "x,y"), ("b", "", "2026-01-02T03:04:05Z", None), ("c", "New", None, None)],
+        "k string, grp string, at string, tags string")
+    existing = spark.createDataFrame(
+        [("a", 1, '{"name": "Team"}', "2026-01-02 00:00:00", '["y", "x"]'),
+         ("b", 2, '{"name": ""}', "2026-01-02 03:04:06", None),
+         ("b", 3, None, None, None), ("d", 4, "Old", None, None)],
+        "k string, rid int, grp string, at string, tags string")
+    plan = S.reverse_sync_plan(desired, existing, "k", ["grp", "at", "tags"], "rid").collect()
+    got = sorted((r["k"], r["rid"], r["action"]) for r in plan)
+    assert got == [("a", 1, "skip"), ("b", 2, "update"), ("b", 3, "delete"), ("c", None, "create"),
+                   ("d", 4, "delete")]
