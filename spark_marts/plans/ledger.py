@@ -273,6 +273,39 @@ def withhold_private_orgs(orgs: DataFrame, txns: DataFrame) -> DataFrame:
     return detail.unionByName(withheld)
 
 
+# Memo rules, first match wins: (case-insensitive pattern, vendor, spend category).
+MEMO_VENDOR_RULES = (
+    (r"CLOUDHOST", "CloudHost", "servers"),
+    (r"AI-LAB", "AI-Lab", "ai"),
+    (r"BOUNTY PAYOUT", "Bounty payouts", "bounties"),
+    (r"PRINTSHOP", "PrintShop", "printing"),
+    (r"POSTAL LABEL", "Postal service", "shipping"),
+    (r"PIZZA|GROCERY", "Food vendors", "food"),
+    (r"^\s*FEE\b", "Bank", "fees"),
+    (r"^\s*TRANSFER:", None, "transfers"),
+)
+DEFAULT_CATEGORY = "other"
+
+
+def classify_by_rules(text: F.Column, rules, default_category: str = DEFAULT_CATEGORY) -> tuple[F.Column, F.Column]:
+    """(label, category) of the first rule whose pattern matches ``text`` case-insensitively.
+
+    The rules become one CASE expression, evaluated inside generated code.
+    """
+    label, category = F.lit(None).cast("string"), F.lit(default_category)
+    for pattern, name, cat in reversed(rules):
+        hit = F.coalesce(text.rlike("(?i)" + pattern), F.lit(False))
+        label = F.when(hit, F.lit(name).cast("string")).otherwise(label)
+        category = F.when(hit, F.lit(cat)).otherwise(category)
+    return label, category
+
+
+def classify_memo_vendors(txns: DataFrame, rules=MEMO_VENDOR_RULES) -> DataFrame:
+    text = F.concat_ws(" ", "memo", "friendly_memo", "custom_memo")
+    vendor, category = classify_by_rules(text, rules)
+    return txns.select("id", "memo", vendor.alias("vendor"), category.alias("category"))
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 def transaction_references_job(spark: SparkSession, root: str) -> DataFrame:
@@ -333,3 +366,7 @@ def round_trip_partners_job(spark: SparkSession, root: str) -> DataFrame:
 
 def withhold_private_orgs_job(spark: SparkSession, root: str) -> DataFrame:
     return withhold_private_orgs(read_table(spark, root, "orgs"), read_table(spark, root, "bank_transactions"))
+
+
+def classify_memo_vendors_job(spark: SparkSession, root: str) -> DataFrame:
+    return classify_memo_vendors(read_table(spark, root, "bank_transactions"))

@@ -157,3 +157,25 @@ UNION ALL
 SELECT org_id, 'withheld', NULL, CAST(sum(amount_cents) AS BIGINT), NULL, CAST(count(*) AS BIGINT)
 FROM r WHERE NOT pub GROUP BY org_id
 """
+
+CLASSIFY_MEMO_VENDORS_SQL = """
+WITH t AS (SELECT id, memo, concat_ws(' ', memo, friendly_memo, custom_memo) AS txt FROM bank_transactions)
+SELECT id, memo,
+  CASE WHEN regexp_matches(txt, '(?i)CLOUDHOST') THEN 'CloudHost'
+       WHEN regexp_matches(txt, '(?i)AI-LAB') THEN 'AI-Lab'
+       WHEN regexp_matches(txt, '(?i)BOUNTY PAYOUT') THEN 'Bounty payouts'
+       WHEN regexp_matches(txt, '(?i)PRINTSHOP') THEN 'PrintShop'
+       WHEN regexp_matches(txt, '(?i)POSTAL LABEL') THEN 'Postal service'
+       WHEN regexp_matches(txt, '(?i)PIZZA|GROCERY') THEN 'Food vendors'
+       WHEN regexp_matches(txt, '(?i)^\\s*FEE\\b') THEN 'Bank' END AS vendor,
+  CASE WHEN regexp_matches(txt, '(?i)CLOUDHOST') THEN 'servers'
+       WHEN regexp_matches(txt, '(?i)AI-LAB') THEN 'ai'
+       WHEN regexp_matches(txt, '(?i)BOUNTY PAYOUT') THEN 'bounties'
+       WHEN regexp_matches(txt, '(?i)PRINTSHOP') THEN 'printing'
+       WHEN regexp_matches(txt, '(?i)POSTAL LABEL') THEN 'shipping'
+       WHEN regexp_matches(txt, '(?i)PIZZA|GROCERY') THEN 'food'
+       WHEN regexp_matches(txt, '(?i)^\\s*FEE\\b') THEN 'fees'
+       WHEN regexp_matches(txt, '(?i)^\\s*TRANSFER:') THEN 'transfers'
+       ELSE 'other' END AS category
+FROM t
+"""
