@@ -282,6 +282,45 @@ def identity_coverage(email_addresses: DataFrame, sources: dict[str, tuple[DataF
                       F.col("matched").cast("bigint").alias("matched"), F.col("share").cast("double").alias("share"))
 
 
+# ------------------------------------------------------------ naming
+
+MAX_NAME_LENGTH = 63
+
+
+def readable_name(label: str) -> str:
+    """snake_case of a label: letters and digits kept, everything else one '_'."""
+    spaced = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", label)
+    name = re.sub(r"[^0-9A-Za-z]+", "_", spaced).strip("_").lower()
+    return name or "column"
+
+
+def conform_names(ids: Sequence[str], labels: dict[str, str], max_length: int = MAX_NAME_LENGTH) -> dict[str, str]:
+    """Readable, unique names of at most ``max_length`` characters for source field ids.
+
+    A field without a label keeps its id as the label. Names that clash
+    after shortening get '_2', '_3', ... with the stem cut to make room, in
+    the order of ``ids``.
+    """
+    out: dict[str, str] = {}
+    taken: set[str] = set()
+    for fid in ids:
+        base = readable_name(labels.get(fid, fid))[:max_length]
+        name, n = base, 1
+        while name in taken:
+            n += 1
+            suffix = f"_{n}"
+            name = base[:max_length - len(suffix)] + suffix
+        taken.add(name)
+        out[fid] = name
+    return out
+
+
+def conform_columns(df: DataFrame, labels: dict[str, str], max_length: int = MAX_NAME_LENGTH) -> DataFrame:
+    """Every column of ``df`` under its conformed name; columns that are all NULL stay."""
+    names = conform_names(df.columns, labels, max_length)
+    return df.select(*[F.col(f"`{c}`").alias(names[c]) for c in df.columns])
+
+
 # ------------------------------------------------------------ patches
 
 

@@ -152,3 +152,18 @@ def test_overlay_patch_keeps_base_where_patch_is_null(spark):
     patch = spark.createDataFrame([("a", None, "X"), ("c", "9", "Z")], "email string, p string, q string")
     got = sorted(map(tuple, C.overlay_patch(base, patch).collect()))
     assert got == [("a", "1", "X"), ("b", "2", "y")]
+
+
+def test_conform_names_are_readable_unique_and_short():
+    ids = ["f1", "f2", "f3", "f4", "f5"]
+    labels = {"f1": "First Name", "f2": "first-name", "f3": "A very long label that goes on", "f4": "firstName"}
+    names = C.conform_names(ids, labels, max_length=12)
+    assert names == {"f1": "first_name", "f2": "first_name_2", "f3": "a_very_long_", "f4": "first_name_3",
+                     "f5": "f5"}
+    assert all(len(n) <= 12 for n in names.values())
+
+
+def test_conform_columns_keeps_all_null_columns(spark):
+    df = spark.createDataFrame([(1, None)], "fa int, fb string")
+    out = C.conform_columns(df, {"fa": "Count", "fb": "Empty Field"})
+    assert out.columns == ["count", "empty_field"] and out.first()["empty_field"] is None
