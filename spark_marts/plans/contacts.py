@@ -282,6 +282,36 @@ def identity_coverage(email_addresses: DataFrame, sources: dict[str, tuple[DataF
                       F.col("matched").cast("bigint").alias("matched"), F.col("share").cast("double").alias("share"))
 
 
+# ----------------------------------------------------------- event log
+
+
+def unified_events(contacts: DataFrame, email_addresses: DataFrame, claims: DataFrame) -> DataFrame:
+    """One dated event log per person (normalised email) across the identity sources.
+
+    Sources: each dated column of the mailing-list export, editor accounts
+    (their creation) and program claims (their start, per claim system and
+    program). Every event carries its source and the person's mailing-list
+    subscription (true when any of their export rows is subscribed, false
+    when listed but never subscribed, NULL when not on the list). Identical
+    (email, source, event, event_at) rows collapse to one.
+    """
+    listed = contact_events(contacts).select("email", F.lit("mailing_list").alias("source"), "event", "event_at")
+    accounts = email_addresses.select(T.normalize_email("email").alias("email"),
+                                      F.lit("editor_accounts").alias("source"),
+                                      F.lit("accountCreated").alias("event"), F.col("created_at").alias("event_at"))
+    claimed = claims.select(T.normalize_email("user_email").alias("email"),
+                            F.concat(F.lit("claims:"), F.coalesce("source_system", F.lit("unknown"))).alias("source"),
+                            F.concat(F.lit("claimed:"), F.col("program_name")).alias("event"),
+                            F.col("claim_start_ts").alias("event_at"))
+    events = (listed.unionByName(accounts).unionByName(claimed)
+              .where(F.col("email").isNotNull() & (F.trim("email") != "") & F.col("event_at").isNotNull())
+              .dropDuplicates(["email", "source", "event", "event_at"]))
+    subscribed = (contacts.select(T.normalize_email("email").alias("email"),
+                                  (F.lower(F.trim("subscribed")) == "true").alias("_s"))
+                  .groupBy("email").agg(F.max(F.coalesce("_s", F.lit(False))).alias("subscribed")))
+    return events.join(subscribed, "email", "left").select("email", "event_at", "event", "source", "subscribed")
+
+
 # ------------------------------------------------------------ naming
 
 MAX_NAME_LENGTH = 63
@@ -520,3 +550,8 @@ def infer_strict_types_job(spark: SparkSession, root: str) -> DataFrame:
 
 def contact_temporal_columns_job(spark: SparkSession, root: str) -> DataFrame:
     return temporal_columns(_export(spark, root))
+
+
+def unified_events_job(spark: SparkSession, root: str) -> DataFrame:
+    return unified_events(_export(spark, root), read_table(spark, root, "email_addresses"),
+                          read_table(spark, root, "program_claims"))

@@ -174,3 +174,17 @@ SELECT program_id,
        ], lambda k: k IS NOT NULL AND k <> ''))) AS referral_keys
 FROM w
 """
+
+UNIFIED_EVENTS_SQL = CONTACT_EVENTS_SQL.replace(
+    "SELECT DISTINCT email, event, event_type, event_at FROM u\nWHERE email IS NOT NULL AND trim(email) <> '' AND event_at IS NOT NULL\n",
+    """, e AS (
+  SELECT email, 'mailing_list' AS source, event, event_at FROM u
+  UNION ALL SELECT norm_email(email), 'editor_accounts', 'accountCreated', created_at FROM email_addresses
+  UNION ALL SELECT norm_email(user_email), 'claims:' || coalesce(source_system, 'unknown'), 'claimed:' || program_name,
+                   claim_start_ts FROM program_claims
+), d AS (SELECT DISTINCT email, source, event, event_at FROM e
+         WHERE email IS NOT NULL AND trim(email) <> '' AND event_at IS NOT NULL),
+s AS (SELECT norm_email(email) AS email, bool_or(coalesce(lower(trim(subscribed)) = 'true', false)) AS subscribed
+      FROM audience_export GROUP BY 1)
+SELECT d.email, d.event_at, d.event, d.source, s.subscribed FROM d LEFT JOIN s ON s.email = d.email
+""")
