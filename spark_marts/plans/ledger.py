@@ -306,6 +306,129 @@ def classify_memo_vendors(txns: DataFrame, rules=MEMO_VENDOR_RULES) -> DataFrame
     return txns.select("id", "memo", vendor.alias("vendor"), category.alias("category"))
 
 
+# ---------------------------------------------------------------- per code and per neighbour
+
+def transaction_details(txns: DataFrame, pending: DataFrame, disbursements: DataFrame) -> DataFrame:
+    """Exactly one row per transaction code: its legs, pending history, settlement lag, merchant, card and recipient.
+
+    Each side is aggregated to one row per code before any join, so no join
+    fans out however many mirror rows a code has. Codes seen only as pending
+    charges (declined or not yet settled) keep a row with no settled date.
+    The settlement lag is the settled day less the first pending day, NULL
+    when either is unknown or the lag is negative. Card codes carry the memo
+    of their first leg as merchant text and the card subledger; transfer
+    codes ('TXN-500-<id>') carry the transfer's sender, recipient, memo and
+    state.
+    """
+    settled = (txns.where(F.col("txn_code").isNotNull())
+               .groupBy("txn_code")
+               .agg(F.count(F.lit(1)).alias("leg_count"),
+                    F.count_distinct("event_id").alias("org_count"),
+                    F.sum("amount_cents").alias("net_cents"),
+                    F.sum(F.when(F.col("amount_cents") < 0, -F.col("amount_cents")).otherwise(0))
+                    .alias("outflow_cents"),
+                    F.min("date").alias("settled_date"),
+                    F.min_by("memo", "id").alias("_first_memo"),
+                    F.min_by("source_type", "id").alias("source_type"),
+                    F.max("subledger_id").alias("card_subledger_id")))
+    held = (pending.where(F.col("txn_code").isNotNull())
+            .groupBy("txn_code")
+            .agg(F.count(F.lit(1)).alias("pending_count"),
+                 F.count("declined_at").alias("declined_count"),
+                 F.max(F.coalesce("fronted", F.lit(False))).alias("fronted"),
+                 F.min(F.to_date("created_at")).alias("spent_date")))
+    code = F.col("txn_code")
+    ok = F.coalesce(code.rlike(TXN_CODE_PATTERN), F.lit(False))
+    joined = (settled.join(held, "txn_code", "full")
+              .withColumn("ref_type", F.when(ok, F.regexp_extract(code, TXN_CODE_PATTERN, 1)))
+              .withColumn("ref_id", F.when(ok, F.regexp_extract(code, TXN_CODE_PATTERN, 2).try_cast("bigint"))))
+    transfers = disbursements.select(F.col("id").alias("_transfer_id"),
+                                     F.col("source_event_id").alias("sender_org_id"),
+                                     F.col("event_id").alias("recipient_org_id"),
+                                     F.col("name").alias("transfer_memo"),
+                                     F.col("aasm_state").alias("transfer_state"))
+    is_transfer = F.col("ref_type") == "500"
+    out = joined.join(transfers, is_transfer & (F.col("ref_id") == F.col("_transfer_id")), "left")
+    lag = F.datediff("settled_date", "spent_date")
+    is_card = F.col("ref_type") == "100"
+    return out.select(
+        "txn_code", "ref_type", "ref_id", "source_type",
+        F.coalesce("leg_count", F.lit(0)).cast("bigint").alias("leg_count"),
+        F.coalesce("org_count", F.lit(0)).cast("bigint").alias("org_count"),
+        F.col("net_cents").cast("bigint").alias("net_cents"),
+        F.col("outflow_cents").cast("bigint").alias("outflow_cents"),
+        "settled_date", "spent_date",
+        F.when(lag >= 0, lag).cast("int").alias("settled_after_days"),
+        F.coalesce("pending_count", F.lit(0)).cast("bigint").alias("pending_count"),
+        F.coalesce("declined_count", F.lit(0)).cast("bigint").alias("declined_count"),
+        F.coalesce("fronted", F.lit(False)).alias("fronted"),
+        F.when(is_card, F.trim("_first_memo")).alias("merchant"),
+        F.when(is_card, F.col("card_subledger_id")).alias("card_subledger_id"),
+        "sender_org_id", "recipient_org_id", "transfer_memo", "transfer_state")
+
+
+HQ_CATEGORY = "hq"
+
+
+def unclaimed_neighbours(orgs: DataFrame, txns: DataFrame, disbursements: DataFrame,
+                         trees: DataFrame) -> DataFrame:
+    """Live headquarters orgs outside every program tree that look linked to one; one row per reason.
+
+    Reasons: 'parent_of_mapped_root' (a program root is its child),
+    'funded_by_mapped_program' (trees sent it at least as much as it sent
+    them, over deposited transfers) and 'funds_mapped_program' (it sent
+    more). Name or slug likeness is never a reason. Money is counted both
+    ways, with the roots involved and the org's gross main-ledger outflow.
+    Transfers are matched to trees by equi-joins on membership and every
+    total is aggregated per org before it meets the org list.
+    """
+    member = trees.select("root_id", "org_id")
+    in_tree = member.select("org_id").distinct()
+    unmatched = (orgs.where(F.col("deleted_at").isNull() & (F.col("category") == HQ_CATEGORY))
+                 .select(F.col("id").alias("org_id"), F.col("slug").alias("org_slug"),
+                         F.col("name").alias("org_name"), "parent_id")
+                 .join(in_tree, "org_id", "left_anti"))
+    roots = member.where(F.col("root_id") == F.col("org_id")).select("root_id")
+    parents = (orgs.select(F.col("id").alias("root_id"), F.col("parent_id").alias("org_id"))
+               .join(roots, "root_id")
+               .groupBy("org_id")
+               .agg(F.array_sort(F.collect_set("root_id")).alias("related_root_ids"))
+               .select("org_id", F.lit("parent_of_mapped_root").alias("reason"), "related_root_ids",
+                       F.lit(0).cast("bigint").alias("from_programs_cents"),
+                       F.lit(0).cast("bigint").alias("to_programs_cents")))
+    dep = (disbursements.where((F.col("aasm_state") == "deposited")
+                               & (F.col("source_event_id") != F.col("event_id")))
+           .select(F.col("source_event_id").alias("src"), F.col("event_id").alias("dst"), "amount"))
+    sent_out = (dep.join(member.withColumnRenamed("org_id", "src"), "src")
+                .join(in_tree.withColumnRenamed("org_id", "dst"), "dst", "left_anti")
+                .select(F.col("dst").alias("org_id"), "root_id",
+                        F.col("amount").alias("_from"), F.lit(0).cast("bigint").alias("_to")))
+    sent_in = (dep.join(member.withColumnRenamed("org_id", "dst"), "dst")
+               .join(in_tree.withColumnRenamed("org_id", "src"), "src", "left_anti")
+               .select(F.col("src").alias("org_id"), "root_id",
+                       F.lit(0).cast("bigint").alias("_from"), F.col("amount").alias("_to")))
+    flows = (sent_out.unionByName(sent_in).groupBy("org_id")
+             .agg(F.array_sort(F.collect_set("root_id")).alias("related_root_ids"),
+                  F.sum("_from").cast("bigint").alias("from_programs_cents"),
+                  F.sum("_to").cast("bigint").alias("to_programs_cents"))
+             .where((F.col("from_programs_cents") > 0) | (F.col("to_programs_cents") > 0))
+             .select("org_id",
+                     F.when(F.col("from_programs_cents") >= F.col("to_programs_cents"), "funded_by_mapped_program")
+                     .otherwise("funds_mapped_program").alias("reason"),
+                     "related_root_ids", "from_programs_cents", "to_programs_cents"))
+    gross = (main_ledger(txns).where(F.col("amount_cents") < 0)
+             .groupBy(F.col("event_id").alias("org_id"))
+             .agg(F.sum(-F.col("amount_cents")).cast("bigint").alias("gross_outflow_cents")))
+    return (parents.unionByName(flows).join(unmatched, "org_id")
+            .join(gross, "org_id", "left")
+            .join(in_tree.select(F.col("org_id").alias("parent_id"), F.lit(True).alias("parent_is_mapped")),
+                  "parent_id", "left")
+            .select("org_id", "org_slug", "org_name", "reason", "related_root_ids", "parent_id",
+                    F.coalesce("parent_is_mapped", F.lit(False)).alias("parent_is_mapped"),
+                    "from_programs_cents", "to_programs_cents",
+                    F.coalesce("gross_outflow_cents", F.lit(0)).cast("bigint").alias("gross_outflow_cents")))
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 def transaction_references_job(spark: SparkSession, root: str) -> DataFrame:
@@ -370,3 +493,15 @@ def withhold_private_orgs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_memo_vendors_job(spark: SparkSession, root: str) -> DataFrame:
     return classify_memo_vendors(read_table(spark, root, "bank_transactions"))
+
+
+def transaction_details_job(spark: SparkSession, root: str) -> DataFrame:
+    return transaction_details(read_table(spark, root, "bank_transactions"),
+                               read_table(spark, root, "pending_charges"),
+                               read_table(spark, root, "disbursements"))
+
+
+def unclaimed_neighbours_job(spark: SparkSession, root: str) -> DataFrame:
+    orgs = read_table(spark, root, "orgs")
+    return unclaimed_neighbours(orgs, read_table(spark, root, "bank_transactions"),
+                                read_table(spark, root, "disbursements"), org_tree_roots(orgs))

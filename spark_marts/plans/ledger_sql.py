@@ -179,3 +179,86 @@ SELECT id, memo,
        ELSE 'other' END AS category
 FROM t
 """
+
+TRANSACTION_DETAILS_SQL = """
+WITH s AS (
+  SELECT txn_code, count(*) AS leg_count, count(DISTINCT event_id) AS org_count, sum(amount_cents) AS net_cents,
+         sum(CASE WHEN amount_cents < 0 THEN -amount_cents ELSE 0 END) AS outflow_cents, min(date) AS settled_date,
+         arg_min(memo, id) AS first_memo, arg_min(source_type, id) AS source_type,
+         max(subledger_id) AS card_subledger_id
+  FROM bank_transactions WHERE txn_code IS NOT NULL GROUP BY txn_code),
+p AS (
+  SELECT txn_code, count(*) AS pending_count, count(declined_at) AS declined_count,
+         bool_or(coalesce(fronted, false)) AS fronted, min(CAST(created_at AS DATE)) AS spent_date
+  FROM pending_charges WHERE txn_code IS NOT NULL GROUP BY txn_code),
+j AS (
+  SELECT coalesce(s.txn_code, p.txn_code) AS txn_code, s.*, p.pending_count, p.declined_count, p.fronted,
+         p.spent_date
+  FROM s FULL JOIN p ON s.txn_code = p.txn_code),
+r AS (
+  SELECT j.*,
+         CASE WHEN regexp_full_match(j.txn_code, 'TXN-[0-9]{3}-[0-9]+')
+              THEN regexp_extract(j.txn_code, '^TXN-([0-9]{3})-', 1) END AS ref_type,
+         CASE WHEN regexp_full_match(j.txn_code, 'TXN-[0-9]{3}-[0-9]+')
+              THEN TRY_CAST(regexp_extract(j.txn_code, '-([0-9]+)$', 1) AS BIGINT) END AS ref_id
+  FROM j)
+SELECT r.txn_code, r.ref_type, r.ref_id, r.source_type,
+       CAST(coalesce(r.leg_count, 0) AS BIGINT) AS leg_count, CAST(coalesce(r.org_count, 0) AS BIGINT) AS org_count,
+       CAST(r.net_cents AS BIGINT) AS net_cents, CAST(r.outflow_cents AS BIGINT) AS outflow_cents,
+       r.settled_date, r.spent_date,
+       CAST(CASE WHEN r.settled_date - r.spent_date >= 0 THEN r.settled_date - r.spent_date END AS INTEGER)
+         AS settled_after_days,
+       CAST(coalesce(r.pending_count, 0) AS BIGINT) AS pending_count,
+       CAST(coalesce(r.declined_count, 0) AS BIGINT) AS declined_count,
+       coalesce(r.fronted, false) AS fronted,
+       CASE WHEN r.ref_type = '100' THEN trim(r.first_memo) END AS merchant,
+       CASE WHEN r.ref_type = '100' THEN r.card_subledger_id END AS card_subledger_id,
+       d.source_event_id AS sender_org_id, d.event_id AS recipient_org_id, d.name AS transfer_memo,
+       d.aasm_state AS transfer_state
+FROM r LEFT JOIN disbursements d ON r.ref_type = '500' AND d.id = r.ref_id
+"""
+
+UNCLAIMED_NEIGHBOURS_SQL = """
+WITH RECURSIVE n AS (
+  SELECT id, parent_id, category = 'program' AND deleted_at IS NULL AS is_root, deleted_at IS NOT NULL AS gone
+  FROM orgs),
+walk(root_id, org_id, depth) AS (
+  SELECT id, id, 0 FROM n WHERE is_root
+  UNION ALL
+  SELECT w.root_id, c.id, w.depth + 1
+  FROM walk w JOIN n c ON c.parent_id = w.org_id
+  WHERE NOT c.is_root AND NOT c.gone AND w.depth < 64),
+u AS (
+  SELECT id AS org_id, slug AS org_slug, name AS org_name, parent_id FROM orgs
+  WHERE deleted_at IS NULL AND category = 'hq' AND id NOT IN (SELECT org_id FROM walk)),
+par AS (
+  SELECT o.parent_id AS org_id, 'parent_of_mapped_root' AS reason, list_sort(list_distinct(list(o.id))) AS related_root_ids,
+         CAST(0 AS BIGINT) AS from_programs_cents, CAST(0 AS BIGINT) AS to_programs_cents
+  FROM orgs o JOIN walk w ON w.root_id = o.id AND w.depth = 0
+  WHERE o.parent_id IS NOT NULL GROUP BY o.parent_id),
+d AS (SELECT source_event_id AS src, event_id AS dst, amount FROM disbursements
+      WHERE aasm_state = 'deposited' AND source_event_id <> event_id),
+f AS (
+  SELECT d.dst AS org_id, w.root_id, d.amount AS a_from, 0 AS a_to FROM d JOIN walk w ON w.org_id = d.src
+  WHERE d.dst NOT IN (SELECT org_id FROM walk)
+  UNION ALL
+  SELECT d.src, w.root_id, 0, d.amount FROM d JOIN walk w ON w.org_id = d.dst
+  WHERE d.src NOT IN (SELECT org_id FROM walk)),
+fr AS (
+  SELECT org_id, list_sort(list_distinct(list(root_id))) AS related_root_ids,
+         CAST(sum(a_from) AS BIGINT) AS from_programs_cents, CAST(sum(a_to) AS BIGINT) AS to_programs_cents
+  FROM f GROUP BY org_id),
+mr AS (
+  SELECT org_id, CASE WHEN from_programs_cents >= to_programs_cents THEN 'funded_by_mapped_program'
+                      ELSE 'funds_mapped_program' END AS reason,
+         related_root_ids, from_programs_cents, to_programs_cents
+  FROM fr WHERE from_programs_cents > 0 OR to_programs_cents > 0),
+g AS (
+  SELECT event_id AS org_id, CAST(sum(-amount_cents) AS BIGINT) AS gross FROM bank_transactions
+  WHERE subledger_id IS NULL AND amount_cents < 0 GROUP BY event_id),
+c AS (SELECT * FROM par UNION ALL SELECT * FROM mr)
+SELECT c.org_id, u.org_slug, u.org_name, c.reason, c.related_root_ids, u.parent_id,
+       coalesce(u.parent_id IN (SELECT org_id FROM walk), false) AS parent_is_mapped,
+       c.from_programs_cents, c.to_programs_cents, CAST(coalesce(g.gross, 0) AS BIGINT) AS gross_outflow_cents
+FROM c JOIN u ON u.org_id = c.org_id LEFT JOIN g ON g.org_id = c.org_id
+"""
