@@ -89,6 +89,35 @@ def sku_fulfillment_stats(orders: DataFrame) -> DataFrame:
                     "us_median_cost", "other_median_cost"))
 
 
+def inventory_position(orders: DataFrame, stock: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per SKU: stock on hand, what open orders hold, what is left, what is inbound, and shipment figures.
+
+    ``stock`` has one row per (sku, bin) with an ``on_hand`` count;
+    ``purchases`` has one row per purchase line with ``sku``, ``quantity``
+    and ``received``. Lines not yet received are inbound. Each input is
+    reduced to one row per SKU before the full outer joins, so a SKU held
+    in many bins or bought many times never fans out; a SKU missing from a
+    side counts zero there. ``available`` is on hand less open-order
+    quantity and may go below zero when orders outrun stock.
+    """
+    on_hand = (stock.where(F.col("sku").isNotNull()).groupBy("sku")
+               .agg(F.sum(F.coalesce("on_hand", F.lit(0))).cast("bigint").alias("on_hand")))
+    inbound = (purchases.where(F.col("sku").isNotNull()).groupBy("sku")
+               .agg(F.sum(F.when(~F.coalesce("received", F.lit(False)), F.coalesce("quantity", F.lit(0))))
+                    .alias("inbound_quantity")))
+    stats = sku_fulfillment_stats(orders)
+    zero = F.lit(0).cast("bigint")
+    return (on_hand.join(stats, "sku", "full").join(inbound, "sku", "full")
+            .select("sku",
+                    F.coalesce("on_hand", zero).alias("on_hand"),
+                    F.coalesce("open_quantity", zero).alias("open_quantity"),
+                    (F.coalesce("on_hand", zero) - F.coalesce("open_quantity", zero)).alias("available"),
+                    F.coalesce("inbound_quantity", zero).cast("bigint").alias("inbound_quantity"),
+                    F.coalesce("us_shipments", zero).alias("us_shipments"),
+                    F.coalesce("other_shipments", zero).alias("other_shipments"),
+                    "us_median_cost", "other_median_cost"))
+
+
 def _orders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "shop_orders")
 
