@@ -429,6 +429,58 @@ def unclaimed_neighbours(orgs: DataFrame, txns: DataFrame, disbursements: DataFr
                     F.coalesce("gross_outflow_cents", F.lit(0)).cast("bigint").alias("gross_outflow_cents")))
 
 
+# ---------------------------------------------------------------- monthly finances
+
+FEE_SOURCE_TYPE = "fiscal_fee"
+
+
+def monthly_finances(txns: DataFrame, gifts: DataFrame, year: int | None = None) -> DataFrame:
+    """Monthly revenue by source, expenses and net, in cents, with pledged gifts shown but not counted.
+
+    Revenue sources: fees ('fiscal_fee' rows), received gifts from the gift
+    list, and every other main-ledger inflow. Expenses are every other
+    main-ledger outflow. Transfer legs ('TXN-500-...') move money between
+    orgs and are neither. A ledger row whose code a gift carries is counted
+    once, as that gift. Gifts not yet received count under the month they
+    were pledged as ``revenue_awaiting_receipt`` and never reach the net; a
+    month holding only pledges keeps its row. ``gifts`` has ``txn_code``
+    (nullable), ``amount_cents``, ``received_on`` and ``pledged_on`` dates.
+    Both sides are reduced to one row per month before the full outer join.
+    """
+    def month(c):
+        return F.trunc(c, "month")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    gift_codes = gifts.where(F.col("txn_code").isNotNull()).select("txn_code").distinct()
+    ledger = (main_ledger(txns)
+              .where(F.col("date").isNotNull()
+                     & ~F.coalesce(F.col("txn_code").startswith(TRANSFER_CODE_PREFIX), F.lit(False)))
+              .join(gift_codes, "txn_code", "left_anti"))
+    is_fee = F.coalesce(F.col("source_type") == FEE_SOURCE_TYPE, F.lit(False))
+    amount = F.col("amount_cents")
+    per_ledger = (ledger.groupBy(month("date").alias("month"))
+                  .agg(F.sum(F.when(is_fee, amount)).alias("revenue_fees"),
+                       F.sum(F.when(~is_fee & (amount > 0), amount)).alias("revenue_other"),
+                       F.sum(F.when(~is_fee & (amount < 0), -amount)).alias("expenses_total")))
+    received = (gifts.where(F.col("received_on").isNotNull())
+                .groupBy(month("received_on").alias("month"))
+                .agg(F.sum("amount_cents").alias("revenue_gifts")))
+    pledged = (gifts.where(F.col("received_on").isNull() & F.col("pledged_on").isNotNull())
+               .groupBy(month("pledged_on").alias("month"))
+               .agg(F.sum("amount_cents").alias("revenue_awaiting_receipt")))
+    out = per_ledger.join(received, "month", "full").join(pledged, "month", "full")
+    if year is not None:
+        out = out.where(F.year("month") == year)
+    revenue = z("revenue_fees") + z("revenue_gifts") + z("revenue_other")
+    return out.select("month", z("revenue_fees").alias("revenue_fees"), z("revenue_gifts").alias("revenue_gifts"),
+                      z("revenue_other").alias("revenue_other"), revenue.alias("revenue_total"),
+                      z("revenue_awaiting_receipt").alias("revenue_awaiting_receipt"),
+                      z("expenses_total").alias("expenses_total"),
+                      (revenue - z("expenses_total")).alias("net_cents"))
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 def transaction_references_job(spark: SparkSession, root: str) -> DataFrame:
@@ -505,3 +557,7 @@ def unclaimed_neighbours_job(spark: SparkSession, root: str) -> DataFrame:
     orgs = read_table(spark, root, "orgs")
     return unclaimed_neighbours(orgs, read_table(spark, root, "bank_transactions"),
                                 read_table(spark, root, "disbursements"), org_tree_roots(orgs))
+
+
+def monthly_finances_job(spark: SparkSession, root: str, gifts: DataFrame, year: int | None = None) -> DataFrame:
+    return monthly_finances(read_table(spark, root, "bank_transactions"), gifts, year)
