@@ -22,7 +22,7 @@ def row_key() -> Column:
 
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """``documents`` whose row key isn't in column ``key`` of ``keys``. Rejected keys are few, so mostly they alone are moved."""
-    return documents.join(written(keys.select(F.col("key").alias("dropped")).distinct(), "dropped"), row_key() == F.col("dropped"), "left_anti")
+    return documents.join(written(keys.select(F.col("key").alias("_dropped")).distinct(), "dropped"), row_key() == F.col("_dropped"), "left_anti")
 
 
 def drop_poor_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -35,15 +35,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
     """Keep one document of each near-duplicate group, that with the smallest id; of repeated rows one stays."""
     found = written(simhash.near_duplicates(documents, row_key(), F.col("text"), shingle=3, distance=2), "near-duplicates")
     first = found.where("id = component_id").groupBy("id").count()
-    repeated = written(first.where("count > 1").select(F.col("id").alias("key")), "repeated")
+    repeated = written(first.where("count > 1").select(F.col("id").alias("_key")), "repeated")
     others = without(documents, found.where("id != component_id").select(F.col("id").alias("key")).union(repeated))
-    return others.unionByName(one_each(documents.join(repeated, row_key() == F.col("key"), "left_semi")))
-
-
-def one_each(documents: DataFrame) -> DataFrame:
-    """One row for each row key."""
-    columns = documents.columns
-    return documents.withColumn("_key", row_key()).dropDuplicates(["_key"]).select(*columns)
+    single = documents.withColumn("_key", row_key()).join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return others.union(single.select(*documents.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -58,11 +53,10 @@ def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFra
     """Repeat or leave out documents so that the sources' words come near their target weights. Of repeated rows, the copies add up."""
     taken = mixing.copies(documents, [row_key()], F.col("source"), count_words(F.col("text")))
     counts = written(taken.groupBy(F.col("key0").alias("_key")).agg(F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0"), "copies")
-    columns = documents.columns
     keyed = documents.withColumn("_key", row_key())
-    repeated = keyed.join(F.broadcast(counts.where("_rows > 1")) if counts.where("_rows > 1").isEmpty() else counts.where("_rows > 1"), "_key").dropDuplicates(["_key"])
-    both = keyed.join(counts.where("_rows = 1"), "_key").unionByName(repeated)
-    return both.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    repeated = keyed.join(counts.where("_rows > 1"), "_key").dropDuplicates(["_key"])
+    both = keyed.join(counts.where("_rows = 1"), "_key").union(repeated)
+    return both.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
 
 
 def deal_to_shards(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -121,13 +121,12 @@ class Model:
 START = (0.8, 0.98, 0.6)
 
 
-def fit(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 100, start: tuple[float, float, float] = START, strength: float = 10.0) -> Model:
-    """Expectation-maximisation over (votes, number of documents); a vote is 1, -1 or 0 for an abstention.
+def fit(patterns: Sequence[tuple[Sequence[int], int]], rules: int, rounds: int = 100, start: tuple[float, float, float] = START, strength: float = 10.0) -> Model:
+    """Expectation-maximisation over (votes of all ``rules``, number of documents); a vote is 1, -1 or 0 for an abstention.
 
     ``start`` guesses the share of good documents and how often a rule that votes does so for a good and for a bad one. It
     counts as much as ``strength`` documents, which tells the good class from the bad one and settles the result where there are few documents.
     """
-    rules = len(patterns[0][0]) if patterns else 0
     good, for_good, for_bad = start
     model = Model(good, (for_good,) * rules, (for_bad,) * rules)
     for _ in range(rounds):
@@ -163,7 +162,7 @@ def judged(measured: DataFrame, rules: Sequence[Rule] | None = None, least: floa
     rules = default_rules() if rules is None else list(rules)
     votes = [F.when(r.good, 1).when(r.bad, -1).otherwise(0) for r in rules]
     counted = measured.groupBy(*[v.alias(f"v{i}") for i, v in enumerate(votes)]).count().collect()
-    start, weights = log_odds(fit([(tuple(r)[:-1], r["count"]) for r in counted]))
+    start, weights = log_odds(fit([(tuple(r)[:-1], r["count"]) for r in counted], len(rules)))
     odds = F.lit(start)
     for vote, (up, down) in zip(votes, weights, strict=True):
         odds = odds + F.when(vote > 0, F.lit(up)).when(vote < 0, F.lit(down)).otherwise(F.lit(0.0))

@@ -70,7 +70,7 @@ def pieces(page: str) -> Iterator[Piece]:
         name = (tag[2] or "").lower()
         if not name:
             continue
-        if name not in INLINE:
+        if name not in INLINE and name not in RAW:
             block += 1
         if tag[1]:
             for k in range(len(open_) - 1, -1, -1):
