@@ -29,8 +29,8 @@ def archive_records(spark: SparkSession, root: str) -> DataFrame:
 
 def context_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of all documents that each context limit keeps and cuts."""
-    documents = read_table(spark, root, "documents")
-    return token_lengths.context_totals(token_lengths.length_histogram(documents, token_lengths.vocabulary_file()))
+    histogram = token_lengths.length_histogram(read_table(spark, root, "documents"), token_lengths.vocabulary_file())
+    return token_lengths.context_totals(written(histogram, "lengths"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

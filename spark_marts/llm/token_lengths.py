@@ -60,7 +60,7 @@ def context_totals(histogram: DataFrame, limits: Sequence[int] = LIMITS) -> Data
     at the limit, ``tokens_cut`` go, ``tokens_total`` is their sum. ``share_within`` is the share of documents that fit, so the smallest
     ``limit`` with a share of at least q is the q-quantile of the lengths. An empty corpus has zeros, and a null share.
 
-    Sums run within buckets of lengths and over the buckets, never over all documents.
+    ``histogram`` is read twice: pass a written table. Sums run within buckets of lengths and over the buckets, never over all documents.
     """
     asked = histogram.sparkSession.createDataFrame([(int(x), 0) for x in limits], "length long, n_docs long")
     rows = histogram.select("length", "n_docs").union(asked).groupBy("length").agg(F.sum("n_docs").alias("n_docs"))
