@@ -65,8 +65,8 @@ def repo_key(col, host: str = "github.example.com") -> Column:
     """Lower-case 'owner/repo' for URLs on the code host (scheme optional), else NULL."""
     c = F.lower(F.btrim(_c(col)))
     host_re = host.replace(".", r"\.")
-    path = F.regexp_extract(c, rf"^(?:https?://)?(?:www\.)?{host_re}/([^?#]*)", 1)
-    on_host = c.rlike(rf"^(?:https?://)?(?:www\.)?{host_re}(?:/|$)")
+    path = F.regexp_extract(c, rf"^(?:https?://)?{host_re}/([^?#]*)", 1)
+    on_host = c.rlike(rf"^(?:https?://)?{host_re}(?:/|$)")
     segs = F.filter(F.split(path, "/"), lambda s: s != "")
     repo = F.regexp_replace(F.element_at(segs, 2), r"\.git$", "")
     return F.when(on_host & (F.size(segs) >= 2),
@@ -77,14 +77,14 @@ def is_repo_root(col, host: str = "github.example.com") -> Column:
     """True when the URL's path is exactly owner/repo (a trailing '/' allowed)."""
     c = F.lower(F.btrim(_c(col)))
     host_re = host.replace(".", r"\.")
-    return F.coalesce(c.rlike(rf"^(?:https?://)?(?:www\.)?{host_re}/[^/?#]+/[^/?#]+/?$"), F.lit(False))
+    return F.coalesce(c.rlike(rf"^(?:https?://)?{host_re}/[^/?#]+/[^/?#]+/?$"), F.lit(False))
 
 
 def scrub_controls(col) -> Column:
     """Cc characters become spaces, Cf characters go, whitespace runs collapse, ends trimmed."""
     s = F.regexp_replace(_c(col), r"\p{Cc}", " ")
     s = F.regexp_replace(s, r"\p{Cf}", "")
-    s = F.regexp_replace(s, r"\s+", " ")
+    s = F.regexp_replace(s, r"(?U)\s+", " ")
     return F.btrim(s, F.lit(" "))
 
 

@@ -384,9 +384,13 @@ def backfill_columns(target: DataFrame, source: DataFrame, columns: Sequence[str
 
 
 def surrogate_key(columns: Sequence[str], length: int = 24) -> Column:
-    """Stable id for keyless rows: SHA-256 of the colon-joined fields (NULL as ''), cut to ``length``."""
-    text = F.concat_ws(":", *[F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in columns])
-    return F.substring(F.sha2(text, 256), 1, length)
+    """Stable id for keyless rows: SHA-256 of the joined fields, cut to ``length``.
+
+    Each field is led by its length, and a NULL is written without one, so no two different rows join to the same text.
+    """
+    texts = [F.col(f"`{c}`").cast("string") for c in columns]
+    joined = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("n")) for t in texts])
+    return F.substring(F.sha2(joined, 256), 1, length)
 
 
 def mirror_increment(source: DataFrame, mirror: DataFrame | None, ts_col: str, id_cols: Sequence[str],

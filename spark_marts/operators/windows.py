@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .lineage import cut_lineage
+
 
 def capped_gaps(beats: DataFrame, user: str = "user_id", seconds: str = "seconds",
                 beat_id: str = "id", timeout: float = 120.0,
@@ -48,34 +50,17 @@ def best_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def cap_and_rescale(df: DataFrame, keys: Sequence[str], value: str, cap: float = 24.0,
-                    out: str = "credited_hours", scale: int = 4) -> DataFrame:
-    """Cap each entry, then scale a group down proportionally when its total exceeds the cap."""
-    capped = F.least(F.col(value), F.lit(cap).cast("decimal(18,6)"))
-    w = Window.partitionBy(*keys)
-    total = F.sum("_capped").over(w)
-    scaled = F.when(total > cap, F.col("_capped") * F.lit(cap) / total).otherwise(F.col("_capped"))
-    return (df.withColumn("_capped", capped.cast("decimal(18,6)"))
-            .withColumn(out, F.round(scaled, scale).cast(f"decimal(18,{scale})"))
-            .drop("_capped"))
-
-
-def share_of_total(df: DataFrame, parent_keys: Sequence[str], value: str, out: str = "share") -> DataFrame:
-    """Each row's share of its parent's total; NULL when the total is 0."""
-    total = F.sum(value).over(Window.partitionBy(*parent_keys))
-    return df.withColumn(out, F.when(total == 0, None).otherwise(
-        F.col(value).cast("double") / total.cast("double")))
-
-
 def global_position(df: DataFrame, order_col: str, out: str = "position", partitions: int | None = None) -> DataFrame:
     """1-based rank of each row by a unique ``order_col`` over the whole table, without a one-task window.
 
     Rows are range-partitioned on ``order_col``; each partition numbers its
     rows, and adds the row count of all earlier partitions, taken from a
-    per-partition count table (one row per partition, broadcast).
+    per-partition count table (one row per partition, broadcast). The ranges
+    come from a sample, so the partitioned rows are materialised once: counts
+    and ranks must see the same ranges.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, order_col).withColumn("_part", F.spark_partition_id()), "ranges")
     local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
     numbered = ranged.withColumn("_local", local)
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

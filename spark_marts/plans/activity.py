@@ -111,16 +111,17 @@ def daily_coding_activity(heartbeats: DataFrame, email_addresses: DataFrame,
 
 
 def approx_daily_active_users(heartbeats: DataFrame, zone: str = TM.REPORT_ZONE,
-                              rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct active editor users per local day (HyperLogLog++).
+                              lg_k: int = 14) -> DataFrame:
+    """Approximate distinct active editor users per local day (HyperLogLog sketch).
 
     Each day is one aggregation group with a fixed-size sketch, so a day's size
     never matters; repeated rows and the heaviest user count once by nature of
-    the sketch. ``rsd`` is the relative standard deviation of the estimate.
+    the sketch. A sketch keeps 2 to the power ``lg_k`` registers: at 14 the
+    relative standard error is about 0.7%, and small days come out exact.
     """
     beats = coding_beats(heartbeats)
     return (beats.groupBy(TM.local_date("ts", zone).alias("activity_date"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_estimate")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("active_users_estimate")))
 
 
 # ---------------------------------------------------------------- claims
@@ -144,8 +145,8 @@ def consolidate_claims(claims: DataFrame, junk_aliases=T.JUNK_ALIASES) -> DataFr
 
 
 def program_windows(programs: DataFrame) -> DataFrame:
-    """(program_name, start_at, end_at_exclusive); the program table is small and fixed-size."""
-    return F.broadcast(programs.select("program_name", "start_at", "end_at_exclusive"))
+    """(program_name, start_at, end_at_exclusive) of each program."""
+    return programs.select("program_name", "start_at", "end_at_exclusive")
 
 
 def claimed_activity_hours(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:
@@ -206,28 +207,32 @@ def fractional_headcount(logged_time: DataFrame, zone: str = TM.REPORT_ZONE) ->
     """Each logged row's share of a daily active person, within a program and across programs.
 
     ``dau`` sums to distinct people per program-day and ``dau_deduped`` to
-    distinct people per day. Rows without hours share a person equally.
+    distinct people per day. Rows without hours share a person equally. Rows
+    without a person have no share, and pass by the windows.
     """
-    rows = (_logged(logged_time)
+    every = (_logged(logged_time)
             .where(F.col("raw_hours_logged").isNotNull() & (F.col("raw_hours_logged") >= 0))
             .withColumn("activity_date", TM.local_date("activity_hour", zone))
             .withColumn("_hrs", F.col("raw_hours_logged").cast("double")))
+    known = F.col("person").isNotNull()
+    no_share = F.lit(None).cast("double")
+    nobody = every.where(~known).select("entry_id", "program_name", F.col("person").alias("user_email"), "activity_date",
+                                        no_share.alias("dau"), no_share.alias("dau_deduped"))
     # The (person, day) window goes first: the (person, day, program) window then
     # reuses its partitioning, so the table is shuffled once.
     pd_ = Window.partitionBy("person", "activity_date")
     ppd = Window.partitionBy("person", "activity_date", "program_name")
     # Spark column names are case-insensitive, so the helper names differ in letters.
-    rows = (rows.withColumn("_person_hrs", F.sum("_hrs").over(pd_))
+    rows = (every.where(known).withColumn("_person_hrs", F.sum("_hrs").over(pd_))
             .withColumn("_programs", F.size(F.collect_set("program_name").over(pd_)))
             .withColumn("_program_hrs", F.sum("_hrs").over(ppd))
             .withColumn("_rows", F.count(F.lit(1)).over(ppd)))
-    person = F.col("person").isNotNull()
-    dau = F.when(person, F.when(F.col("_program_hrs") > 0, F.col("_hrs") / F.col("_program_hrs"))
-                 .otherwise(1.0 / F.col("_rows")))
-    dedup = F.when(person, F.when(F.col("_person_hrs") > 0, F.col("_hrs") / F.col("_person_hrs"))
-                   .otherwise((1.0 / F.col("_programs")) / F.col("_rows")))
+    dau = (F.when(F.col("_program_hrs") > 0, F.col("_hrs") / F.col("_program_hrs"))
+           .otherwise(1.0 / F.col("_rows")))
+    dedup = (F.when(F.col("_person_hrs") > 0, F.col("_hrs") / F.col("_person_hrs"))
+             .otherwise((1.0 / F.col("_programs")) / F.col("_rows")))
     return rows.select("entry_id", "program_name", F.col("person").alias("user_email"), "activity_date",
-                       dau.alias("dau"), dedup.alias("dau_deduped"))
+                       dau.alias("dau"), dedup.alias("dau_deduped")).unionByName(nobody)
 
 
 def daily_active_users(logged_time: DataFrame, zone: str = TM.REPORT_ZONE) -> DataFrame:

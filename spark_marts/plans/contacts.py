@@ -56,7 +56,7 @@ def address_key(email: Column, line1: Column, line2: Column, city: Column, state
         return F.coalesce(c, F.lit(""))
     text = F.concat(part(line1), F.lit("\n"), part(line2), F.lit("\n"), part(city), F.lit(", "),
                     part(state), F.lit(" "), part(zip_code), F.lit("\n"), part(country))
-    stripped = F.regexp_replace(text, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
     missing = F.lit(False)
     for c in (email, line1, city):
         missing = missing | c.isNull() | (c == "")

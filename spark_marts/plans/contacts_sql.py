@@ -8,7 +8,7 @@ WITH t AS (
          regexp_replace(coalesce(address_line1, '') || chr(10) || coalesce(address_line2, '') || chr(10)
            || coalesce(address_city, '') || ', ' || coalesce(address_state, '') || ' '
            || coalesce(address_zip, '') || chr(10) || coalesce(address_country, ''),
-           '^\\s+|\\s+$', '', 'g') AS text, address_hash
+           '^[\\s\\x0b\\x{85}\\p{Z}]+|[\\s\\x0b\\x{85}\\p{Z}]+$', '', 'g') AS text, address_hash
   FROM audience_export)
 SELECT email,
        CASE WHEN email IS NULL OR email = '' OR address_line1 IS NULL OR address_line1 = ''
@@ -49,7 +49,7 @@ FROM q
 SCRUB_CONTACT_NOTES_SQL = """
 SELECT email,
        trim(regexp_replace(regexp_replace(regexp_replace(notes, '\\p{Cc}', ' ', 'g'), '\\p{Cf}', '', 'g'),
-                           '\\s+', ' ', 'g'), ' ') AS notes_clean
+                           '[\\s\\x0b\\x{85}\\p{Z}]+', ' ', 'g'), ' ') AS notes_clean
 FROM audience_export
 """
 

@@ -64,7 +64,7 @@ def daily_snapshot(spark: SparkSession, source_root: str, target_root: str, day:
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
     (manifest.withColumn("snapshot_date", F.lit(day.isoformat())).withColumn("run_id", F.lit(run_id))
-     .coalesce(1).write.mode("overwrite").json(f"{target_root.rstrip('/')}/_manifests/{day:%Y/%m/%d}"))
+     .repartition(1).write.mode("overwrite").json(f"{target_root.rstrip('/')}/_manifests/{day:%Y/%m/%d}"))
     return spark.read.json(f"{target_root.rstrip('/')}/_manifests/{day:%Y/%m/%d}",
                            schema="table string, filename string, row_count bigint, column_count int, "
                                   "byte_size bigint, sha256 string")

@@ -44,11 +44,12 @@ def internal_transfer_flags(txns: DataFrame) -> DataFrame:
     """Rows whose code is seen under two or more orgs are legs of an internal transfer.
 
     The distinct-org count is an aggregate per code joined back, so each code
-    is one group however many legs it has.
+    is one group however many legs it has. Rows without a code pass by the join.
     """
-    per_code = (txns.where(F.col("txn_code").isNotNull())
-                .groupBy("txn_code").agg(F.count_distinct("event_id").alias("org_count")))
-    return (txns.select("id", "txn_code").join(per_code, "txn_code", "left")
+    coded = txns.where(F.col("txn_code").isNotNull()).select("id", "txn_code", "event_id")
+    per_code = coded.groupBy("txn_code").agg(F.count_distinct("event_id").alias("org_count"))
+    without = txns.where(F.col("txn_code").isNull()).select("txn_code", "id", F.lit(0).cast("bigint").alias("org_count"))
+    return (coded.select("txn_code", "id").join(per_code, "txn_code").unionByName(without)
             .select("id", "txn_code",
                     F.coalesce("org_count", F.lit(0)).cast("bigint").alias("org_count"),
                     (F.coalesce("org_count", F.lit(0)) >= 2).alias("is_internal")))
@@ -150,7 +151,7 @@ def check_accounted_once(disbursements: DataFrame, txns: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- the org forest
 
-def org_tree_roots(orgs: DataFrame, max_depth: int = 64) -> DataFrame:
+def org_tree_roots(orgs: DataFrame) -> DataFrame:
     """Each org under its nearest live program root, with its depth below that root.
 
     Roots are live orgs of category 'program'. Descent goes from parent to
@@ -171,17 +172,15 @@ def org_tree_roots(orgs: DataFrame, max_depth: int = 64) -> DataFrame:
                                         F.lit(0).alias("depth"))
     level = cut_lineage(level, "org_tree_level")
     levels = [level]
-    for depth in range(1, max_depth + 1):
+    while True:
         nxt = (level.select("root_id", F.col("org_id").alias("_parent"))
                .join(children, "_parent")
-               .select("root_id", "org_id", F.lit(depth).alias("depth")))
+               .select("root_id", "org_id", F.lit(len(levels)).alias("depth")))
         nxt = cut_lineage(nxt, "org_tree_level")
         if nxt.isEmpty():
             break
         levels.append(nxt)
         level = nxt
-    else:
-        raise RuntimeError(f"org forest deeper than {max_depth} levels")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -440,8 +439,8 @@ def monthly_finances(txns: DataFrame, gifts: DataFrame, year: int | None = None)
     Revenue sources: fees ('fiscal_fee' rows), received gifts from the gift
     list, and every other main-ledger inflow. Expenses are every other
     main-ledger outflow. Transfer legs ('TXN-500-...') move money between
-    orgs and are neither. A ledger row whose code a gift carries is counted
-    once, as that gift. Gifts not yet received count under the month they
+    orgs and are neither. A ledger row whose code a received gift carries is
+    counted once, as that gift. Gifts not yet received count under the month they
     were pledged as ``revenue_awaiting_receipt`` and never reach the net; a
     month holding only pledges keeps its row. ``gifts`` has ``txn_code``
     (nullable), ``amount_cents``, ``received_on`` and ``pledged_on`` dates.
@@ -453,7 +452,7 @@ def monthly_finances(txns: DataFrame, gifts: DataFrame, year: int | None = None)
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
-    gift_codes = gifts.where(F.col("txn_code").isNotNull()).select("txn_code").distinct()
+    gift_codes = gifts.where(F.col("txn_code").isNotNull() & F.col("received_on").isNotNull()).select("txn_code").distinct()
     ledger = (main_ledger(txns)
               .where(F.col("date").isNotNull()
                      & ~F.coalesce(F.col("txn_code").startswith(TRANSFER_CODE_PREFIX), F.lit(False)))

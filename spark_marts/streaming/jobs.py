@@ -5,11 +5,11 @@ order, ``files_per_trigger`` files per micro-batch. Each job writes to an
 output folder and records its progress in a checkpoint folder; starting it
 again with the same folders resumes exactly where it stopped.
 
-Jobs whose output stays append-only use Spark's own stateful operators
-(watermarked de-duplication). Jobs that must revise earlier output (a late
-heartbeat changes the gap of the user's next beat, a newer record replaces
-an older one) use ``foreachBatch`` and rewrite only the partitions the batch
-touches. Those writes are idempotent: replaying a batch after a failure
+Rows may arrive any time after their event, so no job drops what comes behind
+a watermark. Each batch is compared with the partitions that it touches, and
+only those are appended to or, where earlier output must be revised, rewritten
+(a late heartbeat changes the gap of the user's next beat, a newer record
+replaces an older one). The writes are idempotent: replaying a batch after a failure
 writes the same partitions with the same rows.
 """
 
@@ -68,18 +68,24 @@ def _values(df: DataFrame, col: str) -> list:
 # ------------------------------------------------------------- landing rows
 
 
-def land_unique(stream: DataFrame, key: str, event_col: str, out: str, checkpoint: str,
-                max_delay: str = "7 days") -> DataStreamWriter:
-    """Append each distinct ``key`` once to ``out``.
+def land_unique(stream: DataFrame, key: str, event_col: str, out: str, checkpoint: str) -> DataStreamWriter:
+    """Append each distinct ``key`` once to ``out``, however late its first row or a copy arrives.
 
-    Copies of a row share its ``event_col`` value, so de-duplicating on
-    (key, event column) under a watermark is exact while keeping state only
-    for the last ``max_delay`` of event time: a copy arriving later than that
-    is behind the watermark and is dropped, which is what a copy should be.
+    Copies of a row share its ``event_col`` value, so they fall on one
+    ``landed_day``, by which ``out`` is partitioned. A batch is compared only
+    with the ids landed on its own days. A replayed batch finds what it had
+    written and adds the rest.
     """
-    deduped = stream.withWatermark(event_col, max_delay).dropDuplicates([key, event_col])
-    return (deduped.writeStream.format("parquet").outputMode("append")
-            .option("path", out).option("checkpointLocation", checkpoint))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.dropDuplicates([key]).withColumn("landed_day", F.to_date(event_col))
+        if table_exists(spark, out):
+            days = fresh.select("landed_day").distinct()
+            landed = spark.read.parquet(out).select("landed_day", key).join(days, "landed_day", "left_semi")
+            fresh = cut_lineage(fresh.join(landed.select(key), key, "left_anti"), "landing")
+        fresh.write.mode("append").partitionBy("landed_day").parquet(out)
+
+    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
 
 
 def insert_new(stream: DataFrame, key: str, order_col: str, out: str, checkpoint: str) -> DataStreamWriter:
@@ -201,9 +207,10 @@ def capped_gaps(stream: DataFrame, out: str, state: str, checkpoint: str,
 
     ``out`` holds one row per beat id, partitioned by the UTC day of the
     beat. ``state`` holds, per user and day, the day's last beat second. A
-    batch's new beats (ids not yet landed) affect the days they fall on and,
-    for each user, the next day on which that user has beats (its first gap
-    may shrink). Only those days are recomputed, from the landed beats of
+    batch's beats affect the days they fall on and, for each user, the next
+    day on which that user has beats (its first gap may shrink). Those days
+    are recomputed also if all beats have landed before: a batch that failed
+    between two writes is thereby finished when it is replayed. Only those days are recomputed, from the landed beats of
     those days plus each user's carried last beat of the previous active day,
     and their partitions rewritten. A beat arriving years late touches two
     days, not the table. ``hourly_out``, when given, receives the hourly
@@ -214,32 +221,30 @@ def capped_gaps(stream: DataFrame, out: str, state: str, checkpoint: str,
         new = (coding_beats(batch).select("id", "user_id", "seconds", "ts", "project")
                .dropDuplicates(["id"]).withColumn("beat_day", TM.utc_date("ts")))
         new = cut_lineage(new, "gaps-batch")
-        new_days = _values(new, "beat_day")
-        if not new_days:
+        if new.isEmpty():
             return
+        new_user_days = new.select("user_id", "beat_day").distinct()
         have_out, summary_path = table_exists(spark, out), f"{state}/user_days"
         if have_out:
-            landed_ids = spark.read.parquet(out).where(F.col("beat_day").isin(new_days)).select("id")
+            landed_ids = spark.read.parquet(out).join(
+                new_user_days.select("beat_day").distinct(), "beat_day", "left_semi").select("id")
             new = cut_lineage(new.join(landed_ids, "id", "left_anti"), "gaps-new")
         summary = (spark.read.parquet(summary_path) if table_exists(spark, summary_path)
                    else spark.createDataFrame([], "user_id bigint, last_seconds double, beat_day date"))
-        new_user_days = new.select("user_id", "beat_day").distinct()
         nxt = (new_user_days.alias("n")
                .join(summary.alias("s"), (F.col("n.user_id") == F.col("s.user_id"))
                      & (F.col("s.beat_day") > F.col("n.beat_day")))
                .groupBy("n.user_id", "n.beat_day").agg(F.min("s.beat_day").alias("next_day")))
-        days = sorted(set(_values(new_user_days, "beat_day")) | set(_values(nxt, "next_day")))
-        if not days:
-            return
+        days = cut_lineage(new_user_days.select("beat_day").union(nxt.select("next_day")).distinct(), "gaps-touched")
 
         cols = ["id", "user_id", "seconds", "ts", "project", "beat_day"]
         beats = new
         if have_out:
-            beats = spark.read.parquet(out).where(F.col("beat_day").isin(days)).select(*cols).unionByName(new)
+            beats = spark.read.parquet(out).join(days, "beat_day", "left_semi").select(*cols).unionByName(new)
         beats = cut_lineage(beats, "gaps-days")
         fresh = beats.groupBy("user_id", "beat_day").agg(F.max("seconds").alias("last_seconds"))
         users = beats.select("user_id").distinct()
-        per_user_days = (summary.where(~F.col("beat_day").isin(days)).join(users, "user_id", "left_semi")
+        per_user_days = (summary.join(days, "beat_day", "left_anti").join(users, "user_id", "left_semi")
                          .unionByName(fresh))
         wu = Window.partitionBy("user_id").orderBy("beat_day")
         carry = per_user_days.withColumn("carry", F.lag("last_seconds").over(wu)).select(

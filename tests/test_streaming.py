@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from spark_marts.plans import activity
 from spark_marts.session import new_run_dir
 from spark_marts.streaming import jobs as J
@@ -72,3 +74,37 @@ def test_landing_keeps_each_id_once(spark):
     J.run_until_drained(J.land_unique(J.read_stream(spark, source, schema), "id", "created_at", out, ckpt))
     ids = [r["id"] for r in spark.read.parquet(out).select("id").collect()]
     assert sorted(ids) == sorted({r[0] for b in BATCHES for r in b})
+
+
+def test_a_failed_hourly_write_is_made_good_after_a_restart(spark, monkeypatch):
+    source = _source(spark)
+    out, hourly, state, ckpt = (new_run_dir(spark, name) for name in ("t-gaps", "t-hourly", "t-state", "t-ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    write, failed = J._overwrite_partitions, []
+
+    def fail_once(df, path, partition_by):
+        if path == hourly and not failed:
+            failed.append(path)
+            raise OSError("no space left")
+        write(df, path, partition_by)
+
+    monkeypatch.setattr(J, "_overwrite_partitions", fail_once)
+
+    def writer():
+        return J.capped_gaps(J.read_stream(spark, source, schema), out, state, ckpt, hourly_out=hourly)
+    with pytest.raises(Exception, match="no space left"):
+        J.run_until_drained(writer())
+    J.run_until_drained(writer())
+    everything = spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
+    no_emails = spark.createDataFrame([], "user_id bigint, email string, id bigint")
+    want = activity.hourly_project_activity(everything, no_emails).select("editor_user_id", "project_name", "activity_time", "coding_hours")
+    assert sorted(map(tuple, spark.read.parquet(hourly).drop("beat_day").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_an_id_that_first_arrives_a_month_late_is_landed_once(spark, monkeypatch):
+    late = [_beat(20, 1, T0, -30), _beat(1, 1, T0, 0)]
+    monkeypatch.setitem(globals(), "BATCHES", [*BATCHES, late, late])
+    source, out, ckpt = _source(spark), new_run_dir(spark, "t-landed"), new_run_dir(spark, "t-ckpt")
+    schema = spark.createDataFrame([], SCHEMA).schema
+    J.run_until_drained(J.land_unique(J.read_stream(spark, source, schema), "id", "created_at", out, ckpt))
+    assert sorted(r["id"] for r in spark.read.parquet(out).select("id").collect()) == [*range(1, 10), 20]

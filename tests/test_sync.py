@@ -16,7 +16,7 @@ from spark_marts.plans import sync as P
 from spark_marts.plans import sync_sql
 from spark_marts.session import new_run_dir
 
-from conftest import assert_same_as_sql, duck
+from sql_rows import assert_same_as_sql, duck
 
 SCHEMA = "id bigint, name string, amount int"
 SOURCE = [(1, "a", 10), (2, "b", None), (3, "", 30), (4, None, 40), (6, "f", 60)]

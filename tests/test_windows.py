@@ -15,6 +15,14 @@ def test_global_position_is_the_rank(spark):
     assert got == {v: k + 1 for k, v in enumerate(sorted(ids))}
 
 
+def test_global_position_over_files_whose_rows_are_only_sampled(spark, tmp_path):
+    n = 300_000
+    spark.range(n).selectExpr("id * 7919 % 1000003 AS id").repartition(9).write.parquet(f"{tmp_path}/ids")
+    ranked = global_position(spark.read.parquet(f"{tmp_path}/ids"), "id", partitions=16)
+    follows = "position = 1 + lag(position) OVER (ORDER BY id)"
+    assert ranked.selectExpr("id", "position", f"coalesce({follows}, position = 1) AS good").where("good").count() == n
+
+
 def test_exact_median_matches_statistics(spark):
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]
