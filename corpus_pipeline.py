@@ -26,9 +26,9 @@ def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def drop_poor_quality(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Leave out documents that the quality rules reject. Repeated rows share one verdict; null and empty texts are rejected."""
-    measured = written(quality.measures(documents, [row_key().alias("key")], F.col("text")), "measures")
-    return without(documents, quality.judged(measured).where(quality.too_poor() | ~F.col("accepted")))
+    """Leave out documents that the quality rules reject; null and empty texts are rejected."""
+    measured = written(quality.measures(documents, [F.struct("*").alias("row")], F.col("text")), "measures")
+    return quality.judged(measured).where(~quality.too_poor() & F.col("accepted")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
@@ -50,13 +50,9 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' words come near their target weights. Of repeated rows, the copies add up."""
-    taken = mixing.copies(documents, [row_key()], F.col("source"), count_words(F.col("text")))
-    counts = written(taken.groupBy(F.col("key0").alias("_key")).agg(F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("_rows")).where("_copies > 0"), "copies")
-    keyed = documents.withColumn("_key", row_key())
-    repeated = keyed.join(counts.where("_rows > 1"), "_key").dropDuplicates(["_key"])
-    both = keyed.join(counts.where("_rows = 1"), "_key").union(repeated)
-    return both.select(*documents.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    """Repeat or leave out documents so that the sources' words come near their target weights."""
+    taken = mixing.copies(documents, [F.col("doc_id"), F.xxhash64("text")], F.col("source"), count_words(F.col("text"))).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def deal_to_shards(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:

@@ -46,37 +46,37 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most:
                          F.when(common.isNull(), F.col("limit")).otherwise(F.least(common * F.col("weight"), F.col("limit"))).alias("target"))
 
 
-def copies(documents: DataFrame, key: list[Column], source: Column, size: Column,
+def copies(documents: DataFrame, order: list[Column], source: Column, size: Column,
            weights: Sequence[float] = (1, 2, 3), most: float = 3, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: the rows' key as ``key0`` .., ``source``, ``size``, ``source_size``, ``target``, ``copies``.
+    """How often the mix takes each row of ``documents``: ``row`` (all its columns), ``size``, ``source_size``, ``target``, ``copies``.
 
-    A document is taken at most ``most`` times, rounded up. The result depends on the rows and the seed alone.
-    Nulls are ordinary values of source and key; rows that are equal in key, source and size
-    are interchangeable.
+    A document is taken at most ``most`` times, rounded up. The result depends on the rows and the seed alone: ``order``
+    gives the values that tell rows of one source and size apart. Nulls are ordinary values of source and order;
+    rows that are equal in all of these are interchangeable.
 
     A source may hold any share of the rows. It is cut into groups of similar size, each group by hash, and
-    rows are numbered inside those; a small table of group sizes gives each group's start.
+    rows are numbered inside those; a small table of group sizes gives each group's start. Rows are moved once.
     """
-    names = [f"key{i}" for i in range(len(key))]
-    rows = written(documents.select(*[k.alias(n) for k, n in zip(key, names, strict=True)], source.alias("source"), size.alias("size")), "sizes")
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = written(source_targets(totals, weights, most), "targets")
-    placed = rows.withColumn("class", F.floor(F.log2(F.col("size") + 1) * 8)).withColumn(
-        "bucket", F.pmod(F.xxhash64(*names, F.lit(seed)), F.lit(BUCKETS)))
+    placed = documents.select(
+        F.struct("*").alias("row"), F.struct(*order).alias("order"), source.alias("source"), size.alias("size"),
+        F.pmod(F.xxhash64(*order, F.lit(seed)), F.lit(BUCKETS)).alias("bucket")).withColumn("class", F.floor(F.log2(F.col("size") + 1) * 8))
     group = ["source", "class", "bucket"]
-    counts = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    starts = counts.withColumn("start", F.sum("n").over(Window.partitionBy("source").orderBy("class", "bucket")) - F.col("n"))
-    inside = F.row_number().over(Window.partitionBy(*group).orderBy("size", *names))
+    counts = written(placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "groups")
+    targets = source_targets(counts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
+    start = F.sum("n").over(Window.partitionBy("source").orderBy("class", "bucket")) - F.col("n")
+    starts, targets = counts.withColumn("start", start).alias("s"), targets.alias("t")
+    known = written(starts.join(targets, F.col("s.source").eqNullSafe(F.col("t.source"))).select("s.source", "class", "bucket", "start", "source_size", "target"), "starts")
+
+    ranked = placed.withColumn("inside", F.row_number().over(Window.partitionBy(*group).orderBy("size", "order"))).alias("a")
+    same = F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.class") == F.col("b.class")) & (F.col("a.bucket") == F.col("b.bucket"))
+    joined = ranked.join(known.alias("b"), same).select("a.*", "source_size", "target", (F.col("start") + F.col("inside")).alias("rank"))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(OFFSETS)) / OFFSETS
-    ranked = placed.withColumn("inside", inside).alias("a").join(
-        starts.alias("b"), (F.col("a.source").eqNullSafe(F.col("b.source"))) & (F.col("a.class") == F.col("b.class")) & (F.col("a.bucket") == F.col("b.bucket"))
-    ).select("a.*", (F.col("b.start") + F.col("a.inside")).alias("rank"))
-    joined = ranked.alias("a").join(targets.alias("t"), F.col("a.source").eqNullSafe(F.col("t.source"))).select("a.*", "t.source_size", "t.target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     taken = F.floor(offset + rate * F.col("rank")) - F.floor(offset + rate * (F.col("rank") - 1))
-    return joined.select(*names, "source", "size", "source_size", "target", taken.cast("int").alias("copies"))
+    return joined.select("row", "size", "source_size", "target", taken.cast("int").alias("copies"))
 
 
 def document_copies(documents: DataFrame, weights: Sequence[float] = (1, 2, 3), most: float = 3, seed: int = 0) -> DataFrame:
-    """``copies`` for a table with ``doc_id``, ``text`` and ``source``, measured in words; null texts have 0."""
-    return copies(documents, [F.col("doc_id")], F.col("source"), count_words(F.col("text")), weights, most, seed).withColumnRenamed("key0", "doc_id")
+    """``copies`` per ``doc_id`` for a table that has also ``text`` and ``source``, measured in words; null texts have 0."""
+    sized = written(documents.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    return copies(sized, [F.col("doc_id")], F.col("source"), F.col("size"), weights, most, seed).select("row.doc_id", "row.source", "size", "source_size", "target", "copies")
