@@ -19,7 +19,7 @@ def test_a_chain_of_a_hundred_orgs_hangs_from_its_program(spark):
 
 def test_small_days_are_counted_exactly_within_one(spark):
     beats = spark.range(40_000).selectExpr(
-        "id", "id * 31 AS user_id", "1780000000D + floor(id / 100) * 86400 AS time", "'coding' AS category", "'p' AS project", "'py' AS language", "'a' AS entity, true AS is_write, 1 AS lineno, timestamp'2026-06-01' AS created_at")
+        "id", "id * 31 AS user_id", "1780000000D + floor(id / 100) * 86400 AS time", "'coding' AS category", "'p' AS project", "'py' AS language", "'ed' AS editor", "'a' AS entity")
     assert activity.approx_daily_active_users(beats).where("abs(active_users_estimate - 100) > 1").count() == 0
 
 
