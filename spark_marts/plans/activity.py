@@ -149,8 +149,8 @@ def program_windows(programs: DataFrame) -> DataFrame:
     return programs.select("program_name", "start_at", "end_at_exclusive")
 
 
-def claimed_activity_hours(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:
-    """Hourly activity credited to every program whose claim covers it, inside the program window.
+def claimed_activity(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:
+    """Hourly activity with every claim that covers it inside the program's window: adds ``program_name``, ``user_email``, ``alias`` and ``code_url``.
 
     Every matching claim gives a row; this is an interval join, not a nearest match.
     """
@@ -158,16 +158,19 @@ def claimed_activity_hours(hourly: DataFrame, claims: DataFrame, programs: DataF
                 .withColumn("user_email", T.normalize_email("first_email"))
                 .withColumn("alias", T.alias_key("project_name")))
     claimed = (consolidate_claims(claims)
-               .select("program_name", "user_email", F.col("editor_alias").alias("alias"),
+               .select("program_name", "user_email", F.col("editor_alias").alias("alias"), "code_url",
                        F.date_trunc("hour", "claim_start_ts").alias("claim_hour"))
                .join(program_windows(programs), "program_name"))
     t = F.col("activity_time")
     return (activity.join(claimed, ["user_email", "alias"])
             .where((F.col("claim_hour").isNull() | (t >= F.col("claim_hour")))
                    & (t >= F.col("start_at"))
-                   & (F.col("end_at_exclusive").isNull() | (t < F.col("end_at_exclusive"))))
-            .select("program_name", "user_email", "editor_user_id", "project_name",
-                    "activity_time", "coding_hours"))
+                   & (F.col("end_at_exclusive").isNull() | (t < F.col("end_at_exclusive")))))
+
+
+def claimed_activity_hours(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:
+    """Hourly activity credited to every program whose claim covers it, inside the program window."""
+    return claimed_activity(hourly, claims, programs).select("program_name", "user_email", "editor_user_id", "project_name", "activity_time", "coding_hours")
 
 
 # ---------------------------------------------------------------- logged time
@@ -203,6 +206,24 @@ def spread_daily_totals(logged_time: DataFrame) -> DataFrame:
                     F.round(F.col("raw_hours_logged") / F.lit(24), 6).cast("decimal(18,6)").alias("hours")))
 
 
+def headcount_shares(rows: DataFrame) -> DataFrame:
+    """Add ``dau`` and ``dau_deduped`` to rows with ``person``, ``activity_date``, ``program_name`` and hours ``_hrs``; no person is null."""
+    # The (person, day) window goes first: the (person, day, program) window then
+    # reuses its partitioning, so the table is shuffled once.
+    pd_ = Window.partitionBy("person", "activity_date")
+    ppd = Window.partitionBy("person", "activity_date", "program_name")
+    # Spark column names are case-insensitive, so the helper names differ in letters.
+    rows = (rows.withColumn("_person_hrs", F.sum("_hrs").over(pd_))
+            .withColumn("_programs", F.size(F.collect_set("program_name").over(pd_)))
+            .withColumn("_program_hrs", F.sum("_hrs").over(ppd))
+            .withColumn("_rows", F.count(F.lit(1)).over(ppd)))
+    dau = (F.when(F.col("_program_hrs") > 0, F.col("_hrs") / F.col("_program_hrs"))
+           .otherwise(1.0 / F.col("_rows")))
+    dedup = (F.when(F.col("_person_hrs") > 0, F.col("_hrs") / F.col("_person_hrs"))
+             .otherwise((1.0 / F.col("_programs")) / F.col("_rows")))
+    return rows.withColumn("dau", dau).withColumn("dau_deduped", dedup).drop("_person_hrs", "_programs", "_program_hrs", "_rows")
+
+
 def fractional_headcount(logged_time: DataFrame, zone: str = TM.REPORT_ZONE) -> DataFrame:
     """Each logged row's share of a daily active person, within a program and across programs.
 
@@ -218,21 +239,8 @@ def fractional_headcount(logged_time: DataFrame, zone: str = TM.REPORT_ZONE) ->
     no_share = F.lit(None).cast("double")
     nobody = every.where(~known).select("entry_id", "program_name", F.col("person").alias("user_email"), "activity_date",
                                         no_share.alias("dau"), no_share.alias("dau_deduped"))
-    # The (person, day) window goes first: the (person, day, program) window then
-    # reuses its partitioning, so the table is shuffled once.
-    pd_ = Window.partitionBy("person", "activity_date")
-    ppd = Window.partitionBy("person", "activity_date", "program_name")
-    # Spark column names are case-insensitive, so the helper names differ in letters.
-    rows = (every.where(known).withColumn("_person_hrs", F.sum("_hrs").over(pd_))
-            .withColumn("_programs", F.size(F.collect_set("program_name").over(pd_)))
-            .withColumn("_program_hrs", F.sum("_hrs").over(ppd))
-            .withColumn("_rows", F.count(F.lit(1)).over(ppd)))
-    dau = (F.when(F.col("_program_hrs") > 0, F.col("_hrs") / F.col("_program_hrs"))
-           .otherwise(1.0 / F.col("_rows")))
-    dedup = (F.when(F.col("_person_hrs") > 0, F.col("_hrs") / F.col("_person_hrs"))
-             .otherwise((1.0 / F.col("_programs")) / F.col("_rows")))
-    return rows.select("entry_id", "program_name", F.col("person").alias("user_email"), "activity_date",
-                       dau.alias("dau"), dedup.alias("dau_deduped")).unionByName(nobody)
+    rows = headcount_shares(every.where(known))
+    return rows.select("entry_id", "program_name", F.col("person").alias("user_email"), "activity_date", "dau", "dau_deduped").unionByName(nobody)
 
 
 def daily_active_users(logged_time: DataFrame, zone: str = TM.REPORT_ZONE) -> DataFrame:
