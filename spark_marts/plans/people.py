@@ -174,8 +174,48 @@ def referral_score(programs: DataFrame, contacts: DataFrame, claimed: DataFrame,
         "program_id", "program_name", F.coalesce("people", F.lit(0)).alias("people"), F.round(F.coalesce("_hours", F.lit(0.0)) / MAX_REFERRAL_HOURS, 2).alias("score"))
 
 
+# ---------------------------------------------------------------- directory
+
+ROLES = {"Member": "member", "Teacher": "educator", "Parent": "guardian"}
+COUNTRIES = {"AU": "Australia", "BR": "Brazil", "CA": "Canada", "DE": "Germany", "FR": "France", "GB": "United Kingdom",
+             "IN": "India", "JP": "Japan", "NG": "Nigeria", "PH": "Philippines", "US": "United States"}
+
+
+def decoded(code: Column, labels: dict[str, str], default: str) -> Column:
+    """The label of a code, or ``default`` for unknown, blank and null codes."""
+    return F.coalesce(F.try_element_at(F.create_map(*[F.lit(x) for pair in labels.items() for x in pair]), F.trim(code)), F.lit(default))
+
+
+def decode_dimensions(contacts: DataFrame) -> DataFrame:
+    """Contacts with readable role and country in place of the export's codes."""
+    return contacts.select("email", F.col("user_id").alias("list_id"), decoded(F.col("user_group"), ROLES, "unknown").alias("role"),
+                           decoded(F.upper("address_country"), COUNTRIES, "elsewhere or unknown").alias("country"))
+
+
+def member_directory(contacts: DataFrame, email_addresses: DataFrame) -> DataFrame:
+    """One row per mailing-list user id: newest email, role and subscription, and when the person was first seen.
+
+    First seen is the earliest of joining the list, signing up, attending a workshop and creating an editor account.
+    """
+    dates = [TM.parse_iso_temporal(F.col(c)) for c in ("created_at", "signed_up_at", "workshop_attended_at")]
+    rows = contacts.where(F.trim("user_id") != "").select(F.col("user_id").alias("list_id"), F.struct(
+        TM.parse_iso_temporal(F.col("updated_at")).alias("at"), "email", decoded(F.col("user_group"), ROLES, "unknown").alias("role"),
+        F.coalesce(F.lower(F.trim("subscribed")) == "true", F.lit(False)).alias("subscribed")).alias("newest"), F.least(*dates).alias("seen"))
+    members = rows.groupBy("list_id").agg(F.max("newest").alias("newest"), F.min("seen").alias("seen")).withColumn("account_id", _account_id(F.col("list_id")))
+    accounts = email_addresses.groupBy(F.col("user_id").alias("account_id")).agg(F.min("created_at").alias("opened"))
+    return members.join(accounts, "account_id", "left").select("list_id", "newest.email", "newest.role", "newest.subscribed", F.least("seen", "opened").alias("first_seen_at"))
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
+def decode_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
+    return decode_dimensions(read_table(spark, root, "audience_export"))
+
+
+def member_directory_job(spark: SparkSession, root: str) -> DataFrame:
+    return member_directory(read_table(spark, root, "audience_export"), read_table(spark, root, "email_addresses"))
+
+
 def _events(spark: SparkSession, root: str) -> DataFrame:
     return unified_events(*[read_table(spark, root, t) for t in ("audience_export", "email_addresses", "program_claims")])
 

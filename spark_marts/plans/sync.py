@@ -168,3 +168,30 @@ def repair_heartbeats(spark: SparkSession, root: str) -> dict[str, object]:
     path = new_run_dir(spark, "heartbeats-repaired")
     report = rewrite_without_repeats(read_table(spark, root, "heartbeats"), ["id"], path)
     return {"path": path, **report}
+
+
+# ---------------------------------------------------------------- changes per day
+
+def day_fingerprints(df: DataFrame, day: str = "date", key: str = "id") -> DataFrame:
+    """(``day``, ``key``, ``prints``): sorted fingerprints of the rows with that day and key, normally one."""
+    hashed = df.select(F.col(day).alias("day"), F.col(key), S.row_hash(df).alias("h"))
+    return hashed.groupBy("day", key).agg(F.sort_array(F.collect_list("h")).alias("prints"))
+
+
+def fingerprint_changes(current: DataFrame, previous: DataFrame, key: str = "id") -> DataFrame:
+    """Keys per day that were inserted, updated or deleted between two results of ``day_fingerprints``.
+
+    A row that moved to another day is deleted on its old day and inserted on the new one, so a copy kept by day
+    has only the listed days to rewrite.
+    """
+    new, old = current.alias("new"), previous.alias("old")
+    same = F.col("new.day").eqNullSafe(F.col("old.day")) & (F.col(f"new.{key}") == F.col(f"old.{key}"))
+    change = F.when(F.col("old.prints").isNull(), "insert").when(F.col("new.prints").isNull(), "delete").when(F.col("new.prints") != F.col("old.prints"), "update")
+    return (new.join(old, same, "full").select(F.coalesce("new.day", "old.day").alias("day"), F.coalesce(f"new.{key}", f"old.{key}").alias(key), change.alias("change"))
+            .where("change IS NOT NULL"))
+
+
+def ledger_fingerprint_changes_job(spark: SparkSession, root: str, previous: DataFrame, path: str | None = None) -> DataFrame:
+    """Changes of the ledger since the fingerprints ``previous``; the current ones are kept at ``path`` for the next run."""
+    kept = replace_table(day_fingerprints(read_table(spark, root, "bank_transactions")), path or new_run_dir(spark, "ledger-fingerprints"))
+    return fingerprint_changes(spark.read.parquet(kept), previous)
