@@ -55,21 +55,22 @@ def copies(documents: DataFrame, order: list[Column], source: Column, size: Colu
     rows that are equal in all of these are interchangeable.
 
     A source may hold any share of the rows. It is cut into groups of similar size, each group by hash, and
-    rows are numbered inside those; a small table of group sizes gives each group's start. Rows are moved once.
+    rows are numbered inside those; a small table of group sizes gives each group's start. Rows are moved once:
+    numbering and join use the same columns, none of them null, so that the join finds the rows in place.
     """
     placed = documents.select(
         F.struct("*").alias("row"), F.struct(*order).alias("order"), source.alias("source"), size.alias("size"),
+        F.coalesce(F.concat(F.lit("="), source), F.lit("")).alias("source_key"),
         F.pmod(F.xxhash64(*order, F.lit(seed)), F.lit(BUCKETS)).alias("bucket")).withColumn("class", F.floor(F.log2(F.col("size") + 1) * 8))
-    group = ["source", "class", "bucket"]
-    counts = written(placed.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "groups")
+    group = ["source_key", "class", "bucket"]
+    counts = written(placed.groupBy("source", *group).agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("words")), "groups")
     targets = source_targets(counts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
     start = F.sum("n").over(Window.partitionBy("source").orderBy("class", "bucket")) - F.col("n")
     starts, targets = counts.withColumn("start", start).alias("s"), targets.alias("t")
-    known = written(starts.join(targets, F.col("s.source").eqNullSafe(F.col("t.source"))).select("s.source", "class", "bucket", "start", "source_size", "target"), "starts")
+    known = written(starts.join(targets, F.col("s.source").eqNullSafe(F.col("t.source"))).select(*group, "start", "source_size", "target"), "starts")
 
-    ranked = placed.withColumn("inside", F.row_number().over(Window.partitionBy(*group).orderBy("size", "order"))).alias("a")
-    same = F.col("a.source").eqNullSafe(F.col("b.source")) & (F.col("a.class") == F.col("b.class")) & (F.col("a.bucket") == F.col("b.bucket"))
-    joined = ranked.join(known.alias("b"), same).select("a.*", "source_size", "target", (F.col("start") + F.col("inside")).alias("rank"))
+    ranked = placed.withColumn("inside", F.row_number().over(Window.partitionBy(*group).orderBy("size", "order")))
+    joined = ranked.join(known, group).withColumn("rank", F.col("start") + F.col("inside"))
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(OFFSETS)) / OFFSETS
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     taken = F.floor(offset + rate * F.col("rank")) - F.floor(offset + rate * (F.col("rank") - 1))
