@@ -1,222 +1,236 @@
 """Language-model scores of documents from a weighted backoff automaton.
 
-The model is learnt from the corpus itself. Word runs (n-grams) are counted over all training
-documents and kept if they make up at least ``FLOOR`` of all tokens; so however large the
-corpus is, no more than 1 / FLOOR runs of each length are kept, and the automaton fits in a task. Kept
-runs become states. An arc for a word carries its smoothed log-probability in that context; where a state
-has no arc for a word, its failure arc leads to the next shorter context at the cost of a backoff weight. A document is
-scored in one pass from left to right.
-
-Words too rare for the automaton keep their exact corpus counts. These stay in a table and
-are joined to the rare words of each document.
+The model is learnt from the corpus itself and holds every word run (n-gram) of the training documents, however
+large the corpus is. Contexts are its states. An arc for a word carries its smoothed log-probability in that context;
+where a state has no arc for a word, its failure arc leads to the next shorter context at the cost of a backoff weight.
+
+No task could hold all of it. So texts are dealt into blocks, and each block is scored by the part of the automaton that
+its own runs touch. Blocks send their runs, as 64-bit hashes with counts, to where the same runs of all blocks
+are summed, and get the sums back. A text's last words alone decide its state, so all steps of a block are taken at once.
+Among a billion different runs, the chance that any two share a hash is about 3 %.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import small_batches, written
 from .words import utf8, word_blocks
 
-FLOOR = 1e-6
 ORDER = 3
 DISCOUNT = 0.75
-#: Ends each text, and stands before its first word. No word holds white space.
+#: Ends each text, and stands before its first word. No word holds white space. Its number is 0 in each block.
 END = b"\n"
-FLUSH = 300_000
+#: Tokens of a block, unless a single text has more, and tokens of the corpus for each part that runs are dealt to.
+BLOCK_TOKENS = 2_000_000
+PART_TOKENS = 1_000_000
+MIX = np.uint64(0x9E3779B97F4A7C15)
+SENT = "level int, part long, block long, hashes binary, amounts binary"
+SUMS = "level int, part long, block long, sums binary, first binary, fresh long"
 
 
 @dataclass(frozen=True)
-class Grams:
-    """Kept runs of one length: ``keys`` (place of the run without its last word << 32 | last word) in order, and counts.
+class Runs:
+    """The different runs of one length in a block: their hashes, and the ``context`` of each as a place among the runs one word shorter.
 
-    A run's place is its index plus 1; for single words, it is the word's number.
+    ``at`` has the place of the run that ends at each token, -1 where the text is too short for one.
     """
-    keys: np.ndarray
-    counts: np.ndarray
+    hashes: np.ndarray
+    context: np.ndarray
+    at: np.ndarray
 
-    def places(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, 0 where it isn't kept."""
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at + 1, 0)
 
+def blocks(rows: DataFrame) -> DataFrame:
+    """Texts (``key``, ``held_out``, ``text``) as blocks of numbered words. A-Z are lower-cased.
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """Occurrences of each word, with ``END`` once per text: (``word`` binary, ``n``). A-Z are lower-cased."""
+    ``codes`` has the numbers of all texts, each closed by 0; ``words`` the hash of each number's word.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in utf8(batch.column(0)):
-                for words in word_blocks((text or b"").lower()):
-                    counts.update(words)
-                    if len(counts) >= FLUSH:
-                        yield _counted(counts)
-                        counts.clear()
-                counts[END] += 1
-        yield _counted(counts)
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+        number, held, sizes, codes, tokens, made = {END: 0}, [], [], [], 0, 0
+
+        def block() -> pa.RecordBatch:
+            flat = np.concatenate(codes)
+            words = np.array([xxhash.xxh64_intdigest(w) for w in number], np.uint64)
+            out = np.concatenate([h.column(1).to_numpy(zero_copy_only=False) for h in held])
+            keys = pa.concat_arrays([h.column(0) for h in held])
+            ends = pa.array([0, len(keys)], pa.int32())
+            return pa.RecordBatch.from_arrays([
+                pa.array([TaskContext.get().partitionId() << 32 | made], pa.int64()), pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, pa.array(out)),
+                pa.ListArray.from_arrays(ends, pa.array(sizes, pa.int64())), pa.array([flat.view(np.uint16).reshape(-1, 2).T.tobytes()], pa.binary()),
+                pa.array([words.tobytes()], pa.binary()), pa.array([int(np.array(sizes)[~out].sum())], pa.int64())],
+                names=["block", "keys", "held_out", "sizes", "codes", "words", "train_tokens"])
 
-def _counted(counts: Counter[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
-
-
-def encoded(rows: DataFrame, vocabulary: list[bytes]) -> DataFrame:
-    """Texts as numbers: ``codes`` (1 for the first word of ``vocabulary``, 0 for words outside it) and ``rare``, the counts of the latter."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {word: i for i, word in enumerate(vocabulary, 1)}.get
         for batch in batches:
-            codes, rare, sizes = [], [], [0]
-            for text in utf8(batch.column(batch.num_columns - 1)):
-                own, outside = [], Counter()
+            start = 0
+            for i, text in enumerate(utf8(batch.column(2)), 1):
+                size = 1
                 for words in word_blocks((text or b"").lower()):
-                    block = [number(w, 0) for w in words]
-                    outside.update(w for w, c in zip(words, block, strict=True) if not c)
-                    own.append(np.array(block, np.int32))
-                codes.append(np.concatenate([*own, [number(END)]]).astype(np.int32))
-                rare += outside.items()
-                sizes.append(len(outside))
-            words, n = zip(*rare, strict=True) if rare else ((), ())
-            counts = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(n, pa.int64())], ["word", "n"])
-            flat = pa.array(np.concatenate(codes) if codes else [], pa.int32())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], _lists([0, *map(len, codes)], flat), _lists(sizes, counts)],
-                                             names=[*batch.schema.names[:-1], "codes", "rare"])
-    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
-    return rows.mapInArrow(run, f"{kept}, codes array<int>, rare array<struct<word:binary,n:long>>")
-
-
-def _lists(sizes: list[int], values: pa.Array) -> pa.ListArray:
-    """Lists of the given sizes (after a first 0) over consecutive ``values``."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), values)
-
-
-def count_grams(codes: DataFrame, shorter: list[Grams], end: int, least: float) -> Grams:
-    """Runs one word longer than the last of ``shorter`` that occur ``least`` times or more.
-
-    ``shorter`` starts with the runs of two words. A run can only be that frequent if the run without its last word is.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            column = batch.column(0)
-            lists = column.offsets.to_numpy()
-            flat = column.values.to_numpy()[lists[0]:lists[-1]].astype(np.int64)
-            before = np.concatenate([[end], flat[:-1]]) if len(flat) else flat  # a text's last token is the end: also before the next text
-            place = before
-            for grams in shorter:
-                earlier = np.concatenate([[0], place[:-1]])
-                place = grams.places(np.where((earlier > 0) & (before > 0) & (before != end), earlier << 32 | before, -1))
-            held.append((place << 32 | flat)[(place > 0) & (flat > 0)])
-            size += len(held[-1])
-            if size >= 4_000_000:
-                yield _summed(held)
-                held, size = [], 0
-        if size:
-            yield _summed(held)
-    found = (codes.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas().sort_values("key"))
-    return Grams(found["key"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
-
-
-def _summed(held: list[np.ndarray]) -> pa.RecordBatch:
-    keys, n = np.unique(np.concatenate(held), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["key", "n"])
-
-
-class Automaton:
-    """States for the contexts that are kept, with arcs for words and a failure arc to the next shorter context.
-
-    State 0 knows no context; there every word has its smoothed share of all tokens.
-    """
-
-    def __init__(self, word_counts: np.ndarray, levels: list[Grams], tokens: int, distinct: int, end: int):
-        self.size, self.end = len(word_counts) + 1, end
-        chance = np.concatenate([[1.0], (word_counts + 1) / (tokens + distinct + 1)])
-        counts = np.concatenate([[0], word_counts])
-        shorter = np.zeros(self.size, np.int64)  # of each place of the last level: its place one level down
-        self.single = np.log10(chance).tolist()
-        self.fail, self.backoff = [0] * self.size, [0.0] * self.size
-        self.arcs: dict[int, tuple[float, int]] = {}
-        first, below = 0, None  # the state before this level's first place, and the level below
-        for depth, grams in enumerate(levels):
-            context, word = grams.keys >> 32, grams.keys & 0xFFFFFFFF
-            down = word if below is None else below.places(shorter[context] << 32 | word)
-            share = (grams.counts - DISCOUNT) / counts[context]
-            left = np.clip(1 - np.bincount(context, share, len(counts)), 1e-9, 1)
-            own = share + left[context] * chance[down]
-            self.backoff[first + 1:first + len(counts)] = np.log10(left[1:]).tolist()
-            base = first + len(counts) - 1
-            last = depth == len(levels) - 1
-            to = first + down if last else base + 1 + np.arange(len(own))
-            if not last:
-                self.fail += (first + down).tolist()
-                self.backoff += [0.0] * len(own)
-            self.arcs.update(zip(((first + context) * self.size + word).tolist(), zip(np.log10(own).tolist(), to.tolist(), strict=True), strict=True))
-            chance, counts, shorter, below, first = np.concatenate([[1.0], own]), np.concatenate([[0], grams.counts]), np.concatenate([[0], down]), grams, base
-
-    def score(self, codes: list[int]) -> float:
-        """Log10 probability of a text's tokens, without the share of rare words (0) among all tokens."""
-        arcs, fail, backoff, single, size = self.arcs, self.fail, self.backoff, self.single, self.size
-        state, total = self.end, 0.0
-        for word in codes:
-            while state:
-                if word and (arc := arcs.get(state * size + word)):
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += backoff[state]
-                state = fail[state]
-            else:
-                total += single[word]
-                state = word
-        return total
-
-
-def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, floor: float = FLOOR, order: int = ORDER) -> DataFrame:
+                    codes.append(np.array([number.setdefault(w, len(number)) for w in words], np.int32))
+                    size += len(words)
+                codes.append(np.zeros(1, np.int32))
+                sizes.append(size)
+                tokens += size
+                if tokens >= BLOCK_TOKENS or i == batch.num_rows:
+                    held.append(batch.slice(start, i - start))
+                    start = i
+                if tokens >= BLOCK_TOKENS:
+                    yield block()
+                    number, held, sizes, codes, tokens, made = {END: 0}, [], [], [], 0, made + 1
+        if sizes:
+            yield block()
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.select("key", "held_out", "text").mapInArrow(
+        run, f"block long, keys array<{kind}>, held_out array<boolean>, sizes array<long>, codes binary, words binary, train_tokens long")
+
+
+def block_runs(codes: bytes, words: bytes, order: int) -> list[Runs]:
+    """Runs of 1 to ``order`` words. A run may start with the end of the text before, but never goes past it."""
+    code = np.frombuffer(codes, np.uint16).reshape(2, -1).T.copy().view(np.int32).ravel().astype(np.int64)
+    word = np.frombuffer(words, np.uint64)
+    levels = [Runs(word, np.zeros(len(word), np.int64), code)]
+    for length in range(2, order + 1):
+        before = np.concatenate([[0 if length == 2 else -1], levels[-1].at[:-1]])
+        if length > 2:
+            before[1:][code[:-1] == 0] = -1
+            before[0] = -1
+        fits = before >= 0
+        pairs, place = np.unique(before[fits] * len(word) + code[fits], return_inverse=True)
+        context, last = np.divmod(pairs, len(word))
+        at = np.full(len(code), -1)
+        at[fits] = place
+        levels.append(Runs(levels[-1].hashes[context] * MIX + word[last], context, at))
+    return levels
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers of 8 bytes with their first bytes first, then their second ones, and so on. Small or like numbers compress well so."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(lists: list[bytes], kind: type = np.float64) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in lists]
+
+
+def _sent(block: int, level: int, hashes: np.ndarray, amounts: np.ndarray, parts: int) -> Iterator[tuple]:
+    """Rows of ``SENT``, in the order of the hashes; each hash is kept as its distance from the one before."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, amounts = hashes[order], amounts[order].astype(np.float64)
+    part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    numbers, starts = np.unique(part, return_index=True)
+    for number, start, end in zip(numbers.tolist(), starts, [*starts, len(part)][1:], strict=True):
+        yield level, number, block, _packed(np.diff(hashes[start:end], prepend=np.uint64(0))), _packed(amounts[start:end])
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    types = {"level": pa.int32(), "part": pa.int64(), "block": pa.int64(), "hashes": pa.binary(), "amounts": pa.binary()}
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(types.items())})
+
+
+def summed(sent: DataFrame) -> DataFrame:
+    """For each block, the sums over all blocks for the hashes it sent; ``first`` marks each hash in one block only."""
+    def run(group: pa.Table) -> pa.Table:
+        lists = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(group["hashes"].to_pylist(), np.uint64)]
+        hashes = np.concatenate(lists)
+        _, index, place = np.unique(hashes, return_index=True, return_inverse=True)
+        sums = np.bincount(place, np.concatenate(_unpacked(group["amounts"].to_pylist())))[place]
+        first = np.zeros(len(hashes), bool)
+        first[index] = True
+        ends = np.cumsum([len(x) for x in lists])[:-1]
+        own, marks = np.split(sums, ends), np.split(first, ends)
+        return pa.table({"level": group["level"], "part": group["part"], "block": group["block"], "sums": pa.array([_packed(s) for s in own], pa.binary()),
+                         "first": pa.array([np.packbits(m).tobytes() for m in marks], pa.binary()),
+                         "fresh": pa.array([int((m & (s > 0)).sum()) for s, m in zip(own, marks, strict=True)], pa.int64())})
+    return sent.groupBy("level", "part").applyInArrow(run, SUMS)
+
+
+def _received(sums: pa.Table, level: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and first marks in the order of ``hashes``, which are those that the block sent."""
+    rows = sorted((r for r in sums.select(["level", "part", "sums", "first"]).to_pylist() if r["level"] == level), key=lambda r: r["part"])
+    total, first = np.zeros(len(hashes)), np.zeros(len(hashes), bool)
+    if rows:
+        order = np.argsort(hashes, kind="stable")
+        total[order] = np.concatenate(_unpacked([r["sums"] for r in rows]))
+        first[order] = np.concatenate([np.unpackbits(np.frombuffer(r["first"], np.uint8), count=len(r["sums"]) // 8) for r in rows])
+    return total, first
+
+
+def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, floor: float = 0, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text under a model of the texts that aren't held out.
 
     Columns: ``key``; ``held_out``; ``n_tokens``, the words and one end; ``n_known``, those that occur in training; ``train_tokens``;
     ``base_score``, by smoothed word counts alone; ``score``, by the automaton. Each row is scored for itself, repeated rows and null keys
     included. Null and empty texts have the end only. A null ``held_out`` counts as false. Without training texts every score is 0.
+    All runs count, unless ``floor`` asks for a least share of all tokens.
     """
     rows = small_batches(documents).select(key.alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.cast("string").alias("text"))
-    counts = written(word_counts(rows.where("not held_out").select("text")), "word-counts")
-    tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where((F.col("n") >= floor * tokens) | (F.col("word") == END)).orderBy("word").toPandas()
-    vocabulary = [bytes(w) for w in frequent["word"]] or [END]
-    n = frequent["n"].to_numpy(np.int64) if len(frequent) else np.zeros(1, np.int64)
-    end = vocabulary.index(END) + 1
-    texts = written(encoded(rows.select(F.monotonically_increasing_id().alias("row"), "key", "held_out", "text"), vocabulary), "codes")
-
-    levels: list[Grams] = []
-    training = texts.where("not held_out").select("codes")
-    for _ in range(order - 1 if tokens else 0):
-        levels.append(count_grams(training, levels, end, floor * tokens))
+    texts = written(blocks(rows), "text-blocks")
+    tokens, everything = texts.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
+    parts, least = 1 + everything // PART_TOKENS, max(1, floor * tokens)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = Automaton(n, levels, tokens, distinct, end)
-        single, known = np.array(model.single), np.concatenate([[0], n > 0])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [c.values.to_numpy() for c in batch.column("codes")]
-            found = [[len(c) for c in codes], [int(known[c].sum()) for c in codes], [float(single[c].sum()) for c in codes], [model.score(c.tolist()) for c in codes]]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
-                                             names=["row", "key", "held_out", "n_tokens", "n_known", "base_score", "score"])
-
-    kind = texts.schema["key"].dataType.simpleString()
-    common = texts.select("row", "key", "held_out", "codes").mapInArrow(
-        run, f"row long, key {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    rare = texts.select("row", F.explode("rare").alias("rare")).select("row", "rare.*").join(counts.withColumnRenamed("n", "seen"), "word", "left")
-    share = F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1)))
-    sums = rare.groupBy("row").agg(F.sum(F.col("n") * share).alias("rare_score"), F.sum(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("rare_known"))
-    more = F.coalesce("rare_score", F.lit(0.0))
-    return common.join(sums, "row", "left").select(
-        "key", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+            for row in batch.to_pylist():
+                train = ~np.repeat(np.array(row["held_out"], bool), row["sizes"])
+                for level, runs in enumerate(block_runs(row["codes"], row["words"], order)):
+                    n = np.bincount(runs.at[train & (runs.at >= 0)], minlength=len(runs.hashes))
+                    yield from _table(list(_sent(row["block"], level, runs.hashes, n, parts))).to_batches()
+
+    counts = written(summed(texts.select("block", "held_out", "sizes", "codes", "words").mapInArrow(count, SENT)), "run-counts")
+    distinct = counts.where("level = 0").agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
+
+    def contexts(levels: list[Runs], totals: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """Contexts whose arcs lie in several blocks. One that occurs once has one arc."""
+        for level in range(order - 1):
+            asked = np.zeros(len(totals[level]), bool)
+            asked[levels[level + 1].context] = True
+            yield level, np.flatnonzero(asked & (totals[level] > 1))
+
+    def spend(block: pa.Table, sums: pa.Table) -> pa.Table:
+        row, sent = block.to_pylist()[0], []
+        levels = block_runs(row["codes"], row["words"], order)
+        found = [_received(sums, level, runs.hashes) for level, runs in enumerate(levels)]
+        for level, asked in contexts(levels, [t for t, _ in found]):
+            (total, first), longer = found[level + 1], levels[level + 1]
+            kept = first & (total >= least)
+            used = np.bincount(longer.context[kept], total[kept] - DISCOUNT, len(levels[level].hashes))
+            sent += _sent(row["block"], level, levels[level].hashes[asked], used[asked], parts)
+        return _table(sent)
+
+    numbers = texts.select("block", "codes", "words")
+    used = summed(numbers.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(spend, SENT))
+    both = counts.withColumn("of", F.lit("run")).unionByName(used.withColumn("of", F.lit("context")))
+
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        row = block.select(["held_out", "sizes", "codes", "words"]).to_pylist()[0]
+        levels = block_runs(row["codes"], row["words"], order)
+        of_run = pa.compute.equal(sums["of"], "run")
+        spent, sums = sums.filter(pa.compute.invert(of_run)), sums.filter(of_run)
+        totals = [_received(sums, level, runs.hashes)[0] for level, runs in enumerate(levels)]
+        chance = ((totals[0] + 1) / (tokens + distinct + 1))[levels[0].at]
+        starts = np.cumsum([0, *row["sizes"][:-1]])
+        known, base = np.add.reduceat((totals[0] > 0)[levels[0].at].astype(np.int64), starts), np.add.reduceat(np.log10(chance), starts)
+        for level, asked in contexts(levels, totals):
+            used = np.where((totals[level] == 1) & (least <= 1), 1 - DISCOUNT, 0)
+            used[asked] = _received(spent, level, levels[level].hashes[asked])[0]
+            longer, total = levels[level + 1], totals[level + 1]
+            seen = np.maximum(totals[level], 1)
+            arc = np.where(total >= least, total - DISCOUNT, 0) / seen[longer.context]
+            backoff = ((seen - used) / seen)[longer.context]
+            here = longer.at >= 0
+            chance[here] = arc[longer.at[here]] + backoff[longer.at[here]] * chance[here]
+        return pa.table({"key": block["keys"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": pa.array(row["sizes"], pa.int64()),
+                         "n_known": pa.array(known), "train_tokens": pa.array([tokens] * len(known), pa.int64()), "base_score": pa.array(base),
+                         "score": pa.array(np.add.reduceat(np.log10(chance), starts))})
+
+    kind = rows.schema["key"].dataType.simpleString()
+    return texts.drop("train_tokens").groupBy("block").cogroup(both.groupBy("block")).applyInArrow(
+        score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

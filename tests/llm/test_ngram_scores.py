@@ -72,3 +72,13 @@ def test_odd_rows(spark):
     assert scores(empty(df)).count() == 0
     only_held_out = scores(df.where("doc_id = 12")).first()
     assert (only_held_out["score"], only_held_out["train_tokens"], only_held_out["n_known"]) == (0, 0, 0)
+
+
+def test_rare_runs_keep_their_context_in_a_large_corpus(spark):
+    """Pairs that occur twice among over 2 million tokens, in texts of several blocks."""
+    filler = " ".join(["common"] * 60_000)
+    texts = [filler if i % 5 != 2 else "red fox" for i in range(50)] + ["red fox", "blue owl"] * 2
+    df = spark.createDataFrame([(i * 5 if i >= 50 else i, t, "en", "a", 0) for i, t in enumerate(texts)], DOCUMENTS).coalesce(1)
+    got = {r["key"]: r for r in scores(df).collect()}
+    assert got[2]["train_tokens"] > 2_000_000
+    assert got[2]["score"] > got[2]["base_score"] + 4
