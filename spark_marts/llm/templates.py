@@ -40,6 +40,10 @@ MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal
     nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: First words of class names that tell about an element's surroundings, like has-sidebar.
+STATES = frozenset("has hide is no show with without".split())
+#: Elements that hold a page or its article: no class name sets them apart.
+WHOLE = frozenset("html body main article".split())
 #: An end tag that is left out: these elements end where another of their group starts.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -55,6 +59,12 @@ class Piece:
     aside: bool
 
 
+def _set_apart(marks: str) -> bool:
+    """Whether a class name, id or role names something apart from the text: sidebar and left-sidebar do, has-sidebar and sidebar-open don't."""
+    names = (re.findall("[a-z]+", name) for name in marks.split())
+    return any(words and words[-1] in ASIDE_WORDS and words[0] not in STATES for words in names)
+
+
 def pieces(page: str) -> Iterator[Piece]:
     """The texts of a page in order, with where they stand. Unclosed and stray tags are put up with."""
     open_: list[tuple[str, str, bool, bool]] = []  # name, path, in an article, set apart
@@ -96,7 +106,7 @@ def pieces(page: str) -> Iterator[Piece]:
         _, path, main, aside = open_[-1] if open_ else ("", "", False, False)
         marks = " ".join(a.strip("\"'").lower() for a in ATTRIBUTE.findall(tag[3])) if tag[3] else ""
         open_.append((name, f"{path}/{name}{'.' + marks if marks else ''}", main or name in MAIN or marks == "main",
-                      aside or name in ASIDE or bool(marks) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", marks))))
+                      aside or name in ASIDE or name not in WHOLE and _set_apart(marks)))
 
 
 def _token(path: str, text: str) -> int:

@@ -62,6 +62,8 @@ def page(body: str, links: str = "") -> str:
     (page("<article><p>Text<form>Name <input></form><div class='comments'><p>First!</div><p>more</article>"), "Text\n\nmore"),
     (page("<main><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></main>"), "a\n\nb\n\nc\n\nd"),
     ("<article><p>cut off &am", "cut off &am"), ("no markup", "no markup"), ("<p>a</b></i>b", "ab"), ("", ""), (None, ""), ("<article><!-- no end <p>x", ""),
+    ("<body class='has-sidebar'><article class='post comments-open'><p>Story</p><div class='left sidebar'>Side</div></article></body>", "Story"),
+    ("<body class='sidebar'><div class='with-ads'><p>Story</p></div><div id='ad-1'>Buy</div></body>", "Story"),
     ("<article>a <em>b</em><script>if (1<2) x()</script> c</article>", "a b c"),
 ])
 def test_article_text(html, text):
