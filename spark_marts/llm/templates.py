@@ -2,20 +2,19 @@
 
 A site's pages come from one template: its tokens occur equally often on each page that
 they are on, so over all pages of a host they share one vector of occurrences. Tokens are grouped by that vector.
-A group is valid if it is on at least half of the pages and its tokens keep one order; valid groups
-nest by the elements that their tokens stand in. Together they are the template, and what varies between its tokens are
+A group is valid if it is on at least half of the pages, its tokens keep one order, and text that varies stands between them.
+Texts of valid groups are the template where their elements hold nothing else on any page; the rest are
 the slots that hold a page's own content.
 
 The slots inside the article are the main text. Where a page marks no article, all slots count except those
-in menus, adverts and the like. Text of an article is never taken for template: a passage that many pages
-share stays in each of them.
+in menus, adverts and the like. A passage that many pages share stays in each of them, as other pages have other text in its place.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -113,47 +112,64 @@ def _token(path: str, text: str) -> int:
     return xxhash.xxh64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) >> 1
 
 
-def page_tokens(page: str) -> list[tuple[int, int, int]]:
-    """Tokens outside a page's article: texts with their place, and the elements around them. (token, occurrences, position of the first)"""
-    counts: Counter[int] = Counter()
-    first: dict[int, int] = {}
+def page_tokens(page: str) -> list[dict[str, int]]:
+    """Tokens of a page: its texts, and the elements around them (``path``, equal to ``token`` for the elements themselves). ``at`` is the place of the first."""
+    found: dict[int, dict[str, int]] = {}
     for k, piece in enumerate(pieces(page)):
-        if not piece.main and piece.text.strip():
-            for token in (_token(piece.path, ""), _token(piece.path, " ".join(piece.text.split()))):
-                counts[token] += 1
-                first.setdefault(token, k)
-    return [(token, n, first[token]) for token, n in counts.items()]
+        if piece.text.strip():
+            path = _token(piece.path, "")
+            for token in (path, _token(piece.path, " ".join(piece.text.split()))):
+                found.setdefault(token, {"token": token, "path": path, "n": 0, "at": k})["n"] += 1
+    return list(found.values())
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Template tokens of each host from rows (``host``, ``page``): (``host``, ``template`` array).
+    """Template texts of each host from rows (``host``, ``page``): (``host``, ``template`` array).
 
-    A token's vector of occurrences over the pages is kept as a 64-bit sum of hashes, so a host with any number of pages needs one
-    row per token. Each token of a template is on at least half of its host's pages, which bounds the
-    template by twice what a page has. Hosts of fewer than three pages have none.
+    Copies of a page count once. A token's vector of occurrences over the pages is kept as a sum of hashes, so a host with any number of
+    pages needs one row per token. Each token of a template is on at least half of its host's pages, which bounds the
+    template by twice what a page has. Hosts of fewer than three different pages have none.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("token", pa.int64()), ("path", pa.int64()), ("n", pa.int32()), ("at", pa.int32())]))
+        for batch in batches:
+            texts = [page or "" for page in batch.column(1).to_pylist()]
+            own = [xxhash.xxh64_intdigest(page.encode("utf-8", "replace")) >> 1 for page in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.int64()), pa.array(map(page_tokens, texts), kind)], names=["host", "own", "tokens"])
+
+    each = written(small_batches(pages).select("host", "page").mapInArrow(run, "host string, own long, tokens array<struct<token:long,path:long,n:int,at:int>>")
+                   .dropDuplicates(["host", "own"]), "page-tokens")
+    sizes = each.groupBy("host").agg(F.count(F.lit(1)).alias("pages")).where("pages >= 3")
+    tokens = (each.select("host", "own", F.explode("tokens").alias("t")).groupBy("host", "t.token", "t.path")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("own", "t.n").cast("decimal(20,0)")).alias("vector"), F.sum("t.at").alias("position")).join(sizes, "host"))
+    fixed = tokens.where("token != path").groupBy("host", "path").agg(F.min(F.expr("2 * n >= pages")).alias("fixed"))
+    alike = Window.partitionBy("host", "n", "vector")
+    common = written(tokens.where("2 * n >= pages").withColumn("alike", F.count(F.lit(1)).over(alike)).where("alike >= 2").join(fixed, ["host", "path"])
+                     .select("host", "token", "position", F.xxhash64("n", "vector").alias("class"), F.expr("fixed AND token != path").alias("fixed")), "common-tokens")
+    classes = common.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("position", "token", "class"))).alias("common"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[tuple[str, int], list[int]] = {}
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = xxhash.xxh64_intdigest((page or "").encode("utf-8", "replace"))
-                for token, n, first in [(-1, 1, 0), *page_tokens(page or "")]:
-                    row = found.setdefault((host, token), [0, 0, 0])
+            for host, own, common in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                at = {t["token"]: t["at"] for t in own}
+                known = {c["token"] for c in common}
+                varied = sorted(t["at"] for t in own if t["token"] != t["path"] and t["token"] not in known)
+                places: dict[int, list[int]] = {}
+                for c in common:
+                    if c["token"] in at:
+                        places.setdefault(c["class"], []).append(at[c["token"]])
+                for name, order in places.items():
+                    row = found.setdefault((host, name), [0, 0, 0])
                     row[0] += 1
-                    row[1] ^= xxhash.xxh64_intdigest(f"{own} {n}".encode())
-                    row[2] += first
-            rows = list(found.values())
-            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array([t for _, t in found], pa.int64()), pa.array([r[0] for r in rows], pa.int64()),
-                                              pa.array([r[1] - (1 << 64) if r[1] >> 63 else r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.int64())],
-                                             names=["host", "token", "n", "vector", "position"])
-
-    tokens = small_batches(pages).select("host", "page").mapInArrow(run, "host string, token long, n long, vector long, position long").groupBy("host", "token").agg(
-        F.sum("n").alias("n"), F.bit_xor("vector").alias("vector"), F.sum("position").alias("position"))
-    sizes = tokens.where("token = -1").select("host", F.col("n").alias("pages")).where("pages >= 3")
-    common = tokens.where("token != -1").join(sizes, "host").where("2 * n >= pages")
-    alike = Window.partitionBy("host", "n", "vector")
-    return (common.withColumn("alike", F.count(F.lit(1)).over(alike)).where("alike >= 2")
-            .groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("template")))
+                    row[1] += order == sorted(order)
+                    row[2] += bisect(varied, min(order)) < bisect(varied, max(order))
+            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array([c for _, c in found], pa.int64()),
+                                              *(pa.array([r[i] for r in found.values()], pa.int64()) for i in range(3))], names=["host", "class", "n", "ordered", "around"])
+
+    valid = (each.join(classes, "host").select("host", "tokens", "common").mapInArrow(judge, "host string, class long, n long, ordered long, around long")
+             .groupBy("host", "class").agg(F.sum("n").alias("n"), F.sum("ordered").alias("ordered"), F.sum("around").alias("around")).where("ordered = n AND 2 * around >= n"))
+    return common.where("fixed").join(valid, ["host", "class"]).groupBy("host").agg(F.sort_array(F.collect_list("token")).alias("template"))
 
 
 def article(page: str | None, template: frozenset[int] = frozenset()) -> str:
@@ -164,7 +180,7 @@ def article(page: str | None, template: frozenset[int] = frozenset()) -> str:
     for piece in found:
         if piece.aside or marked and not piece.main:
             continue
-        if not marked and template and _token(piece.path, " ".join(piece.text.split())) in template:
+        if template and _token(piece.path, " ".join(piece.text.split())) in template:
             continue
         blocks.setdefault(piece.block, []).append(piece.text)
     return "\n\n".join(text for parts in blocks.values() if (text := " ".join(html.unescape("".join(parts)).split())))

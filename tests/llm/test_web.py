@@ -111,3 +111,16 @@ def test_model_tells_new_urls_apart(spark):
     assert hits > 0.97
 
 
+
+
+def test_template_inside_articles_goes_and_copied_articles_stay(spark):
+    rows = []
+    for i in range(12):
+        story = "<p>First passage.</p><blockquote>Quote.</blockquote><p>Last passage.</p>" if i % 2 else f"<p>Story {i}.</p>"
+        rows.append((i, "https://a.example/x", page(f"<article><h1>Head {i}</h1>{story}<div class='x7'>Get our app</div></article>", str(i)), None))
+        rows.append((100 + i, "https://b.example/x", page(f"<div>{story}</div>", "same" if i % 2 else str(i)), None))
+        rows.append((200 + i, "https://c.example/x", page(f"<div>{story}</div>", str(i)), None))
+    text = {r["page_id"]: r["text"] for r in templates.extract_articles(spark.createDataFrame(rows, PAGES)).collect()}
+    copied = "First passage.\n\nQuote.\n\nLast passage."
+    assert [text[i] for i in (0, 1)] == ["Head 0\n\nStory 0.", f"Head 1\n\n{copied}"]
+    assert [text[i] for i in (100, 101, 200, 201)] == ["Story 0.", copied] * 2
