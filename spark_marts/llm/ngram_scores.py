@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 #: Ends each text, and stands before its first word. No word holds white space. Its number is 0 in each block.
 END = b"\n"
 #: Tokens of a block, unless a single text has more, and tokens of the corpus for each part that runs are dealt to.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 PART_TOKENS = 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SENT = "level int, part long, block long, hashes binary, amounts binary"
