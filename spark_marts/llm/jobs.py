@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import alignment, decontamination, hard_negatives, mixing, ngram_scores, quality, sharding, simhash, templates, token_lengths, url_model, warc
+from . import alignment, decontamination, mixing, ngram_scores, quality, sharding, shingle_join, simhash, templates, token_lengths, url_model, warc
 from .storage import written
 
 SHARDS = 40
@@ -87,11 +87,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Hard negatives of every fiftieth vector, searched for among all vectors. A seventh of the labels is shifted by one."""
-    number = F.col("vec_id")
-    label = F.when(number % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.hard_negatives(read_table(spark, root, "embeddings"), number, F.col("embedding"), label, number % 50 == 0)
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group of documents that share most of their four-word shingles with each document."""
+    found = shingle_join.similar_documents(read_table(spark, root, "documents"), F.col("doc_id"), F.col("text"))
+    return found.withColumnRenamed("id", "doc_id")
 
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
