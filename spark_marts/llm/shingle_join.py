@@ -9,7 +9,8 @@ one piece at least in common. Each piece is 64 bits wide and holds the exclusive
 sketches, and those left by the shingles of both texts.
 
 Groups of near copies share most pieces, so the sets of a piece are first compared with one of them only. Once groups are known,
-other pairs matter only where they would join two groups. These are compared in tiles of bounded size. No link that joins groups is lost.
+other pairs matter only where they would join two groups. Sketches in tiles of bounded size give the shortest such pairs, which join nearly
+all that belongs together. Then every pair that could still join two groups is checked, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ TILE = 512
 COMPARED = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 MOST_BITS = 1 << 16
+FAR = 1 << 40
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -58,18 +60,23 @@ def shingles(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
 
 
 def sketch(hashes: np.ndarray) -> bytes:
-    """One bit for each stretch of hash values, set if an odd number of elements fall into it; about two bits an element."""
-    power = min(MOST_BITS, max(64, 1 << (2 * len(hashes) - 1).bit_length())).bit_length() - 1
+    """One bit for each stretch of hash values, set if an odd number of elements fall into it; four to eight bits an element."""
+    power = min(MOST_BITS, max(64, 1 << (4 * len(hashes) - 1).bit_length())).bit_length() - 1
     return np.packbits(np.bincount((hashes >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power) & 1).tobytes()
 
 
+def _folded(bits: bytes, length: int) -> bytes:
+    """The sketch that the same set has with fewer bits."""
+    while len(bits) > length:
+        pairs = np.unpackbits(np.frombuffer(bits, np.uint8))
+        bits = np.packbits(pairs[::2] ^ pairs[1::2]).tobytes()
+    return bits
+
+
 def sketch_distance(a: bytes, b: bytes) -> int:
     """Number of differing bits; the longer sketch is folded to the length of the shorter one."""
-    while len(a) != len(b):
-        a, b = (a, b) if len(a) > len(b) else (b, a)
-        bits = np.unpackbits(np.frombuffer(a, np.uint8))
-        a = np.packbits(bits[::2] ^ bits[1::2]).tobytes()
-    return (int.from_bytes(a) ^ int.from_bytes(b)).bit_count()
+    length = min(len(a), len(b))
+    return (int.from_bytes(_folded(a, length)) ^ int.from_bytes(_folded(b, length))).bit_count()
 
 
 def most_different(sizes: int, percent: int) -> int:
@@ -203,21 +210,43 @@ def _alike(pairs: DataFrame, sets: DataFrame, rows: DataFrame, size: int, percen
     return dealt.select("b", "key", "text").mapInArrow(run, "a long, b long").distinct()
 
 
-def _between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (``a``, ``b``) of different groups that share a piece and were not compared yet, if sizes and sketches allow them."""
+def _distances(left: list[dict], right: list[dict], percent: int) -> np.ndarray:
+    """Differing sketch bits of each pair, or a negative number for pairs in the same group; ``FAR`` where sizes or sketches rule a link out."""
+    length = min(len(m["sketch"]) for m in left + right)
+    a, b = (np.stack([np.frombuffer(_folded(m["sketch"], length), np.uint64) for m in side]) for side in (left, right))
+    n, m = (np.array([x["n"] for x in side]) for side in (left, right))
+    rows = max(1, (1 << 22) // b.size)
+    far = np.concatenate([np.bitwise_count(a[i:i + rows, None] ^ b[None]).sum(axis=2, dtype=np.int64) for i in range(0, len(a), rows)])
+    fits = (100 * np.minimum.outer(n, m) >= percent * np.maximum.outer(n, m)) & (far <= (100 - percent) * np.add.outer(n, m) // (100 + percent))
+    same = np.equal.outer([x["group"] for x in left], [x["group"] for x in right])
+    return np.where(same, -1, np.where(fits, far, FAR))
+
+
+def forest(far: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Shortest links that join all groups which can be joined, by their places in a square table of distances."""
+    near, link, left = np.full(len(far), FAR), np.zeros(len(far), np.int64), np.ones(len(far), bool)
+    for _ in range(len(far)):
+        at = int(np.argmin(np.where(left, near, FAR + 1)))
+        if 0 <= near[at] < FAR:
+            yield int(link[at]), at
+        left[at] = False
+        closer = far[at] < near
+        near[closer], link[closer] = far[at][closer], at
+
+
+def _between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, shortest: bool) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that share a piece, if sizes and sketches allow them: all, or only the ``shortest`` ones that join groups."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = set()
-            for i, j, first, members in zip(*(batch.column(c).to_pylist() for c in ("i", "j", "first", "members")), strict=True):
+            for i, j, members in zip(*(batch.column(c).to_pylist() for c in ("i", "j", "members")), strict=True):
+                members.sort(key=lambda m: m["key"])
                 left, right = ([m for m in members if m["part"] == part] for part in (i, j))
-                bits = {m["key"]: int.from_bytes(m["sketch"]) for m in members}
-                for x in left:
-                    for y in right:
-                        if x["group"] == y["group"] or first in (x["key"], y["key"]) or (i == j and x["key"] >= y["key"]) or 100 * min(x["n"], y["n"]) < percent * max(x["n"], y["n"]):
-                            continue
-                        far = (bits[x["key"]] ^ bits[y["key"]]).bit_count() if len(x["sketch"]) == len(y["sketch"]) else sketch_distance(x["sketch"], y["sketch"])
-                        if far <= most_different(x["n"] + y["n"], percent):
-                            found.add((min(x["key"], y["key"]), max(x["key"], y["key"])))
+                if not left or not right:
+                    continue
+                far = _distances(left, right, percent)
+                places = forest(far) if shortest else zip(*(x.tolist() for x in np.nonzero((far >= 0) & (far < FAR))), strict=True)
+                found |= {(min(p, q), max(p, q)) for p, q in ((left[x]["key"], right[y]["key"]) for x, y in places)}
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     def grouped(rows: DataFrame, column: str) -> DataFrame:
@@ -227,12 +256,12 @@ def _between_groups(shared: DataFrame, groups: DataFrame, sets: DataFrame, perce
     named = grouped(grouped(shared, "first"), "key")
     split = named.groupBy("piece").agg(F.count(F.lit(1)).alias("size"), F.min(F.least("key_group", "first_group")).alias("low"), F.max(F.greatest("key_group", "first_group")).alias("high"))
     split = split.where("size > 1 AND low != high").select("piece", F.ceil(F.col("size") / TILE).alias("parts"))
-    members = named.join(split, "piece").select("piece", "first", "parts", "key", F.col("key_group").alias("group"))
+    members = named.join(split, "piece").select("piece", "parts", "key", F.col("key_group").alias("group"))
     members = members.withColumn("part", F.pmod(F.xxhash64("key"), "parts")).join(sets.select("key", "n", "sketch"), "key")
-    tiled = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    tiles = tiled.groupBy("piece", "first", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).agg(
+    tiled = members.withColumn("other", F.col("part") if shortest else F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    tiles = tiled.groupBy("piece", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j")).agg(
         F.collect_list(F.struct("part", "key", "group", "n", "sketch")).alias("members"))
-    return small_batches(tiles).select("i", "j", "first", "members").mapInArrow(run, "a long, b long").distinct()
+    return small_batches(tiles).select("i", "j", "members").mapInArrow(run, "a long, b long").distinct()
 
 
 def similar_documents(documents: DataFrame, key: Column, text: Column, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -249,10 +278,12 @@ def similar_documents(documents: DataFrame, key: Column, text: Column, shingle:
     pairs = written(_possible(shared.select(F.col("key").alias("a"), F.col("first").alias("b")).distinct(), sets, percent), "pairs")
     links = written(_alike(pairs, sets, rows, shingle, percent), "links")
     groups = written(connected_components(links), "groups")
-    more = written(_between_groups(shared, groups, sets, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
-    more = written(_alike(more, sets, rows, shingle, percent), "links") if more.take(1) else more
-    if more.take(1):
-        groups = written(connected_components(links.union(more)), "groups")
+    for shortest in (True, False):
+        more = written(_between_groups(shared, groups, sets, percent, shortest).join(pairs, ["a", "b"], "left_anti"), "pairs")
+        if not more.take(1):
+            continue
+        pairs, links = pairs.union(more), links.union(written(_alike(more, sets, rows, shingle, percent), "links"))
+        groups = written(connected_components(links), "groups")
 
     named = sets.join(groups, sets["key"] == groups["node"], "left").select("key", "id", F.coalesce("component", "key").alias("component"))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -58,6 +58,13 @@ def test_equal_to_brute_force(spark, monkeypatch, seed, tile):
     assert joined(df) == by_brute_force(rows)
 
 
+def test_forest_takes_the_shortest_links_between_groups():
+    far = np.full((5, 5), sj.FAR)
+    for i, j, d in ((0, 1, -1), (1, 2, 7), (0, 2, 3), (2, 3, 5), (0, 3, 9)):
+        far[i, j] = far[j, i] = d
+    assert {tuple(sorted(x)) for x in sj.forest(far)} == {(0, 2), (2, 3)}
+
+
 def test_bounds_hold_for_random_sets():
     rng = np.random.default_rng(5)
     for _ in range(400):
