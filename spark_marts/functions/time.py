@@ -71,6 +71,8 @@ def utc_date(ts) -> Column:
 
 
 _MONTHS = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
+_MONTH_NAMES = ("jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?|sep(?:t(?:ember)?)?|oct(?:ober)?"
+                "|nov(?:ember)?|dec(?:ember)?")
 
 
 def parse_loose_date(col) -> Column:
@@ -84,8 +86,8 @@ def parse_loose_date(col) -> Column:
     iso = F.regexp_extract(s, r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 0)
     mdy = s.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
     mdyy = s.rlike(r"^\d{1,2}/\d{1,2}/\d{2}$")
-    mon_d_y = s.rlike(rf"(?i)^({_MONTHS})[a-z]* \d{{1,2}}, \d{{4}}$")
-    mon_y = s.rlike(rf"(?i)^({_MONTHS})[a-z]* \d{{4}}$")
+    mon_d_y = s.rlike(rf"(?i)^(?:{_MONTH_NAMES}) \d{{1,2}}, \d{{4}}$")
+    mon_y = s.rlike(rf"(?i)^(?:{_MONTH_NAMES}) \d{{4}}$")
 
     def ymd(y, m, d):
         return F.try_make_timestamp(y, m, d, F.lit(0), F.lit(0), F.lit(0))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions import time as TM
 from ..operators.windows import capped_gaps
+from ..sources.sinks import rebuilt_table
 
 DEFAULT_TIMEOUT = 120.0
 
@@ -299,6 +300,28 @@ def repo_keys(claims: DataFrame, host: str = "github.example.com") -> DataFrame:
                        T.is_repo_root("code_url", host).alias("is_repo_root"))
 
 
+def monthly_active_people(hourly: DataFrame, logged_time: DataFrame, zone: str = TM.REPORT_ZONE) -> DataFrame:
+    """People active per local month, by source and in 'all': new, kept from the month before, returned after a gap, and lost since then.
+
+    ``hourly`` comes from ``hourly_project_activity`` (source 'editor'); 'logged' are hours that programs log. Each source has a row for every month from its first to its last.
+    """
+    def people(rows: DataFrame, source: str, address: str, at: str) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), F.nullif(T.normalize_email(address), F.lit("")).alias("person"), F.trunc(TM.local_date(at, zone), "month").alias("month"))
+
+    each = people(hourly, "editor", "first_email", "activity_time").union(
+        people(logged_time.where("raw_hours_logged > 0"), "logged", "user_email", "activity_hour")).where("person IS NOT NULL").distinct()
+    active = each.union(each.select(F.lit("all").alias("source"), "person", "month").distinct())
+    own = Window.partitionBy("source", "person").orderBy("month")
+    seen = active.select("source", "month", F.lag("month").over(own).alias("before"), F.lead("month").over(own).alias("after"))
+    kept = F.col("before") == F.add_months("month", -1)
+    counts = seen.groupBy("source", "month").agg(F.count(F.lit(1)).alias("active_people"), F.count_if(F.col("before").isNull()).alias("new_people"),
+                                                 F.count_if(kept).alias("kept_people"), F.count_if(~kept).alias("returned_people"))
+    following = F.add_months("month", 1)
+    lost = seen.where(F.col("after").isNull() | (F.col("after") != following)).groupBy("source", following.alias("month")).agg(F.count(F.lit(1)).alias("lost_people"))
+    months = counts.groupBy("source").agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return months.join(counts, ["source", "month"], "left").join(lost, ["source", "month"], "left").na.fill(0)
+
+
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
 def _read(spark, root, name):
@@ -371,11 +394,15 @@ def program_hour_shares_job(spark, root: str) -> DataFrame:
     return program_hour_shares(_read(spark, root, "logged_time"))
 
 
-def write_activity_tables(spark, root: str, target: str) -> dict[str, str]:
-    """Rebuild the hourly and daily activity tables under ``target``, replacing earlier ones."""
-    from ..sources.sinks import replace_table
-    out = {}
-    for name, job in (("hourly_project_activity", hourly_project_activity_job),
-                      ("daily_coding_activity", daily_coding_activity_job)):
-        out[name] = replace_table(job(spark, root), f"{target.rstrip('/')}/{name}")
-    return out
+def hourly_activity_table_job(spark, root: str) -> DataFrame:
+    """Rebuild the hourly activity table."""
+    return rebuilt_table(hourly_project_activity_job(spark, root), "hourly_project_activity")
+
+
+def daily_activity_table_job(spark, root: str) -> DataFrame:
+    """Rebuild the daily activity table."""
+    return rebuilt_table(daily_coding_activity_job(spark, root), "daily_coding_activity")
+
+
+def monthly_active_people_job(spark, root: str) -> DataFrame:
+    return monthly_active_people(hourly_project_activity_job(spark, root), _read(spark, root, "logged_time"))

@@ -36,9 +36,9 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
     """One row per shipment with the order's columns; an order without shipments keeps one row."""
-    exploded = orders.select("id", "order_number", "completed", "cancelled", "items",
+    exploded = orders.select("id", "order_number", "created_at", "completed", "cancelled", "items",
                              F.posexplode_outer("shipments").alias("shipment_position", "s"))
-    return exploded.select("id", "order_number", "completed", "cancelled", "items",
+    return exploded.select("id", "order_number", "created_at", "completed", "cancelled", "items",
                            F.col("shipment_position").cast("int").alias("shipment_position"),
                            F.col("s.tracking_number").alias("shipment_tracking_number"),
                            F.col("s.country").alias("shipment_country"),

@@ -7,12 +7,12 @@ FROM shop_orders, range(1, CAST(coalesce(len(items), 0) AS BIGINT) + 1) r(i)
 """
 
 FLATTEN_ORDERS_SQL = """
-SELECT id, order_number, completed, cancelled, items, CAST(i - 1 AS INTEGER) AS shipment_position,
+SELECT id, order_number, created_at, completed, cancelled, items, CAST(i - 1 AS INTEGER) AS shipment_position,
        shipments[i].tracking_number AS shipment_tracking_number, shipments[i].country AS shipment_country,
        shipments[i].shipped_date AS shipment_shipped_date, shipments[i].shipping_handling AS shipment_shipping_handling
 FROM shop_orders, range(1, CAST(coalesce(len(shipments), 0) AS BIGINT) + 1) r(i)
 UNION ALL
-SELECT id, order_number, completed, cancelled, items, NULL, NULL, NULL, NULL, NULL
+SELECT id, order_number, created_at, completed, cancelled, items, NULL, NULL, NULL, NULL, NULL
 FROM shop_orders WHERE shipments IS NULL OR len(shipments) = 0
 """
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from ..operators import sync as S
 from ..operators.lineage import cut_lineage
 from ..session import new_run_dir
-from ..sources.sinks import replace_table
+from ..sources.sinks import rebuilt_table, replace_table
 from ..sources.tables import read_table
 
 
@@ -35,15 +35,6 @@ def repair_duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return S.drop_repeated_keys(df, keys)
 
 
-def rewrite_without_repeats(df: DataFrame, keys: Sequence[str], path: str) -> dict[str, int]:
-    """Write the table with one row per key to ``path``; report the repeated keys found."""
-    repaired = S.drop_repeated_keys(df, keys)
-    replace_table(repaired.drop("repeats"), path)
-    stats = repaired.agg(F.count(F.when(F.col("repeats") > 0, 1)).alias("keys"),
-                         F.coalesce(F.sum("repeats"), F.lit(0)).alias("rows")).first()
-    return {"repeated_keys": stats["keys"], "dropped_rows": stats["rows"]}
-
-
 def diff_table(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
     """Keys labelled by change with the table's change percentage, and counts per change type."""
     diff = S.diff_by_key(source, target, keys)
@@ -159,15 +150,9 @@ def row_fingerprint_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repair_duplicate_keys_job(spark: SparkSession, root: str) -> DataFrame:
-    beats = read_table(spark, root, "heartbeats")
-    return repair_duplicate_keys(beats.select("id", "user_id", "time", "created_at"), ["id"])
-
-
-def repair_heartbeats(spark: SparkSession, root: str) -> dict[str, object]:
-    """Rewrite the heartbeats without repeated ids into a fresh shared folder."""
-    path = new_run_dir(spark, "heartbeats-repaired")
-    report = rewrite_without_repeats(read_table(spark, root, "heartbeats"), ["id"], path)
-    return {"path": path, **report}
+    """Rewrite the heartbeats with one row per id, and report for each id how many repeats were dropped."""
+    repaired = rebuilt_table(repair_duplicate_keys(read_table(spark, root, "heartbeats"), ["id"]), "heartbeats")
+    return repaired.select("id", "user_id", "time", "created_at", "repeats")
 
 
 # ---------------------------------------------------------------- changes per day
