@@ -36,13 +36,13 @@ from .token_lengths import SPLIT_PATTERN
 #: Pairs that every task holds, at most.
 FREQUENT = 1 << 18
 #: Units whose alignment a task remembers, and the longest of these.
-KNOWN, LONG_UNIT = 200_000, 1_000
+KNOWN, LONG_UNIT = 500_000, 1_000
 AFTER_SPACE = re.compile(r"\s ")
 UNIT = re.compile(r" ((?:[^ ]|(?<=\s) )*)")
 SPACE = "▁"
 
 #: Groups as text and their number, tokens of each vocabulary, ids of ``a`` in one-to-one groups of equal bytes, all other linked pairs as ``a * size of b + b``.
-Unit = tuple[str, int, int, int, list[int], list[int]] | None
+Unit = tuple[str, int, int, int, tuple[int, ...], tuple[int, ...]] | None
 
 
 @dataclass
@@ -142,7 +142,7 @@ class Pair:
                 if i == len(a):
                     break
                 gap = len(p[i]) - len(q[j])
-            yield ";".join(groups), len(groups), len(a), len(b), alike, pairs
+            yield ";".join(groups), len(groups), len(a), len(b), tuple(alike), tuple(pairs)
 
 
 def tokenizer_pair(folder: str | None = None, a: str = "byte_bpe_50k.json", b: str = "piece_bpe_32k.model") -> Pair:
@@ -162,7 +162,7 @@ def aligned(documents: DataFrame, key: Column, text: Column, pair: Pair) -> Data
             rows = []
             for text in batch.column(1).to_pylist():
                 units = pair.units(text) if text else []
-                new = list(set(units) - known.keys())
+                new = [u for u in set(units) if u not in known]
                 if len(known) + len(new) > KNOWN:
                     known, new = {}, list(set(units))
                 here = dict(zip(new, pair.align(new), strict=True))
