@@ -1,12 +1,13 @@
 """Language-model scores of documents from a weighted backoff automaton.
 
 The model is learnt from the corpus itself and holds every word run (n-gram) of the training documents, however
-large the corpus is. Contexts are its states. An arc for a word carries its smoothed log-probability in that context;
-where a state has no arc for a word, its failure arc leads to the next shorter context at the cost of a backoff weight.
+large the corpus is. Its states are runs that a next word can follow. An arc for a word carries that word's smoothed log-probability;
+where a state has no arc for a word, its failure arc leads to the next shorter run at the cost of a backoff weight.
+One walk from left to right carries the state through each text and adds up what its arcs cost.
 
-No task could hold all of it. So texts are dealt into blocks, and each block is scored by the part of the automaton that
+No task could hold all of the automaton. So texts are dealt into blocks, and each block is scored by the part that
 its own runs touch. Blocks send their runs, as 64-bit hashes with counts, to where the same runs of all blocks
-are summed, and get the sums back. A text's last words alone decide its state, so all steps of a block are taken at once.
+are summed, and get back what the other blocks counted. Smoothing needs no more than the counts of a run and of its context, so one such exchange is enough.
 Among a billion different runs, the chance that any two share a hash is about 3 %.
 """
 
@@ -17,7 +18,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -27,25 +27,32 @@ from .storage import small_batches, written
 from .words import utf8, word_blocks
 
 ORDER = 3
-DISCOUNT = 0.75
+#: A context that occurs n times takes the next shorter one for as much as SMOOTHING * n ** GROWTH occurrences. The more often
+#: a context occurs, the more different words follow it; on held-out texts this does as well as counting those words for each context.
+SMOOTHING, GROWTH = 3.0, 0.8
 #: Ends each text, and stands before its first word. No word holds white space. Its number is 0 in each block.
 END = b"\n"
 #: Tokens of a block, unless a single text has more, and tokens of the corpus for each part that runs are dealt to.
 BLOCK_TOKENS = 1_000_000
 PART_TOKENS = 1_000_000
+#: Tokens for which arcs are looked up at once.
+STRETCH = 200_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
-SENT = "level int, part long, block long, hashes binary, amounts binary"
-SUMS = "level int, part long, block long, sums binary, first binary, fresh long"
+SENT = "level int, part long, block long, hashes binary, counts binary"
+SUMS = "level int, part long, block long, others binary, fresh long"
 
 
 @dataclass(frozen=True)
 class Runs:
-    """The different runs of one length in a block: their hashes, and the ``context`` of each as a place among the runs one word shorter.
+    """The different runs of one length in a block.
 
-    ``at`` has the place of the run that ends at each token, -1 where the text is too short for one.
+    ``context`` is a run without its last word and ``suffix`` the run without its first, both as places among the runs one word shorter; ``last`` is the
+    number of its last word. ``at`` has the place of the run that ends at each token, -1 where the text is too short for one.
     """
     hashes: np.ndarray
     context: np.ndarray
+    suffix: np.ndarray
+    last: np.ndarray
     at: np.ndarray
 
 
@@ -92,22 +99,25 @@ def blocks(rows: DataFrame) -> DataFrame:
         run, f"block long, keys array<{kind}>, held_out array<boolean>, sizes array<long>, codes binary, words binary, train_tokens long")
 
 
-def block_runs(codes: bytes, words: bytes, order: int) -> list[Runs]:
+def block_codes(packed: bytes) -> np.ndarray:
+    """The numbers of a block's words, as ``blocks`` packed them."""
+    return np.frombuffer(packed, np.uint16).reshape(2, -1).T.copy().view(np.int32).ravel().astype(np.int64)
+
+
+def block_runs(code: np.ndarray, word: np.ndarray, order: int) -> list[Runs]:
     """Runs of 1 to ``order`` words. A run may start with the end of the text before, but never goes past it."""
-    code = np.frombuffer(codes, np.uint16).reshape(2, -1).T.copy().view(np.int32).ravel().astype(np.int64)
-    word = np.frombuffer(words, np.uint64)
-    levels = [Runs(word, np.zeros(len(word), np.int64), code)]
+    none = np.zeros(len(word), np.int64)
+    levels = [Runs(word, none, none, np.arange(len(word)), code)]
     for length in range(2, order + 1):
         before = np.concatenate([[0 if length == 2 else -1], levels[-1].at[:-1]])
         if length > 2:
             before[1:][code[:-1] == 0] = -1
-            before[0] = -1
         fits = before >= 0
-        pairs, place = np.unique(before[fits] * len(word) + code[fits], return_inverse=True)
+        pairs, first, place = np.unique(before[fits] * len(word) + code[fits], return_index=True, return_inverse=True)
         context, last = np.divmod(pairs, len(word))
         at = np.full(len(code), -1)
         at[fits] = place
-        levels.append(Runs(levels[-1].hashes[context] * MIX + word[last], context, at))
+        levels.append(Runs(levels[-1].hashes[context] * MIX + word[last], context, levels[-1].at[fits][first], last, at))
     return levels
 
 
@@ -116,121 +126,156 @@ def _packed(numbers: np.ndarray) -> bytes:
     return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _unpacked(lists: list[bytes], kind: type = np.float64) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(kind).ravel() for x in lists]
+def _unpacked(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
+def shorter_weight(seen: np.ndarray, smoothing: float) -> np.ndarray:
+    """Share that the next shorter context has in the chances of words after contexts that occur ``seen`` times; 1 for new ones."""
+    return smoothing / (smoothing + seen ** (1 - GROWTH))
 
 
-def _sent(block: int, level: int, hashes: np.ndarray, amounts: np.ndarray, parts: int) -> Iterator[tuple]:
+def trained(runs: Runs, train: np.ndarray) -> np.ndarray:
+    """How often each run ends at a token of ``train``."""
+    return np.bincount(runs.at[train & (runs.at >= 0)], minlength=len(runs.hashes))
+
+
+def _sent(block: int, level: int, hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
     """Rows of ``SENT``, in the order of the hashes; each hash is kept as its distance from the one before."""
     order = np.argsort(hashes, kind="stable")
-    hashes, amounts = hashes[order], amounts[order].astype(np.float64)
+    hashes, counts = hashes[order], counts[order]
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     numbers, starts = np.unique(part, return_index=True)
-    for number, start, end in zip(numbers.tolist(), starts, [*starts, len(part)][1:], strict=True):
-        yield level, number, block, _packed(np.diff(hashes[start:end], prepend=np.uint64(0))), _packed(amounts[start:end])
-
-
-def _table(rows: list[tuple]) -> pa.Table:
-    types = {"level": pa.int32(), "part": pa.int64(), "block": pa.int64(), "hashes": pa.binary(), "amounts": pa.binary()}
-    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(types.items())})
+    cuts = list(zip(starts, [*starts, len(part)][1:], strict=True))
+    return pa.RecordBatch.from_arrays([
+        pa.array([level] * len(cuts), pa.int32()), pa.array(numbers.astype(np.int64)), pa.array([block] * len(cuts), pa.int64()),
+        pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
+        pa.array([_packed(counts[a:b]) for a, b in cuts], pa.binary())], names=["level", "part", "block", "hashes", "counts"])
 
 
 def summed(sent: DataFrame) -> DataFrame:
-    """For each block, the sums over all blocks for the hashes it sent; ``first`` marks each hash in one block only."""
+    """For each block, what all others counted for the hashes it sent. ``fresh`` adds up to the number of different hashes that were counted at all."""
     def run(group: pa.Table) -> pa.Table:
-        lists = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(group["hashes"].to_pylist(), np.uint64)]
-        hashes = np.concatenate(lists)
-        _, index, place = np.unique(hashes, return_index=True, return_inverse=True)
-        sums = np.bincount(place, np.concatenate(_unpacked(group["amounts"].to_pylist())))[place]
-        first = np.zeros(len(hashes), bool)
-        first[index] = True
-        ends = np.cumsum([len(x) for x in lists])[:-1]
-        own, marks = np.split(sums, ends), np.split(first, ends)
-        return pa.table({"level": group["level"], "part": group["part"], "block": group["block"], "sums": pa.array([_packed(s) for s in own], pa.binary()),
-                         "first": pa.array([np.packbits(m).tobytes() for m in marks], pa.binary()),
-                         "fresh": pa.array([int((m & (s > 0)).sum()) for s, m in zip(own, marks, strict=True)], pa.int64())})
+        lists = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in group["hashes"].to_pylist()]
+        counts = np.concatenate([_unpacked(x) for x in group["counts"].to_pylist()])
+        different, place = np.unique(np.concatenate(lists), return_inverse=True)
+        sums = np.zeros(len(different), np.int64)
+        np.add.at(sums, place, counts)
+        others = np.split(sums[place] - counts, np.cumsum([len(x) for x in lists])[:-1])
+        return pa.table({"level": group["level"], "part": group["part"], "block": group["block"], "others": pa.array([_packed(x) for x in others], pa.binary()),
+                         "fresh": pa.array([int((sums > 0).sum()), *[0] * (len(lists) - 1)], pa.int64())})
     return sent.groupBy("level", "part").applyInArrow(run, SUMS)
 
 
-def _received(sums: pa.Table, level: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sums and first marks in the order of ``hashes``, which are those that the block sent."""
-    rows = sorted((r for r in sums.select(["level", "part", "sums", "first"]).to_pylist() if r["level"] == level), key=lambda r: r["part"])
-    total, first = np.zeros(len(hashes)), np.zeros(len(hashes), bool)
-    if rows:
-        order = np.argsort(hashes, kind="stable")
-        total[order] = np.concatenate(_unpacked([r["sums"] for r in rows]))
-        first[order] = np.concatenate([np.unpackbits(np.frombuffer(r["first"], np.uint8), count=len(r["sums"]) // 8) for r in rows])
-    return total, first
+def _received(sums: pa.Table, level: int, hashes: np.ndarray) -> np.ndarray:
+    """What other blocks counted, in the order of ``hashes``, which are those that the block sent."""
+    rows = sorted((r for r in sums.select(["level", "part", "others"]).to_pylist() if r["level"] == level), key=lambda r: r["part"])
+    others = np.zeros(len(hashes), np.int64)
+    others[np.argsort(hashes, kind="stable")] = np.concatenate([_unpacked(r["others"]) for r in rows])
+    return others
+
 
+@dataclass(frozen=True)
+class Automaton:
+    """The part of the model that a block's texts touch.
 
-def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, floor: float = 0, order: int = ORDER) -> DataFrame:
+    States are numbered by length and place, from ``first[length]`` on; the last number is the empty run. ``backoff`` and ``failure`` have the cost and the goal of
+    each state's failure arc. ``weights`` and ``goals`` have those of the arc for each run: it leaves the run's context on its last word.
+    """
+    levels: list[Runs]
+    counts: list[np.ndarray]
+    first: np.ndarray
+    backoff: np.ndarray
+    failure: np.ndarray
+    weights: list[np.ndarray]
+    goals: list[np.ndarray]
+
+    @classmethod
+    def built(cls, levels: list[Runs], counts: list[np.ndarray], words: np.ndarray, smoothing: float) -> Automaton:
+        """``words`` has the probability of each word by itself, ``counts`` how often each run occurs in training."""
+        first = np.cumsum([0, *(len(c) for c in counts[:-1])])
+        empty, chances = first[-1], [words]
+        for runs, own, context in zip(levels[1:], counts[1:], counts, strict=False):
+            seen = context[runs.context]
+            shorter = shorter_weight(seen, smoothing)
+            chances.append((1 - shorter) * own / np.maximum(seen, 1) + shorter * chances[-1][runs.suffix])
+        failure = [np.full(len(words), empty), *(first[k] + runs.suffix for k, runs in enumerate(levels[1:-1]))]
+        goals = [np.where(counts[0] > 0, np.arange(len(words)), empty)]
+        for k, runs in enumerate(levels[1:], 1):
+            longest = first[k] + np.arange(len(runs.last)) if k < len(levels) - 1 else first[k - 1] + runs.suffix
+            goals.append(np.where(runs.last == 0, 0, longest))
+        return cls(levels, counts, first, np.log10(shorter_weight(np.concatenate(counts[:-1]), smoothing)), np.concatenate(failure), [np.log10(c) for c in chances], goals)
+
+    def arcs(self, start: int) -> tuple[dict[int, int], list[float], list[int]]:
+        """Arcs for the tokens from ``start`` on: the place of each by state and word, and their weights and goals. A run that training lacks has none."""
+        width, keys, weights, goals = len(self.levels[0].last), [], [], []
+        for k, runs in enumerate(self.levels):
+            near = np.unique(runs.at[start:start + STRETCH])
+            near = near[near >= 0]
+            if k:
+                near = near[self.counts[k][near] > 0]
+            keys.append((self.first[k - 1] + runs.context[near] if k else self.first[-1]) * width + runs.last[near])
+            weights.append(self.weights[k][near])
+            goals.append(self.goals[k][near])
+        return {key: i for i, key in enumerate(np.concatenate(keys).tolist())}, np.concatenate(weights).tolist(), np.concatenate(goals).tolist()
+
+    def walk(self) -> list[float]:
+        """Log10 probability of each text of the block."""
+        code, width = self.levels[0].at, len(self.levels[0].last)
+        backoff, failure = self.backoff.tolist(), self.failure.tolist()
+        found, total, state = [], 0.0, int(self.goals[0][0])
+        for start in range(0, len(code), STRETCH):
+            arcs, weights, goals = self.arcs(start)
+            for word in code[start:start + STRETCH].tolist():
+                while (arc := arcs.get(state * width + word)) is None:
+                    total += backoff[state]
+                    state = failure[state]
+                total += weights[arc]
+                state = goals[arc]
+                if not word:
+                    found.append(total)
+                    total = 0.0
+        return found
+
+
+def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, order: int = ORDER, smoothing: float = SMOOTHING) -> DataFrame:
     """Log10 probability of every text under a model of the texts that aren't held out.
 
     Columns: ``key``; ``held_out``; ``n_tokens``, the words and one end; ``n_known``, those that occur in training; ``train_tokens``;
-    ``base_score``, by smoothed word counts alone; ``score``, by the automaton. Each row is scored for itself, repeated rows and null keys
-    included. Null and empty texts have the end only. A null ``held_out`` counts as false. Without training texts every score is 0.
-    All runs count, unless ``floor`` asks for a least share of all tokens.
+    ``base_score``, by smoothed word counts alone; ``score``, by the automaton of runs of up to ``order`` words (2 or more). Each row is scored for itself,
+    repeated rows and null keys included. Null and empty texts have the end only. A null ``held_out`` counts as false. Without training texts every score is 0.
     """
     rows = small_batches(documents).select(key.alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.cast("string").alias("text"))
     texts = written(blocks(rows), "text-blocks")
     tokens, everything = texts.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
-    parts, least = 1 + everything // PART_TOKENS, max(1, floor * tokens)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                train = ~np.repeat(np.array(row["held_out"], bool), row["sizes"])
-                for level, runs in enumerate(block_runs(row["codes"], row["words"], order)):
-                    n = np.bincount(runs.at[train & (runs.at >= 0)], minlength=len(runs.hashes))
-                    yield from _table(list(_sent(row["block"], level, runs.hashes, n, parts))).to_batches()
-
-    counts = written(summed(texts.select("block", "held_out", "sizes", "codes", "words").mapInArrow(count, SENT)), "run-counts")
-    distinct = counts.where("level = 0").agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
-
-    def contexts(levels: list[Runs], totals: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
-        """Contexts whose arcs lie in several blocks. One that occurs once has one arc."""
-        for level in range(order - 1):
-            asked = np.zeros(len(totals[level]), bool)
-            asked[levels[level + 1].context] = True
-            yield level, np.flatnonzero(asked & (totals[level] > 1))
-
-    def spend(block: pa.Table, sums: pa.Table) -> pa.Table:
-        row, sent = block.to_pylist()[0], []
-        levels = block_runs(row["codes"], row["words"], order)
-        found = [_received(sums, level, runs.hashes) for level, runs in enumerate(levels)]
-        for level, asked in contexts(levels, [t for t, _ in found]):
-            (total, first), longer = found[level + 1], levels[level + 1]
-            kept = first & (total >= least)
-            used = np.bincount(longer.context[kept], total[kept] - DISCOUNT, len(levels[level].hashes))
-            sent += _sent(row["block"], level, levels[level].hashes[asked], used[asked], parts)
-        return _table(sent)
-
-    numbers = texts.select("block", "codes", "words")
-    used = summed(numbers.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(spend, SENT))
-    both = counts.withColumn("of", F.lit("run")).unionByName(used.withColumn("of", F.lit("context")))
+    parts = 1 + everything // PART_TOKENS
+
+    def counted(lengths: range) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    train = ~np.repeat(np.array(row["held_out"], bool), row["sizes"])
+                    levels = block_runs(block_codes(row["codes"]), np.frombuffer(row["words"], np.uint64), lengths[-1])
+                    for length in lengths:
+                        runs = levels[length - 1]
+                        yield _sent(row["block"], length - 1, runs.hashes, trained(runs, train), parts)
+        return summed(texts.select("block", "held_out", "sizes", "codes", "words").mapInArrow(run, SENT))
+
+    words = written(counted(range(1, 2)), "word-counts")
+    distinct = words.agg(F.coalesce(F.sum("fresh"), F.lit(0))).first()[0]
 
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         row = block.select(["held_out", "sizes", "codes", "words"]).to_pylist()[0]
-        levels = block_runs(row["codes"], row["words"], order)
-        of_run = pa.compute.equal(sums["of"], "run")
-        spent, sums = sums.filter(pa.compute.invert(of_run)), sums.filter(of_run)
-        totals = [_received(sums, level, runs.hashes)[0] for level, runs in enumerate(levels)]
-        chance = ((totals[0] + 1) / (tokens + distinct + 1))[levels[0].at]
+        levels = block_runs(block_codes(row["codes"]), np.frombuffer(row["words"], np.uint64), order)
+        train = ~np.repeat(np.array(row["held_out"], bool), row["sizes"])
+        counts = [trained(runs, train) + _received(sums, level, runs.hashes) for level, runs in enumerate(levels)]
+        chance = (counts[0] + 1) / (tokens + distinct + 1)
         starts = np.cumsum([0, *row["sizes"][:-1]])
-        known, base = np.add.reduceat((totals[0] > 0)[levels[0].at].astype(np.int64), starts), np.add.reduceat(np.log10(chance), starts)
-        for level, asked in contexts(levels, totals):
-            used = np.where((totals[level] == 1) & (least <= 1), 1 - DISCOUNT, 0)
-            used[asked] = _received(spent, level, levels[level].hashes[asked])[0]
-            longer, total = levels[level + 1], totals[level + 1]
-            seen = np.maximum(totals[level], 1)
-            arc = np.where(total >= least, total - DISCOUNT, 0) / seen[longer.context]
-            backoff = ((seen - used) / seen)[longer.context]
-            here = longer.at >= 0
-            chance[here] = arc[longer.at[here]] + backoff[longer.at[here]] * chance[here]
+        known, base = (np.add.reduceat(x[levels[0].at], starts) for x in ((counts[0] > 0).astype(np.int64), np.log10(chance)))
         return pa.table({"key": block["keys"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": pa.array(row["sizes"], pa.int64()),
                          "n_known": pa.array(known), "train_tokens": pa.array([tokens] * len(known), pa.int64()), "base_score": pa.array(base),
-                         "score": pa.array(np.add.reduceat(np.log10(chance), starts))})
+                         "score": pa.array(Automaton.built(levels, counts, chance, smoothing).walk(), pa.float64())})
 
     kind = rows.schema["key"].dataType.simpleString()
-    return texts.drop("train_tokens").groupBy("block").cogroup(both.groupBy("block")).applyInArrow(
+    return texts.drop("train_tokens").groupBy("block").cogroup(words.union(counted(range(2, order + 1))).groupBy("block")).applyInArrow(
         score, f"key {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -15,31 +15,27 @@ def scores(df, **more):
     return g.scores(df, F.col("doc_id"), F.col("text"), F.col("doc_id") % 5 == 2, **more)
 
 
-def plain(train: list[list[str]], texts: list[list[str]], floor: float, order: int = 3) -> list[float]:
-    """Interpolated absolute discounting over kept runs, by recursion from the longest context."""
+def plain(train: list[list[str]], texts: list[list[str]], smoothing: float, order: int) -> list[float]:
+    """Every run of training, each smoothed by the next shorter one, by recursion from the longest context."""
     counts = Counter(w for t in train for w in t)
     tokens, distinct = sum(counts.values()), len(counts)
     runs = Counter(tuple(["\n", *t][i:i + n]) for t in train for n in range(2, order + 1) for i in range(len(t) + 2 - n))
-    kept = {k: c for k, c in runs.items() if c >= floor * tokens}
-    runs_of: dict[tuple, list[int]] = {}
-    for k, c in kept.items():
-        runs_of.setdefault(k[:-1], []).append(c)
 
     def chance(context: tuple, word: str) -> float:
         if not context:
             return (counts[word] + 1) / (tokens + distinct + 1)
-        shorter = chance(context[1:], word)
-        total = counts[context[0]] if len(context) == 1 else kept.get(context)
-        if not total or context not in runs_of:
-            return shorter
-        left = 1 - sum(c - g.DISCOUNT for c in runs_of[context]) / total
-        return max(kept.get((*context, word), 0) - g.DISCOUNT, 0) / total + left * shorter
+        total = counts[context[0]] if len(context) == 1 else runs[context]
+        if not total:
+            return chance(context[1:], word)
+        lent = smoothing * total ** g.GROWTH
+        return (runs[(*context, word)] + lent * chance(context[1:], word)) / (total + lent)
 
     return [sum(math.log10(chance(tuple(["\n", *t][max(0, i + 2 - order):i + 1]), w)) for i, w in enumerate(t)) for t in texts]
 
 
-@pytest.mark.parametrize("floor", [1e-6, 0.004])
-def test_scores_match_the_recursive_model(spark, floor):
+@pytest.mark.parametrize(("smoothing", "order", "stretch"), [(g.SMOOTHING, 3, 200_000), (5.0, 4, 200_000), (4.0, 2, 7)])
+def test_scores_match_the_recursive_model(spark, monkeypatch, smoothing, order, stretch):
+    monkeypatch.setattr(g, "STRETCH", stretch)
     rng = random.Random(4)
     texts = []
     for i in range(200):
@@ -48,13 +44,12 @@ def test_scores_match_the_recursive_model(spark, floor):
             w.append(rng.choice([f"{w[-1][:1]}{rng.randrange(3)}", rng.choice("ABCDE") + str(rng.randrange(4)), f"rare{rng.randrange(300)}"]))
         texts.append(" ".join(w))
     df = spark.createDataFrame([(i, t, "en", "a", 0) for i, t in enumerate(texts)], DOCUMENTS)
-    got = {r["key"]: r for r in scores(df, floor=floor).collect()}
+    got = {r["key"]: r for r in scores(df, smoothing=smoothing, order=order).collect()}
     split = [[*words(t.translate(LOWER)), "\n"] for t in texts]
     train = [w for i, w in enumerate(split) if i % 5 != 2]
     counts = Counter(w for t in train for w in t)
     total = sum(counts.values()) + len(counts) + 1
-    # A word under the floor is outside the automaton, and so are the runs that hold it.
-    for i, want in enumerate(plain(train, split, floor)):
+    for i, want in enumerate(plain(train, split, smoothing, order)):
         assert got[i]["n_tokens"] == len(split[i])
         assert got[i]["n_known"] == sum(counts[w] > 0 for w in split[i])
         assert got[i]["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / total) for w in split[i]))
