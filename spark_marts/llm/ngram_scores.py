@@ -8,7 +8,7 @@ One walk from left to right carries the state through each text and adds up what
 No task could hold all of the automaton. So texts are dealt into blocks, and each block is scored by the part that
 its own runs touch. Blocks send their runs, as 64-bit hashes with counts, to where the same runs of all blocks
 are summed, and get back what the other blocks counted. Smoothing needs no more than the counts of a run and of its context, so one such exchange is enough.
-Among a billion different runs, the chance that any two share a hash is about 3 %.
+Words have 64-bit hashes. Those of longer runs grow with the corpus, so that about one run in a million shares its hash with another.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +34,12 @@ SMOOTHING, GROWTH = 3.0, 0.8
 #: Ends each text, and stands before its first word. No word holds white space. Its number is 0 in each block.
 END = b"\n"
 #: Tokens of a block, unless a single text has more, and tokens of the corpus for each part that runs are dealt to.
-BLOCK_TOKENS = 1_000_000
-PART_TOKENS = 1_000_000
-#: Tokens for which arcs are looked up at once.
-STRETCH = 200_000
+BLOCK_TOKENS = 500_000
+PART_TOKENS = 500_000
+#: Tokens that each of a block's walks takes.
+STRETCH = 1000
+#: Bits that the hash of a run has beyond those that number all runs.
+SPARE_BITS = 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SENT = "level int, part long, block long, hashes binary, counts binary"
 SUMS = "level int, part long, block long, others binary, fresh long"
@@ -72,7 +75,7 @@ def blocks(rows: DataFrame) -> DataFrame:
             ends = pa.array([0, len(keys)], pa.int32())
             return pa.RecordBatch.from_arrays([
                 pa.array([TaskContext.get().partitionId() << 32 | made], pa.int64()), pa.ListArray.from_arrays(ends, keys), pa.ListArray.from_arrays(ends, pa.array(out)),
-                pa.ListArray.from_arrays(ends, pa.array(sizes, pa.int64())), pa.array([flat.view(np.uint16).reshape(-1, 2).T.tobytes()], pa.binary()),
+                pa.ListArray.from_arrays(ends, pa.array(sizes, pa.int64())), pa.array([_packed(flat)], pa.binary()),
                 pa.array([words.tobytes()], pa.binary()), pa.array([int(np.array(sizes)[~out].sum())], pa.int64())],
                 names=["block", "keys", "held_out", "sizes", "codes", "words", "train_tokens"])
 
@@ -99,13 +102,9 @@ def blocks(rows: DataFrame) -> DataFrame:
         run, f"block long, keys array<{kind}>, held_out array<boolean>, sizes array<long>, codes binary, words binary, train_tokens long")
 
 
-def block_codes(packed: bytes) -> np.ndarray:
-    """The numbers of a block's words, as ``blocks`` packed them."""
-    return np.frombuffer(packed, np.uint16).reshape(2, -1).T.copy().view(np.int32).ravel().astype(np.int64)
-
-
-def block_runs(code: np.ndarray, word: np.ndarray, order: int) -> list[Runs]:
-    """Runs of 1 to ``order`` words. A run may start with the end of the text before, but never goes past it."""
+def block_runs(code: np.ndarray, word: np.ndarray, order: int, bits: int = 64) -> list[Runs]:
+    """Runs of 1 to ``order`` words; those of two or more have hashes of ``bits`` bits. A run may start with the end of the text before, but never goes past it."""
+    unused, full = np.uint64(64 - bits), word
     none = np.zeros(len(word), np.int64)
     levels = [Runs(word, none, none, np.arange(len(word)), code)]
     for length in range(2, order + 1):
@@ -117,17 +116,18 @@ def block_runs(code: np.ndarray, word: np.ndarray, order: int) -> list[Runs]:
         context, last = np.divmod(pairs, len(word))
         at = np.full(len(code), -1)
         at[fits] = place
-        levels.append(Runs(levels[-1].hashes[context] * MIX + word[last], context, levels[-1].at[fits][first], last, at))
+        full = full[context] * MIX + word[last]
+        levels.append(Runs(full >> unused << unused, context, levels[-1].at[fits][first], last, at))
     return levels
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers of 8 bytes with their first bytes first, then their second ones, and so on. Small or like numbers compress well so."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers with their first bytes first, then their second ones, and so on, compressed. Small or like numbers take little room so."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
 
 
 def _unpacked(packed: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
 def shorter_weight(seen: np.ndarray, smoothing: float) -> np.ndarray:
@@ -142,13 +142,13 @@ def trained(runs: Runs, train: np.ndarray) -> np.ndarray:
 
 def _sent(block: int, level: int, hashes: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
     """Rows of ``SENT``, in the order of the hashes; each hash is kept as its distance from the one before."""
-    order = np.argsort(hashes, kind="stable")
+    order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    numbers, starts = np.unique(part, return_index=True)
-    cuts = list(zip(starts, [*starts, len(part)][1:], strict=True))
+    starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+    cuts = list(zip(starts, [*starts[1:], len(part)], strict=True))
     return pa.RecordBatch.from_arrays([
-        pa.array([level] * len(cuts), pa.int32()), pa.array(numbers.astype(np.int64)), pa.array([block] * len(cuts), pa.int64()),
+        pa.array([level] * len(cuts), pa.int32()), pa.array(part[starts].astype(np.int64)), pa.array([block] * len(cuts), pa.int64()),
         pa.array([_packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
         pa.array([_packed(counts[a:b]) for a, b in cuts], pa.binary())], names=["level", "part", "block", "hashes", "counts"])
 
@@ -171,7 +171,7 @@ def _received(sums: pa.Table, level: int, hashes: np.ndarray) -> np.ndarray:
     """What other blocks counted, in the order of ``hashes``, which are those that the block sent."""
     rows = sorted((r for r in sums.select(["level", "part", "others"]).to_pylist() if r["level"] == level), key=lambda r: r["part"])
     others = np.zeros(len(hashes), np.int64)
-    others[np.argsort(hashes, kind="stable")] = np.concatenate([_unpacked(r["others"]) for r in rows])
+    others[np.argsort(hashes)] = np.concatenate([_unpacked(r["others"]) for r in rows])
     return others
 
 
@@ -179,63 +179,62 @@ def _received(sums: pa.Table, level: int, hashes: np.ndarray) -> np.ndarray:
 class Automaton:
     """The part of the model that a block's texts touch.
 
-    States are numbered by length and place, from ``first[length]`` on; the last number is the empty run. ``backoff`` and ``failure`` have the cost and the goal of
-    each state's failure arc. ``weights`` and ``goals`` have those of the arc for each run: it leaves the run's context on its last word.
+    States are numbered by length and place; the last one is the empty run. ``backoff`` and ``failure`` have the cost and the goal of each state's
+    failure arc. ``arcs`` has a number for the state and word of each other arc, in order, ``weights`` and ``goals`` its log-probability and goal.
     """
-    levels: list[Runs]
-    counts: list[np.ndarray]
-    first: np.ndarray
+    code: np.ndarray
+    n_words: int
+    order: int
     backoff: np.ndarray
     failure: np.ndarray
-    weights: list[np.ndarray]
-    goals: list[np.ndarray]
+    arcs: np.ndarray
+    weights: np.ndarray
+    goals: np.ndarray
 
     @classmethod
     def built(cls, levels: list[Runs], counts: list[np.ndarray], words: np.ndarray, smoothing: float) -> Automaton:
-        """``words`` has the probability of each word by itself, ``counts`` how often each run occurs in training."""
-        first = np.cumsum([0, *(len(c) for c in counts[:-1])])
-        empty, chances = first[-1], [words]
-        for runs, own, context in zip(levels[1:], counts[1:], counts, strict=False):
-            seen = context[runs.context]
-            shorter = shorter_weight(seen, smoothing)
-            chances.append((1 - shorter) * own / np.maximum(seen, 1) + shorter * chances[-1][runs.suffix])
-        failure = [np.full(len(words), empty), *(first[k] + runs.suffix for k, runs in enumerate(levels[1:-1]))]
-        goals = [np.where(counts[0] > 0, np.arange(len(words)), empty)]
+        """``words`` has the probability of each word by itself, ``counts`` how often each run occurs in training. Runs that training lacks have no arc."""
+        n_words, first = len(words), np.cumsum([0, *(len(c) for c in counts[:-1])])
+        empty, chance = first[-1], words
+        failure, arcs, weights, goals = [np.full(n_words, empty)], [], [], []
         for k, runs in enumerate(levels[1:], 1):
-            longest = first[k] + np.arange(len(runs.last)) if k < len(levels) - 1 else first[k - 1] + runs.suffix
-            goals.append(np.where(runs.last == 0, 0, longest))
-        return cls(levels, counts, first, np.log10(shorter_weight(np.concatenate(counts[:-1]), smoothing)), np.concatenate(failure), [np.log10(c) for c in chances], goals)
-
-    def arcs(self, start: int) -> tuple[dict[int, int], list[float], list[int]]:
-        """Arcs for the tokens from ``start`` on: the place of each by state and word, and their weights and goals. A run that training lacks has none."""
-        width, keys, weights, goals = len(self.levels[0].last), [], [], []
-        for k, runs in enumerate(self.levels):
-            near = np.unique(runs.at[start:start + STRETCH])
-            near = near[near >= 0]
-            if k:
-                near = near[self.counts[k][near] > 0]
-            keys.append((self.first[k - 1] + runs.context[near] if k else self.first[-1]) * width + runs.last[near])
-            weights.append(self.weights[k][near])
-            goals.append(self.goals[k][near])
-        return {key: i for i, key in enumerate(np.concatenate(keys).tolist())}, np.concatenate(weights).tolist(), np.concatenate(goals).tolist()
-
-    def walk(self) -> list[float]:
-        """Log10 probability of each text of the block."""
-        code, width = self.levels[0].at, len(self.levels[0].last)
-        backoff, failure = self.backoff.tolist(), self.failure.tolist()
-        found, total, state = [], 0.0, int(self.goals[0][0])
-        for start in range(0, len(code), STRETCH):
-            arcs, weights, goals = self.arcs(start)
-            for word in code[start:start + STRETCH].tolist():
-                while (arc := arcs.get(state * width + word)) is None:
-                    total += backoff[state]
-                    state = failure[state]
-                total += weights[arc]
-                state = goals[arc]
-                if not word:
-                    found.append(total)
-                    total = 0.0
-        return found
+            seen, own = counts[k - 1][runs.context], counts[k]
+            shorter = shorter_weight(seen, smoothing)
+            chance = (1 - shorter) * own / np.maximum(seen, 1) + shorter * chance[runs.suffix]
+            suffix, known = first[k - 1] + runs.suffix, own > 0
+            if k < len(levels) - 1:
+                failure.append(suffix)
+            goal = np.where(runs.last == 0, 0, first[k] + np.arange(len(own)) if k < len(levels) - 1 else suffix)
+            arcs.append(((first[k - 1] + runs.context) * n_words + runs.last)[known])
+            weights.append(np.log10(chance[known]))
+            goals.append(goal[known])
+        alone = np.arange(n_words)
+        return cls(levels[0].at, n_words, len(levels), np.log10(shorter_weight(np.concatenate(counts[:-1]), smoothing)), np.concatenate(failure),
+                   np.concatenate([*arcs, empty * n_words + alone]), np.concatenate([*weights, np.log10(words)]), np.concatenate([*goals, np.where(counts[0] > 0, alone, empty)]))
+
+    def walk(self) -> np.ndarray:
+        """Log10 probability of each token of the block.
+
+        Many walks go on side by side, each through its own stretch of tokens. A state tells the last ``order - 1`` words at most,
+        so a walk that begins that many words before its stretch enters it in the same state as one that began with the text.
+        """
+        ahead = self.order - 1
+        walks = -(-len(self.code) // STRETCH)
+        codes = np.concatenate([np.zeros(ahead, np.int64), self.code, np.zeros(walks * STRETCH - len(self.code), np.int64)])
+        at, state = np.arange(walks) * STRETCH, np.full(walks, len(self.backoff))
+        found = np.zeros((STRETCH + ahead, walks))
+        for step, total in enumerate(found):
+            word, left = codes[at + step], np.arange(walks)
+            while len(left):
+                wanted = state[left] * self.n_words + word[left]
+                arc = np.searchsorted(self.arcs, wanted)
+                there = self.arcs[arc] == wanted
+                through, arc, left = left[there], arc[there], left[~there]
+                total[through] += self.weights[arc]
+                state[through] = self.goals[arc]
+                total[left] += self.backoff[state[left]]
+                state[left] = self.failure[state[left]]
+        return found[ahead:].T.ravel()[:len(self.code)]
 
 
 def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, order: int = ORDER, smoothing: float = SMOOTHING) -> DataFrame:
@@ -248,14 +247,14 @@ def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, or
     rows = small_batches(documents).select(key.alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.cast("string").alias("text"))
     texts = written(blocks(rows), "text-blocks")
     tokens, everything = texts.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
-    parts = 1 + everything // PART_TOKENS
+    parts, bits = 1 + everything // PART_TOKENS, min(64, (everything * order).bit_length() + SPARE_BITS)
 
     def counted(lengths: range) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in batch.to_pylist():
                     train = ~np.repeat(np.array(row["held_out"], bool), row["sizes"])
-                    levels = block_runs(block_codes(row["codes"]), np.frombuffer(row["words"], np.uint64), lengths[-1])
+                    levels = block_runs(_unpacked(row["codes"], np.int32).astype(np.int64), np.frombuffer(row["words"], np.uint64), lengths[-1], bits)
                     for length in lengths:
                         runs = levels[length - 1]
                         yield _sent(row["block"], length - 1, runs.hashes, trained(runs, train), parts)
@@ -266,7 +265,7 @@ def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, or
 
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
         row = block.select(["held_out", "sizes", "codes", "words"]).to_pylist()[0]
-        levels = block_runs(block_codes(row["codes"]), np.frombuffer(row["words"], np.uint64), order)
+        levels = block_runs(_unpacked(row["codes"], np.int32).astype(np.int64), np.frombuffer(row["words"], np.uint64), order, bits)
         train = ~np.repeat(np.array(row["held_out"], bool), row["sizes"])
         counts = [trained(runs, train) + _received(sums, level, runs.hashes) for level, runs in enumerate(levels)]
         chance = (counts[0] + 1) / (tokens + distinct + 1)
@@ -274,7 +273,7 @@ def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, or
         known, base = (np.add.reduceat(x[levels[0].at], starts) for x in ((counts[0] > 0).astype(np.int64), np.log10(chance)))
         return pa.table({"key": block["keys"].combine_chunks().flatten(), "held_out": pa.array(row["held_out"], pa.bool_()), "n_tokens": pa.array(row["sizes"], pa.int64()),
                          "n_known": pa.array(known), "train_tokens": pa.array([tokens] * len(known), pa.int64()), "base_score": pa.array(base),
-                         "score": pa.array(Automaton.built(levels, counts, chance, smoothing).walk(), pa.float64())})
+                         "score": pa.array(np.add.reduceat(Automaton.built(levels, counts, chance, smoothing).walk(), starts))})
 
     kind = rows.schema["key"].dataType.simpleString()
     return texts.drop("train_tokens").groupBy("block").cogroup(words.union(counted(range(2, order + 1))).groupBy("block")).applyInArrow(

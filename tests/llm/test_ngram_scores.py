@@ -33,7 +33,7 @@ def plain(train: list[list[str]], texts: list[list[str]], smoothing: float, orde
     return [sum(math.log10(chance(tuple(["\n", *t][max(0, i + 2 - order):i + 1]), w)) for i, w in enumerate(t)) for t in texts]
 
 
-@pytest.mark.parametrize(("smoothing", "order", "stretch"), [(g.SMOOTHING, 3, 200_000), (5.0, 4, 200_000), (4.0, 2, 7)])
+@pytest.mark.parametrize(("smoothing", "order", "stretch"), [(g.SMOOTHING, 3, 1000), (5.0, 4, 1000), (4.0, 2, 7)])
 def test_scores_match_the_recursive_model(spark, monkeypatch, smoothing, order, stretch):
     monkeypatch.setattr(g, "STRETCH", stretch)
     rng = random.Random(4)
