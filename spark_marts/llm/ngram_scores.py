@@ -8,7 +8,7 @@ One walk from left to right carries the state through each text and adds up what
 No task could hold all of the automaton. So texts are dealt into blocks, and each block is scored by the part that
 its own runs touch. Blocks send their runs, as 64-bit hashes with counts, to where the same runs of all blocks
 are summed, and get back what the other blocks counted. Smoothing needs no more than the counts of a run and of its context, so one such exchange is enough.
-Words have 64-bit hashes. Those of longer runs grow with the corpus, so that about one run in a million shares its hash with another.
+Words have 64-bit hashes. Those of longer runs grow with the corpus, so that about one run in 100,000 shares its hash with another.
 """
 
 from __future__ import annotations
@@ -34,12 +34,12 @@ SMOOTHING, GROWTH = 3.0, 0.8
 #: Ends each text, and stands before its first word. No word holds white space. Its number is 0 in each block.
 END = b"\n"
 #: Tokens of a block, unless a single text has more, and tokens of the corpus for each part that runs are dealt to.
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 1_000_000
 PART_TOKENS = 500_000
 #: Tokens that each of a block's walks takes.
 STRETCH = 1000
-#: Bits that the hash of a run has beyond those that number all runs.
-SPARE_BITS = 20
+#: Bits that the hash of a run has beyond those that number all runs of its length.
+SPARE_BITS = 17
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SENT = "level int, part long, block long, hashes binary, counts binary"
 SUMS = "level int, part long, block long, others binary, fresh long"
@@ -247,7 +247,7 @@ def scores(documents: DataFrame, key: Column, text: Column, held_out: Column, or
     rows = small_batches(documents).select(key.alias("key"), F.coalesce(held_out, F.lit(False)).alias("held_out"), text.cast("string").alias("text"))
     texts = written(blocks(rows), "text-blocks")
     tokens, everything = texts.agg(F.coalesce(F.sum("train_tokens"), F.lit(0)), F.coalesce(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)), F.lit(0))).first()
-    parts, bits = 1 + everything // PART_TOKENS, min(64, (everything * order).bit_length() + SPARE_BITS)
+    parts, bits = 1 + everything // PART_TOKENS, min(64, everything.bit_length() + SPARE_BITS)
 
     def counted(lengths: range) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
