@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,9 +40,14 @@ MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("nav header footer aside form menu dialog button select head".split())
 ASIDE_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header menu modal
     nav navbar navigation newsletter notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Last words of class names that name a part, like comment-list and ad-slot: their first word tells of what.
+PARTS = frozenset("""area author block body box btn button buttons card container content count entry form frame group inner item items label link links list
+    meta panel posts section slot text thread title unit wrap wrapper zone""".split())
+#: Class names of articles that are comments on another one.
+COMMENTS = frozenset("comment comments reply replies".split())
 #: First words of class names that tell about an element's surroundings, like has-sidebar.
 STATES = frozenset("has hide is no show with without".split())
-#: Elements that hold a page or its article: no class name sets them apart.
+#: Elements that hold a page or its article: no class name sets them apart, but an article may be a comment.
 WHOLE = frozenset("html body main article".split())
 #: An end tag that is left out: these elements end where another of their group starts.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
@@ -50,7 +56,7 @@ ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)
 
 @dataclass
 class Piece:
-    """Text between two tags, still encoded; ``path`` lists the open elements."""
+    """Text between two tags, still encoded; ``path`` stands for the open elements."""
     path: str
     text: str
     block: int
@@ -58,21 +64,41 @@ class Piece:
     aside: bool
 
 
-def _set_apart(marks: str) -> bool:
-    """Whether a class name, id or role names something apart from the text: sidebar and left-sidebar do, has-sidebar and sidebar-open don't."""
-    names = (re.findall("[a-z]+", name) for name in marks.split())
-    return any(words and words[-1] in ASIDE_WORDS and words[0] not in STATES for words in names)
+@dataclass
+class Element:
+    """An open element; ``outer`` is the place of the innermost one around or at it that isn't within a line, -1 without any."""
+    name: str
+    path: str
+    main: bool
+    aside: bool
+    article: bool
+    outer: int
+
+
+def _set_apart(marks: str, words: frozenset[str] = ASIDE_WORDS) -> bool:
+    """Whether a class name, id or role names something apart from the text: sidebar, left-sidebar and comment-list do, has-sidebar and sidebar-open don't."""
+    for mark in marks.split():
+        names = re.findall("[a-z]+", mark)
+        if names and names[0] not in STATES and (names[-1] in words or names[0] in words and names[-1] in PARTS):
+            return True
+    return False
 
 
 def pieces(page: str) -> Iterator[Piece]:
-    """The texts of a page in order, with where they stand. Unclosed and stray tags are put up with."""
-    open_: list[tuple[str, str, bool, bool]] = []  # name, path, in an article, set apart
+    """The texts of a page in order, with where they stand. Unclosed and stray tags are put up with, however many and deep."""
+    open_ = [Element("", "", False, False, False, -1)]
+    names: Counter[str] = Counter()
     at, block = 0, 0
+
+    def close(k: int) -> None:
+        names.subtract(e.name for e in open_[k:])
+        del open_[k:]
+
     while True:
         tag = MARKUP.search(page, at)
+        around = open_[-1]
         if text := page[at:tag.start() if tag else len(page)]:
-            _, path, main, aside = open_[-1] if open_ else ("", "", False, False)
-            yield Piece(path, text, block, main, aside)
+            yield Piece(around.path, text, block, around.main, around.aside)
         if not tag:
             return
         at = tag.end()
@@ -82,10 +108,8 @@ def pieces(page: str) -> Iterator[Piece]:
         if name not in INLINE and name not in RAW:
             block += 1
         if tag[1]:
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0] == name:
-                    del open_[k:]
-                    break
+            if names[name] > 0:
+                close(next(k for k in range(len(open_) - 1, 0, -1) if open_[k].name == name))
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -93,19 +117,17 @@ def pieces(page: str) -> Iterator[Piece]:
             continue
         if name in VOID:
             if name == "br":
-                yield Piece(open_[-1][1] if open_ else "", " ", block, open_[-1][2] if open_ else False, open_[-1][3] if open_ else False)
+                yield Piece(around.path, " ", block, around.main, around.aside)
             continue
-        if name in SIBLINGS:
-            for k in range(len(open_) - 1, -1, -1):
-                if open_[k][0] in SIBLINGS[name].split():
-                    del open_[k:]
-                    break
-                if open_[k][0] not in INLINE:
-                    break
-        _, path, main, aside = open_[-1] if open_ else ("", "", False, False)
+        if name in SIBLINGS and around.outer > 0 and open_[around.outer].name in SIBLINGS[name].split():
+            close(around.outer)
+            around = open_[-1]
         marks = " ".join(a.strip("\"'").lower() for a in ATTRIBUTE.findall(tag[3])) if tag[3] else ""
-        open_.append((name, f"{path}/{name}{'.' + marks if marks else ''}", main or name in MAIN or marks == "main",
-                      aside or name in ASIDE or name not in WHOLE and _set_apart(marks)))
+        whole = name in WHOLE and not (name == "article" and (around.article or _set_apart(marks, COMMENTS)))
+        path = xxhash.xxh64_hexdigest(f"{around.path}/{name}{'.' + marks if marks else ''}".encode("utf-8", "replace"))
+        open_.append(Element(name, path, around.main or name in MAIN or marks == "main", around.aside or name in ASIDE or not whole and _set_apart(marks, ASIDE_WORDS | COMMENTS),
+                             around.article or name == "article", around.outer if name in INLINE else len(open_)))
+        names[name] += 1
 
 
 def _token(path: str, text: str) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -21,6 +22,8 @@ from .storage import small_batches
 
 #: How the byte-level vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that is too long for the tokenizer's own splitting, which fails beyond some 700,000 characters.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 BUCKET = 1024
 LIMITS = (512, 1024, 2048, 4096, 8192, 16384, 32768, 65536, 131072)
 
@@ -37,6 +40,19 @@ def vocabulary_file(path: str | None = None) -> bytes:
         return file.read()
 
 
+def token_count(tokens: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a text, with white space of any length.
+
+    The split pattern makes one piece of all white space but its last character, or of all of it at the text's end. Long ones are cut out just so.
+    """
+    count = start = 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text))
+        count += len(tokens.encode_ordinary(text[start:space.start()])) + len(tokens._encode_single_piece(text[space.start():end]))
+        start = end
+    return count + len(tokens.encode_ordinary(text[start:]))
+
+
 def length_histogram(documents: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """Documents by encoded length: (``length``, ``n_docs``). Null and empty texts have length 0.
 
@@ -46,7 +62,7 @@ def length_histogram(documents: DataFrame, rank_file: bytes, text: str = "text")
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, lengths = encoding(rank_file), Counter()
         for batch in batches:
-            lengths.update(len(tokens.encode_ordinary(t)) if t else 0 for t in batch.column(0).to_pylist())
+            lengths.update(token_count(tokens, t) if t else 0 for t in batch.column(0).to_pylist())
         yield pa.RecordBatch.from_arrays([pa.array(list(lengths), pa.int64()), pa.array(list(lengths.values()), pa.int64())], names=["length", "n_docs"])
 
     counted = small_batches(documents).select(F.col(text).cast("string")).mapInArrow(run, "length long, n_docs long")

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .quality import using
 from .storage import written
 
 ORDER = 5
@@ -57,8 +58,8 @@ def seeded(url: Column, words: Sequence[str] = REJECTED_WORDS) -> Column:
 def _grams(url: Column) -> Column:
     """Each character of a URL after its first ://, and the end, with the characters before it."""
     text = F.lower(F.regexp_replace(url, r"(?s)^.*?://", ""))
-    padded = F.concat(F.lit(START * (ORDER - 1)), text, F.lit(STOP))
-    return F.transform(F.sequence(F.lit(1), F.length(text) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+    padded = F.split(F.concat(F.lit(START * (ORDER - 1)), text, F.lit(STOP)), "")
+    return using(padded, lambda all_: F.transform(F.sequence(F.lit(1), F.size(all_) - (ORDER - 1)), lambda i: F.array_join(F.slice(all_, i, ORDER), "")))
 
 
 def character_ratios(urls: DataFrame) -> DataFrame:
@@ -84,9 +85,9 @@ def character_ratios(urls: DataFrame) -> DataFrame:
 
 
 def url_scores(urls: DataFrame, ratios: DataFrame) -> DataFrame:
-    """Mean log-ratio per character of each ``url``: (``url``, ``score``)."""
-    return (urls.select("url", F.explode(_grams(F.col("url"))).alias("gram")).join(ratios, "gram")
-            .groupBy("url").agg(F.avg("ratio").alias("score")))
+    """Mean log-ratio per character of each ``url``: (``id``, ``score``). Only the short ``id`` goes along with each character."""
+    return (urls.select("id", F.explode(_grams(F.col("url"))).alias("gram")).join(ratios, "gram")
+            .groupBy("id").agg(F.avg("ratio").alias("score")))
 
 
 def threshold(scored: DataFrame) -> float:
@@ -118,10 +119,10 @@ def judge_urls(pages: DataFrame, url: str, accepted: Column, rules: Sequence[tup
     """
     rest = pages.drop(*[c for c in pages.columns if c.lower() in ("host", "path", "rule", "score", "verdict")])
     urls = written(rest.where(F.col(url).isNotNull()).select(F.col(url).alias("url"), accepted.alias("accepted")).groupBy("url").agg(
-        F.count(F.lit(1)).alias("n"), F.first("accepted").alias("accepted")), "urls")
+        F.count(F.lit(1)).alias("n"), F.first("accepted").alias("accepted")).withColumn("id", F.monotonically_increasing_id()), "urls")
     seen = F.pmod(F.xxhash64("url"), F.lit(5)) != 0
     ratios = character_ratios(urls.withColumn("accepted", F.when(seen, F.col("accepted"))))
-    scored = written(urls.join(url_scores(urls, ratios), "url"), "scores")
+    scored = written(urls.join(url_scores(urls, ratios), "id"), "scores")
     least = threshold(scored.where(~seen))
     return (rest.join(scored.select(F.col("url").alias(url), "score"), url, "left")
             .withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
