@@ -150,23 +150,25 @@ def program_windows(programs: DataFrame) -> DataFrame:
     return programs.select("program_name", "start_at", "end_at_exclusive")
 
 
-def claimed_activity(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:
-    """Hourly activity with every claim that covers it inside the program's window: adds ``program_name``, ``user_email``, ``alias`` and ``code_url``.
+def activity_since_claims(hourly: DataFrame, claimed: DataFrame) -> DataFrame:
+    """Hourly activity with each of ``claimed`` (from ``consolidate_claims``) whose project it is and whose first hour it isn't before.
 
     Every matching claim gives a row; this is an interval join, not a nearest match.
     """
     activity = (hourly.where(F.col("first_email").isNotNull())
                 .withColumn("user_email", T.normalize_email("first_email"))
                 .withColumn("alias", T.alias_key("project_name")))
-    claimed = (consolidate_claims(claims)
-               .select("program_name", "user_email", F.col("editor_alias").alias("alias"), "code_url",
-                       F.date_trunc("hour", "claim_start_ts").alias("claim_hour"))
-               .join(program_windows(programs), "program_name"))
+    begun = claimed.withColumn("claim_hour", F.date_trunc("hour", "claim_start_ts")).withColumnRenamed("editor_alias", "alias").drop("project_name", "claim_start_ts")
+    return (activity.join(begun, ["user_email", "alias"])
+            .where(F.col("claim_hour").isNull() | (F.col("activity_time") >= F.col("claim_hour"))))
+
+
+def claimed_activity(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:
+    """Hourly activity with every claim that covers it inside the program's window: adds ``program_name``, ``user_email``, ``alias`` and ``code_url``."""
+    claimed = consolidate_claims(claims).join(program_windows(programs), "program_name")
     t = F.col("activity_time")
-    return (activity.join(claimed, ["user_email", "alias"])
-            .where((F.col("claim_hour").isNull() | (t >= F.col("claim_hour")))
-                   & (t >= F.col("start_at"))
-                   & (F.col("end_at_exclusive").isNull() | (t < F.col("end_at_exclusive")))))
+    return activity_since_claims(hourly, claimed).where(
+        (t >= F.col("start_at")) & (F.col("end_at_exclusive").isNull() | (t < F.col("end_at_exclusive"))))
 
 
 def claimed_activity_hours(hourly: DataFrame, claims: DataFrame, programs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions import time as TM
 from ..sources.tables import read_table
-from .activity import claimed_activity, headcount_shares, hourly_project_activity
+from .activity import activity_since_claims, claimed_activity, consolidate_claims, headcount_shares, hourly_project_activity
 
 AS_OF = "2026-09-01"
 MAX_DAILY_HOURS = 24
@@ -26,9 +26,9 @@ LAGGING_HOURS, STALE_HOURS = 48, 168
 METHOD_LABELS = {"editor": "Editor time", "hourly_log": "Custom time", "daily_total": "Daily totals", "presence": "Presence"}
 
 
-def time_entries(hourly: DataFrame, claims: DataFrame, programs: DataFrame, logged_time: DataFrame) -> DataFrame:
-    """Rows of all sources in one shape; a daily total is spread over the 24 hours of its UTC date."""
-    claimed = claimed_activity(hourly, claims, programs).select(
+def time_entries(claimed: DataFrame, logged_time: DataFrame) -> DataFrame:
+    """Claimed editor hours and logged time in one shape; a daily total is spread over the 24 hours of its UTC date."""
+    claimed = claimed.select(
         F.lit("editor").alias("method"), F.concat_ws(":", "editor_user_id", "alias").alias("source_id"), "program_name", F.col("user_email").alias("person"),
         "project_name", "alias", T.overlap_key("code_url").alias("repository"), F.col("activity_time").alias("activity_hour"), F.col("coding_hours").cast("double").alias("raw_hours"))
     hours = F.col("raw_hours_logged").cast("double")
@@ -43,12 +43,11 @@ def time_entries(hourly: DataFrame, claims: DataFrame, programs: DataFrame, logg
     return claimed.unionByName(logged)
 
 
-def credited_hours(entries: DataFrame, same_day: bool = True) -> DataFrame:
+def credited_hours(entries: DataFrame) -> DataFrame:
     """Add ``split`` and ``credited_hours`` to ``time_entries``.
 
     Editor and hourly rows of one person, program and UTC day are scaled down to 24 hours. They are then divided by ``split``, the number of
-    programs that get credit for the same work: the same repository on that day (with ``same_day`` false: on any day), or the same
-    editor project in the same hour. Daily totals and presence marks count in full, and so do rows without a person, at most 24 hours each.
+    programs that get credit for the same work: the same repository on that day, or the same editor project in the same hour. Daily totals and presence marks count in full, and so do rows without a person, at most 24 hours each.
     """
     shared = F.col("method").isin("editor", "hourly_log") & F.col("person").isNotNull()
     raw = F.least(F.col("raw_hours"), F.lit(float(MAX_DAILY_HOURS)))
@@ -62,23 +61,48 @@ def credited_hours(entries: DataFrame, same_day: bool = True) -> DataFrame:
 
     rows = (rows.withColumn("_capped", raw * F.least(F.lit(1.0), F.lit(float(MAX_DAILY_HOURS)) / F.greatest(total, F.lit(1.0))))
             .withColumn("_by_alias", F.when(F.col("alias").isNotNull(), programs("_day", "alias", "activity_hour")))
-            .withColumn("_by_repository", F.when(F.col("repository").isNotNull(), programs(*(["_day"] if same_day else []), "repository"))))
+            .withColumn("_by_repository", F.when(F.col("repository").isNotNull(), programs("_day", "repository"))))
     split = F.greatest(F.lit(1), "_by_alias", "_by_repository")
     return rows.withColumn("split", split).withColumn("credited_hours", F.col("_capped") / F.col("split")).select(*others.columns).unionByName(others)
 
 
-def credited_time_log(entries: DataFrame, as_of: str = AS_OF, same_day: bool = True, zone: str = TM.REPORT_ZONE) -> DataFrame:
+def credited_time_log(entries: DataFrame, as_of: str = AS_OF, zone: str = TM.REPORT_ZONE) -> DataFrame:
     """The credited log of all complete local days before ``as_of``, with each row's share of an active person.
 
     ``dau`` sums to the distinct people of a program and day, ``dau_deduped`` to those of a day. Rows without a person have neither.
     """
-    rows = credited_hours(entries, same_day).withColumn("activity_date", TM.local_date("activity_hour", zone)).withColumn("_hrs", F.col("credited_hours"))
+    rows = credited_hours(entries).withColumn("activity_date", TM.local_date("activity_hour", zone)).withColumn("_hrs", F.col("credited_hours"))
     known = F.col("person").isNotNull()
     none = F.lit(None).cast("double")
     log = headcount_shares(rows.where(known)).unionByName(rows.where(~known).withColumn("dau", none).withColumn("dau_deduped", none))
     return log.where(F.col("activity_date") < F.to_date(F.lit(as_of))).drop("_hrs", "alias")
 
 
+def all_time_split_log(hourly: DataFrame, claims: DataFrame, programs: DataFrame, logged_time: DataFrame) -> DataFrame:
+    """All hours since each program's start, divided among the programs that one repository was ever handed in to.
+
+    A person's repository is shared by every program that a claim or a logged entry of theirs names with it, on any day and even
+    without hours. Editor hours are also shared by the programs that claim the same project in that hour; the larger number, ``split``,
+    divides the row. Hours before a program's start still count as shared, but aren't listed. No daily cap applies.
+    """
+    kept = consolidate_claims(claims)
+    rows = time_entries(activity_since_claims(hourly, kept), logged_time).where("raw_hours > 0")
+    repository = T.overlap_key("code_url").alias("repository")
+    named = kept.select("program_name", F.col("user_email").alias("person"), repository).unionByName(
+        logged_time.select("program_name", T.normalize_email("user_email").alias("person"), repository))
+    shared = (named.where("person IS NOT NULL AND repository IS NOT NULL").groupBy("person", "repository")
+              .agg(F.count_distinct("program_name").cast("int").alias("_by_repository")))
+    editor = F.col("method") == "editor"
+    by_alias = F.size(F.collect_set("program_name").over(Window.partitionBy("person", "alias", "activity_hour")))
+    rows = rows.where(editor).withColumn("_by_alias", by_alias).unionByName(rows.where(~editor).withColumn("_by_alias", F.lit(1)))
+    # Rows that can't share a repository pass by the join, where they would all have the same key.
+    can_share = F.col("person").isNotNull() & F.col("repository").isNotNull()
+    split = rows.where(can_share).join(shared, ["person", "repository"], "left").unionByName(rows.where(~can_share), allowMissingColumns=True)
+    starts = programs.groupBy("program_name").agg(F.min("start_at").alias("_start"))
+    return (split.withColumn("split", F.greatest("_by_alias", "_by_repository")).withColumn("credited_hours", F.col("raw_hours") / F.col("split"))
+            .join(starts, "program_name", "left").where("_start IS NULL OR activity_hour >= _start").drop("_start", "_by_alias", "_by_repository", "alias"))
+
+
 def activity_dashboard(log: DataFrame, logged_time: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Active people, hours, methods, source health and chart flags per program and day, and per day over all programs (``program_name`` null).
 
@@ -107,18 +131,18 @@ def activity_dashboard(log: DataFrame, logged_time: DataFrame, as_of: str = AS_O
 
 # ---------------------------------------------------------------- jobs over a folder of raw tables
 
-def _entries(spark: SparkSession, root: str) -> DataFrame:
+def _inputs(spark: SparkSession, root: str) -> list[DataFrame]:
     hourly = hourly_project_activity(read_table(spark, root, "heartbeats"), read_table(spark, root, "email_addresses"))
-    return time_entries(hourly, *[read_table(spark, root, t) for t in ("program_claims", "programs", "logged_time")])
+    return [hourly, *[read_table(spark, root, t) for t in ("program_claims", "programs", "logged_time")]]
 
 
 def summer_time_log_job(spark: SparkSession, root: str) -> DataFrame:
-    return credited_time_log(_entries(spark, root))
+    hourly, claims, programs, logged_time = _inputs(spark, root)
+    return credited_time_log(time_entries(claimed_activity(hourly, claims, programs), logged_time))
 
 
 def all_time_split_log_job(spark: SparkSession, root: str) -> DataFrame:
-    """The log with repositories shared on any day, not only on the same one."""
-    return credited_time_log(_entries(spark, root), same_day=False)
+    return all_time_split_log(*_inputs(spark, root))
 
 
 def activity_dashboard_job(spark: SparkSession, root: str) -> DataFrame:

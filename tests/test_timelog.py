@@ -31,8 +31,25 @@ def test_hours_are_capped_and_split(entries):
     found = {r["source_id"]: (r["split"], r["credited_hours"]) for r in timelog.credited_hours(entries).collect()}
     assert found == {"long": (1, 12), "rest": (1, 12), "repo1": (2, 2), "repo2": (2, 1), "later": (1, 3), "e1": (2, .5), "e2": (2, .5), "e3": (1, 1),
                      "total": (1, 1.5), "zero": (1, 0), "nobody": (1, 24)}
-    ever = {r["source_id"]: r["split"] for r in timelog.credited_hours(entries, same_day=False).collect()}
-    assert (ever["repo1"], ever["later"], ever["total"]) == (3, 3, 1)
+
+
+def test_a_repository_is_shared_by_all_programs_that_ever_named_it(spark):
+    # All people, links and hours are made up for the test.
+    hourly = spark.createDataFrame([(1, "q@x.org", "game", at(1), 1.0), (1, "q@x.org", "game", at(9), 1.0), (2, "s@x.org", "site", at(1), 0.5)],
+                                   "editor_user_id long, first_email string, project_name string, activity_time timestamp, coding_hours double")
+    url, other = "https://github.com/q/game", "https://github.com/s/site"
+    claims = spark.createDataFrame([("A", "q@x.org", "game", "game", url, at(1)), ("B", "q@x.org", "unused", "game", url, None), ("C", "q@x.org", "game", "game", None, at(5)),
+                                    ("A", "s@x.org", "site", "site", other, None), ("B", "s@x.org", "site", "site", None, None)],
+                                   "program_name string, user_email string, editor_alias string, project_name string, code_url string, claim_start_ts timestamp")
+    programs = spark.createDataFrame([("A", at(1, 0)), ("B", at(3)), ("C", None)], "program_name string, start_at timestamp")
+    logged = spark.createDataFrame([(1, "hourly_log", None, "D", "Q@x.org", "game", url, at(20), 30.0), (2, "hourly_log", None, "D", None, "game", url, at(20), 2.0),
+                                    (3, "presence", "commit_day", "E", "q@x.org", "game", url, at(20), 0.0)],
+                                   "entry_id long, logging_method string, source_detail string, program_name string, user_email string, project_name string, code_url string, "
+                                   "activity_hour timestamp, raw_hours_logged double")
+    found = {(r["program_name"], r["person"], r["activity_hour"].day): (r["split"], r["credited_hours"]) for r in timelog.all_time_split_log(hourly, claims, programs, logged).collect()}
+    # The game was handed in to A, B (without hours), D and E (without hours). B had not begun when the site was worked on, yet has its share.
+    assert found == {("A", "q@x.org", 1): (4, .25), ("A", "q@x.org", 9): (4, .25), ("C", "q@x.org", 9): (2, .5), ("D", "q@x.org", 20): (4, 7.5), ("D", None, 20): (1, 2),
+                     ("A", "s@x.org", 1): (2, .25)}
 
 
 def test_shares_add_up_to_people_and_open_days_are_left_out(entries):
