@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections import defaultdict
+
+from pyspark.sql import functions as F
 
 from spark_marts.plans import documents, people, spend, spend_documents, sync
 from spark_marts.plans.ledger import org_tree_roots
@@ -12,12 +16,25 @@ from spark_marts.sources.tables import read_table
 def test_documents_hold_exactly_the_published_facts(spark, small_dir):
     orgs = read_table(spark, small_dir, "orgs")
     trees = org_tree_roots(orgs)
-    tables = spend_documents.spend_tables(spend.spend_of_folder(spark, small_dir, trees), trees, orgs)
-    published = spend_documents.publish_spend_documents(tables, size=20)
-    assert published.where("kind = 'transactions'").count() > tables["transactions"].select("root_id").distinct().count()
-    for kind, rows in spend_documents.documents_to_tables(published).items():
-        expected = tables[kind].select(*rows.columns)
-        assert rows.count() == expected.count() and rows.exceptAll(expected).isEmpty(), kind
+    budgets = spend.personal_budget_orgs(orgs).selectExpr("org_id AS root_id", "org_id", "0 AS depth")
+    owners = {"program": spend_documents.spend_tables(spend.spend_of_folder(spark, small_dir, trees), trees, orgs),
+              "budget": spend_documents.spend_tables(spend.budget_entries(spend.enriched_ledger_job(spark, small_dir), orgs), budgets, orgs)}
+    published = spend_documents.publish_spend_documents(owners, size=20).persist()
+    back = spend_documents.documents_to_tables(published)
+    for kind, tables in owners.items():
+        for name in spend_documents.LISTS:
+            rows = back[name].where(F.col("kind") == kind).drop("kind")
+            expected = tables[name].select(*rows.columns)
+            assert rows.count() == expected.count() > 0 and rows.exceptAll(expected).isEmpty(), (kind, name)
+
+    pages = defaultdict(dict)
+    for r in published.where("kind <> 'index'").collect():
+        pages[r["kind"], r["root_id"]][r["page"]] = json.loads(r["body"])
+    assert {(r["kind"], r["root_id"]): r["pages"] for r in back["index"].collect()} == {owner: len(found) for owner, found in pages.items()}
+    assert any(len(found) > 1 for found in pages.values())
+    for found in pages.values():
+        dates = [[t.get("date", "") for t in found[n]["transactions"]] for n in range(len(found))]
+        assert [d for page in dates for d in page] == sorted(d for page in dates for d in page) and all(len(page) == 20 for page in dates[:-1] if dates[-1])
 
 
 def test_changes_are_listed_on_the_days_they_touch(spark):
