@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,6 +28,9 @@ from ..operators.lineage import cut_lineage
 from ..operators.sync import latest_per_key, row_hash
 from ..plans.activity import DEFAULT_TIMEOUT, coding_beats
 
+# Epoch seconds later than any beat's: the source has ended.
+END_OF_SOURCE = 2**40
+
 # ------------------------------------------------------------------ plumbing
 
 
@@ -261,14 +264,37 @@ def capped_gaps(stream: DataFrame, out: str, state: str, checkpoint: str,
         _overwrite_partitions(fresh, summary_path, ["beat_day"])
         _overwrite_partitions(gaps, out, ["beat_day"])
         if hourly_out is not None:
-            hourly = (gaps.withColumn("activity_time", TM.local_hour_start("ts", zone))
-                      .groupBy("user_id", "project", "activity_time", "beat_day")
-                      .agg(F.sum(F.col("gap_seconds").cast("decimal(20,6)")).alias("_secs"))
-                      .where(F.col("_secs") > 0)
-                      .select(F.col("user_id").alias("editor_user_id"), F.col("project").alias("project_name"),
-                              "activity_time",
-                              F.round(F.least(F.col("_secs") / F.lit(3600), F.lit(1)), 2)
-                              .cast("decimal(18,2)").alias("coding_hours"), "beat_day"))
-            _overwrite_partitions(hourly, hourly_out, ["beat_day"])
+            _overwrite_partitions(_hourly_totals(gaps, zone, "beat_day"), hourly_out, ["beat_day"])
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+
+
+def _hourly_totals(gaps: DataFrame, zone: str, *kept: str) -> DataFrame:
+    return (gaps.withColumn("activity_time", TM.local_hour_start("ts", zone))
+            .groupBy("user_id", "project", "activity_time", *kept)
+            .agg(F.sum(F.col("gap_seconds").cast("decimal(20,6)")).alias("_secs"))
+            .where(F.col("_secs") > 0)
+            .select(F.col("user_id").alias("editor_user_id"), F.col("project").alias("project_name"),
+                    "activity_time",
+                    F.round(F.least(F.col("_secs") / F.lit(3600), F.lit(1)), 2)
+                    .cast("decimal(18,2)").alias("coding_hours"), *kept))
+
+
+def append_final_hours(spark: SparkSession, gaps: str, out: str, until: int = END_OF_SOURCE,
+                       zone: str = TM.REPORT_ZONE) -> None:
+    """Append the coding totals of hours that no later beat can change, each hour once.
+
+    ``gaps`` is the output of ``capped_gaps``. ``until`` (epoch seconds) is the source's promise that all beats before that
+    instant have arrived; the default says that the source has ended. Hours that end later wait for a later call. ``out`` is
+    partitioned by ``until``, so a call that failed is simply repeated.
+    """
+    def day(seconds: int) -> Column:
+        return F.date_from_unix_date(F.lit(seconds // 86400))
+
+    end = F.unix_seconds(TM.local_hour_start("ts", zone)) + 3600
+    beats = spark.read.parquet(gaps).where((F.col("beat_day") <= day(until)) & (end <= until))
+    if table_exists(spark, out):
+        before = spark.read.parquet(out).where(F.col("until") < until).agg(F.max("until")).first()[0]
+        if before is not None:
+            beats = beats.where((F.col("beat_day") >= day(before - 3600)) & (end > before))
+    _overwrite_partitions(_hourly_totals(beats, zone).withColumn("until", F.lit(until).cast("bigint")), out, ["until"])

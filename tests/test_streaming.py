@@ -108,3 +108,23 @@ def test_an_id_that_first_arrives_a_month_late_is_landed_once(spark, monkeypatch
     schema = spark.createDataFrame([], SCHEMA).schema
     J.run_until_drained(J.land_unique(J.read_stream(spark, source, schema), "id", "created_at", out, ckpt))
     assert sorted(r["id"] for r in spark.read.parquet(out).select("id").collect()) == [*range(1, 10), 20]
+
+
+def test_each_hour_is_appended_once_it_is_final(spark):
+    source, beats = _source(spark), spark.createDataFrame([r for b in BATCHES for r in b], SCHEMA)
+    gaps, out, state, ckpt = (new_run_dir(spark, name) for name in ("t-gaps", "t-final", "t-state", "t-ckpt"))
+    J.run_until_drained(J.capped_gaps(J.read_stream(spark, source, beats.schema), gaps, state, ckpt))
+    want = activity.hourly_project_activity(beats, spark.createDataFrame([], "user_id bigint, email string, id bigint"))
+    want = sorted(map(tuple, want.select("editor_user_id", "project_name", "activity_time", "coding_hours").collect()))
+
+    def written():
+        return sorted(tuple(r)[:4] for r in spark.read.parquet(out).collect())
+    hour = int(T0) // 3600 * 3600
+    J.append_final_hours(spark, gaps, out, hour + 3599)
+    assert not J.table_exists(spark, out) or written() == []
+    J.append_final_hours(spark, gaps, out, hour + 3600)
+    first = written()
+    assert first == [r for r in want if r[2].timestamp() <= T0] and 0 < len(first) < len(want)
+    for _ in range(2):
+        J.append_final_hours(spark, gaps, out)
+        assert written() == want
