@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from ..functions import time as TM
+from ..operators.patterns import containing
 from ..session import new_run_dir
 from ..sources.sinks import replace_table
 from ..sources.tables import read_table
@@ -245,6 +246,20 @@ def signup_counts(programs: DataFrame, contacts: DataFrame) -> DataFrame:
                     F.coalesce("distinct_emails", F.lit(0)).cast("bigint").alias("distinct_emails")))
 
 
+def referral_mentions(programs: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per program and referral key, contacts and distinct people whose sign-up source holds the key anywhere, in any case.
+
+    Keys are compared with distinct sources only, of which there are far fewer than contacts.
+    """
+    keys = program_name_keys(programs).select("program_id", F.explode("referral_keys").alias("referral_key"))
+    people = contacts.where(F.col("source").isNotNull()).select(F.lower("source").alias("source"), T.normalize_email("email").alias("person"))
+    mentioned = containing(people.select("source").distinct(), "source", keys, "referral_key")
+    counts = (people.join(mentioned, "source").groupBy("referral_key")
+              .agg(F.count(F.lit(1)).alias("contacts"), F.count_distinct("person").alias("distinct_emails")))
+    return (keys.join(counts, "referral_key", "left").fillna(0, ["contacts", "distinct_emails"])
+            .select("program_id", "referral_key", "contacts", "distinct_emails"))
+
+
 def _people(df: DataFrame, column: str) -> DataFrame:
     e = T.normalize_email(column)
     return df.select(e.alias("email")).where(F.col("email").isNotNull() & (F.trim("email") != "")).distinct()
@@ -514,6 +529,10 @@ def signup_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return signup_counts(read_table(spark, root, "programs"), _export(spark, root))
 
 
+def referral_mentions_job(spark: SparkSession, root: str) -> DataFrame:
+    return referral_mentions(read_table(spark, root, "programs"), _export(spark, root))
+
+
 def program_name_keys_job(spark: SparkSession, root: str) -> DataFrame:
     return program_name_keys(read_table(spark, root, "programs"))
 

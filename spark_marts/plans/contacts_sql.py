@@ -188,3 +188,11 @@ s AS (SELECT norm_email(email) AS email, bool_or(coalesce(lower(trim(subscribed)
       FROM audience_export GROUP BY 1)
 SELECT d.email, d.event_at, d.event, d.source, s.subscribed FROM d LEFT JOIN s ON s.email = d.email
 """)
+
+REFERRAL_MENTIONS_SQL = _NORM + "WITH named AS (" + PROGRAM_NAME_KEYS_SQL + """),
+k AS (SELECT program_id, unnest(referral_keys) AS referral_key FROM named)
+SELECT k.program_id, k.referral_key, CAST(count(a.source) AS BIGINT) AS contacts,
+       CAST(count(DISTINCT norm_email(a.email)) AS BIGINT) AS distinct_emails
+FROM k LEFT JOIN audience_export a ON contains(lower(a.source), k.referral_key)
+GROUP BY ALL
+"""
