@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .lineage import cut_lineage
+from ..sources.sinks import rebuilt_table
 from .windows import best_row
 
 # ----------------------------------------------------------------- fingerprints
@@ -46,7 +46,8 @@ def row_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     NULL differs from '' and from any value, and moving text across a column
     boundary (('ab', 'c') against ('a', 'bc')) changes the bytes. The result is
     the MD5 digest of that encoding: the same on every run and machine, and
-    computed inside whole-stage code generation.
+    computed inside whole-stage code generation. It is never NULL, and is
+    declared so: a join on it then needs no filter that computes it once more.
     """
     names = list(columns) if columns is not None else df.columns
     fields = {f.name: f for f in df.schema.fields}
@@ -55,7 +56,7 @@ def row_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
         text = _canonical_text(fields[name])
         pieces.append(F.coalesce(F.concat(F.lit("v"), F.length(text).cast("string"), F.lit(":"), text),
                                  F.lit("n")))
-    return F.unhex(F.md5(F.concat(*pieces)))
+    return F.coalesce(F.unhex(F.md5(F.concat(*pieces))), F.lit("").cast("binary"))
 
 
 def with_row_hash(df: DataFrame, out: str = "row_hash", columns: Sequence[str] | None = None) -> DataFrame:
@@ -88,6 +89,14 @@ def drop_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # -------------------------------------------------------------------- diffs
 
+# Up to this many keys or fingerprints go to every task, so that the rows they are looked up for stay where they are.
+BROADCAST_KEYS = 100_000
+
+
+def listed(keys: DataFrame, n: int) -> DataFrame:
+    """``keys``, known to be ``n`` rows, as the right side of a semi or anti join: broadcast if they are few."""
+    return F.broadcast(keys) if n <= BROADCAST_KEYS else keys
+
 
 @dataclass
 class Diff:
@@ -113,9 +122,9 @@ def diff_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], check
     """Label every key found on either side as insert, update, delete or in_sync.
 
     Only keys and a 16-byte fingerprint of the other columns cross the
-    shuffle. NULL equals NULL in the comparison. The labelled rows are cut
-    from their lineage (written to the shared checkpoint folder) so that the
-    counts and later steps do not recompute the join.
+    shuffle. NULL equals NULL in the comparison. The labelled rows are written
+    below the shared checkpoint folder so that the counts and later steps do
+    not recompute the join.
     """
     value_cols = [c for c in source.columns if c not in keys]
     s = source.select(*keys, row_hash(source, value_cols).alias("_hs"))
@@ -127,7 +136,7 @@ def diff_by_key(source: DataFrame, target: DataFrame, keys: Sequence[str], check
               .otherwise(F.lit("in_sync")))
     rows = joined.select(*keys, change.alias("change"))
     if checkpoint:
-        rows = cut_lineage(rows, "diff")
+        rows = rebuilt_table(rows, "diff")
     counts = {r["change"]: r["n"] for r in rows.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
     source_rows = sum(v for k, v in counts.items() if k != "delete")
     target_rows = sum(v for k, v in counts.items() if k != "insert")
@@ -138,17 +147,24 @@ def diff_by_content(source: DataFrame, target: DataFrame) -> DataFrame:
     """Distinct rows only in ``source`` ('insert') or only in ``target`` ('delete').
 
     Rows are compared on all columns through their fingerprint; repeated
-    identical rows collapse to one. Each side is reduced to distinct
-    fingerprints before the anti joins, so the other side's full rows never
-    cross the shuffle.
+    identical rows collapse to one. One aggregation over the fingerprints of
+    both sides finds those that only one side has. They are written below the
+    shared checkpoint folder, and whole rows are read for them alone.
     """
     s = with_row_hash(source, "_h")
     t = with_row_hash(target.select(*source.columns), "_h")
-    s_keys = s.select("_h").distinct()
-    t_keys = t.select("_h").distinct()
-    inserts = s.dropDuplicates(["_h"]).join(t_keys, "_h", "left_anti").withColumn("change", F.lit("insert"))
-    deletes = t.dropDuplicates(["_h"]).join(s_keys, "_h", "left_anti").withColumn("change", F.lit("delete"))
-    return inserts.unionByName(deletes).drop("_h")
+    sides = (s.select("_h", F.lit(True).alias("_s"), F.lit(False).alias("_t"))
+             .union(t.select("_h", F.lit(False), F.lit(True))))
+    found = sides.groupBy("_h").agg(F.max("_s").alias("_s"), F.max("_t").alias("_t"))
+    change = F.when(F.col("_s"), F.lit("insert")).otherwise(F.lit("delete"))
+    lone = rebuilt_table(found.where(F.col("_s") != F.col("_t")).select("_h", change.alias("change")), "content-diff")
+    counts = {r["change"]: r["n"] for r in lone.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def only(rows: DataFrame, kind: str) -> DataFrame:
+        prints = listed(lone.where(F.col("change") == kind).select("_h"), counts.get(kind, 0))
+        return rows.join(prints, "_h", "left_semi").dropDuplicates(["_h"]).withColumn("change", F.lit(kind))
+
+    return only(s, "insert").unionByName(only(t, "delete")).drop("_h")
 
 
 def apply_diff(source: DataFrame, target: DataFrame, keys: Sequence[str], diff: Diff,
@@ -165,6 +181,9 @@ def apply_diff(source: DataFrame, target: DataFrame, keys: Sequence[str], diff:
     changed = diff.rows.where(F.col("change") != "in_sync")
     leaving = changed.where(F.col("change").isin("update", "delete")).select(*keys)
     arriving = changed.where(F.col("change").isin("insert", "update")).select(*keys)
+    updated = diff.counts.get("update", 0)
+    leaving = listed(leaving, updated + diff.counts.get("delete", 0))
+    arriving = listed(arriving, updated + diff.counts.get("insert", 0))
     kept = target.select(*source.columns).join(leaving, list(keys), "left_anti")
     incoming = source.join(arriving, list(keys), "left_semi")
     return kept.unionByName(incoming), "incremental"

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import sync as S
-from ..operators.lineage import cut_lineage
 from ..session import new_run_dir
 from ..sources.sinks import rebuilt_table, replace_table
 from ..sources.tables import read_table
@@ -112,7 +111,7 @@ def sync_table_to_lake(spark: SparkSession, source: DataFrame, lake_root: str, t
     out = f"{lake_root.rstrip('/')}/{table}/run={run_id}"
     if copy is None:
         replace_table(source, out)
-        n = source.count()
+        n = spark.read.schema(source.schema).parquet(out).count()
         return (table, "full", len(source.columns), n, 0, 0, 100.0)
     changes = S.schema_changes(source.schema, copy.schema)
     aligned = S.align_to_schema(copy, source.schema)
@@ -123,13 +122,16 @@ def sync_table_to_lake(spark: SparkSession, source: DataFrame, lake_root: str, t
         c = diff.counts
         return (table, mode, len(changes), c.get("insert", 0), c.get("update", 0), c.get("delete", 0),
                 float(diff.change_pct))
-    delta = cut_lineage(S.diff_by_content(source, aligned), "lake-content-diff")
+    delta = rebuilt_table(S.diff_by_content(source, aligned), "lake-content-diff")
+    counts = {r["change"]: r["n"] for r in delta.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ins, dele = counts.get("insert", 0), counts.get("delete", 0)
     gone = delta.where(F.col("change") == "delete").drop("change")
     new = delta.where(F.col("change") == "insert").drop("change")
-    kept = S.with_row_hash(aligned, "_h").join(S.with_row_hash(gone, "_h").select("_h"), "_h", "left_anti").drop("_h")
+    kept = aligned
+    if dele:
+        prints = S.listed(S.with_row_hash(gone, "_h").select("_h"), dele)
+        kept = S.with_row_hash(aligned, "_h").join(prints, "_h", "left_anti").drop("_h")
     replace_table(kept.unionByName(new), out)
-    counts = {r["change"]: r["n"] for r in delta.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ins, dele = counts.get("insert", 0), counts.get("delete", 0)
     total = max(source.count(), 1)
     return (table, "incremental", len(changes), ins, 0, dele, round(100.0 * (ins + dele) / total, 2))
 

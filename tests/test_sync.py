@@ -216,6 +216,52 @@ def test_lake_sync_brings_every_table_into_line(spark):
     assert sorted(map(tuple, P.lake_copy(spark, lake, "loose").collect())) == [("p", 1), ("q", 2), ("q", 2), ("r", 3)]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_changes_leave_unchanged_rows_where_they_are(spark):
+    src, cpy = spark.createDataFrame(SOURCE, SCHEMA), spark.createDataFrame(COPY, SCHEMA)
+    by_key, _ = S.apply_diff(src, cpy, ["id"], S.diff_by_key(src, cpy, ["id"]), full_reload_pct=90.0)
+    for df in (S.diff_by_content(src, cpy), by_key):
+        assert "BroadcastHashJoin" in _plan(df) and "SortMergeJoin" not in _plan(df)
+
+
+def test_many_changes_are_found_and_applied_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(S, "BROADCAST_KEYS", 0)
+    test_diff_by_content_without_key(spark)
+    test_apply_diff_yields_exactly_the_source(spark, 90.0, "incremental")
+    test_lake_sync_removes_and_adds_rows_without_a_key(spark)
+
+
+def test_joins_on_the_row_hash_do_not_compute_it_twice(spark):
+    df = S.with_row_hash(spark.createDataFrame(SOURCE, SCHEMA))
+    assert not df.schema["row_hash"].nullable
+    assert _plan(df.join(df.select("row_hash").limit(1), "row_hash", "left_semi")).count("isnotnull(") == 0
+
+
+def test_lake_sync_removes_and_adds_rows_without_a_key(spark):
+    old = spark.createDataFrame([("p", 1), ("q", 2), ("q", 2), ("s", None), ("s", None)], "k string, v int")
+    new = spark.createDataFrame([("p", 1), ("q", 2), ("q", 2), (None, 3)], "k string, v int")
+    lake = new_run_dir(spark, "t-lake")
+    P.lake_sync(spark, {"loose": old}, lake, {}, run_id="1")
+    report = P.lake_sync(spark, {"loose": new}, lake, {}, run_id="2").first()
+    assert (report["inserted"], report["deleted"], report["change_pct"]) == (1, 1, 50.0)
+    assert sorted(map(tuple, P.lake_copy(spark, lake, "loose").collect()), key=str) == sorted(map(tuple, new.collect()), key=str)
+
+
+def test_first_load_into_the_lake_computes_its_source_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(k):
+        seen.add(1)
+        return k
+
+    source = spark.range(100).where(F.udf(counted, "bigint")("id") >= 0)
+    report = P.lake_sync(spark, {"t": source}, new_run_dir(spark, "t-lake"), {"t": ["id"]}, run_id="1").first()
+    assert report["inserted"] == 100 and seen.value == 100
+
+
 def test_reverse_sync_plan_normalises_before_comparing(spark):
     desired = spark.createDataFrame(
         [("a", "Team", "2026-01-02", "x,y"), ("b", "", "2026-01-02T03:04:05Z", None), ("c", "New", None, None)],
